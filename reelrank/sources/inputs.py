@@ -1,0 +1,81 @@
+"""Load the two CSV inputs of a run and check them against what the caller knows about them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.operators.checks import CheckFailed, check_count, check_matches, require, row_count, stack_tables
+from reelrank.operators.lookups import equals
+from reelrank.sources.csv_files import MOVIE_FIELDS, READ_OPTIONS, count_data_lines, read_movies, read_ratings
+
+
+@dataclass(frozen=True)
+class Expectations:
+    """Known facts about the inputs. A fact left as ``None`` is not checked."""
+
+    n_ratings: int | None = None
+    n_movies: int | None = None
+    known_title: str | None = None
+    known_rating: tuple[int, int, float] | None = None
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The typed tables, ready for reuse, and the report of the checks on them."""
+
+    ratings: DataFrame
+    movies: DataFrame
+    checks: DataFrame
+
+    def release(self) -> None:
+        """Free the cached copies. The tables stay usable and are read from the files again."""
+        self.ratings.unpersist()
+        self.movies.unpersist()
+
+
+def load_inputs(
+    spark: SparkSession,
+    ratings_path: str,
+    movies_path: str,
+    expect: Expectations = Expectations(),
+    stop_on_failure: bool = False,
+    cache: bool = True,
+    multiline_titles: bool = False,
+) -> Inputs:
+    """Read both inputs, check that every record became a row, and check the expectations.
+
+    With ``cache``, the files are parsed only once; call ``release`` when the tables are done with.
+    """
+    ratings = read_ratings(spark, ratings_path)
+    movies = read_movies(spark, movies_path, multiline=multiline_titles)
+    if cache:
+        ratings, movies = ratings.cache(), movies.cache()
+
+    if multiline_titles:
+        movie_records = row_count(spark.read.schema(MOVIE_FIELDS).options(**READ_OPTIONS, multiLine=True).csv(movies_path))
+    else:
+        movie_records = count_data_lines(spark, movies_path)
+    checks = [
+        check_count("ratings_rows_kept", ratings, count_data_lines(spark, ratings_path)),
+        check_count("movies_rows_kept", movies, movie_records),
+    ]
+    if expect.n_ratings is not None:
+        checks.append(check_count("ratings_count", ratings, expect.n_ratings))
+    if expect.n_movies is not None:
+        checks.append(check_count("movies_count", movies, expect.n_movies))
+    if expect.known_title is not None:
+        checks.append(check_matches("known_title", movies, equals(title=expect.known_title)))
+    if expect.known_rating is not None:
+        user_id, movie_id, rating = expect.known_rating
+        checks.append(check_matches("known_rating", ratings, equals(user_id=user_id, movie_id=movie_id, rating=rating)))
+
+    inputs = Inputs(ratings, movies, stack_tables(checks))
+    if stop_on_failure:
+        try:
+            require(inputs.checks)
+        except CheckFailed:
+            inputs.release()
+            raise
+    return inputs
