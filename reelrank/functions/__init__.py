@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them are evaluated in the JVM."""
+"""Column expressions and small helpers shared by the operators."""

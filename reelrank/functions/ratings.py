@@ -48,3 +48,13 @@ def clip(value: Column, low: float = LOWEST_RATING, high: float = HIGHEST_RATING
 def recency(rated_at: str = "rated_at", rating: str = "rating") -> Column:
     """Orders the ratings of one pair: the later time wins (null is oldest), then the higher rating."""
     return F.struct(F.col(rated_at).alias("rated_at"), F.col(rating).alias("rating"))
+
+
+def cold_start_status(user_known: Column, movie_known: Column, both_known: str = "scored") -> Column:
+    """``new_user``, ``new_movie`` or ``both_new``, or the given label if a model knows both ids."""
+    return (
+        F.when(user_known & movie_known, both_known)
+        .when(movie_known, "new_user")
+        .when(user_known, "new_movie")
+        .otherwise("both_new")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import PAIR
 from reelrank.operators import audit, lookups
 from reelrank.operators.checks import row_counts
+from reelrank.session import side_by_side
 from reelrank.sources import csv_files
 from reelrank.sources.inputs import Expectations, load_inputs
 from reelrank.sources.line_archive import archived_movies, restore_files
@@ -31,12 +32,10 @@ def load_and_check(
     spark: SparkSession, data_dir: str, expect: Expectations = COMPLETE_EXPORT, stop_on_failure: bool = False
 ) -> DataFrame:
     """Load the delivered rating and catalogue files and report on row preservation, sizes and known rows."""
-    paths = restored(spark, data_dir, "rating_lines"), restored(spark, data_dir, "movie_lines")
+    paths = side_by_side(spark, lambda archive: restored(spark, data_dir, archive), ["rating_lines", "movie_lines"])
     inputs = load_inputs(spark, *paths, expect, stop_on_failure)
-    try:
-        return materialize(inputs.checks)
-    finally:
-        inputs.release()
+    inputs.release()
+    return inputs.checks
 
 
 def read_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

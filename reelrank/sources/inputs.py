@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.checks import CheckFailed, check_count, check_matches, require, row_count, stack_tables
 from reelrank.operators.lookups import equals
 from reelrank.sources.csv_files import MOVIE_FIELDS, READ_OPTIONS, count_data_lines, read_movies, read_ratings
+from reelrank.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def load_inputs(
         user_id, movie_id, rating = expect.known_rating
         checks.append(check_matches("known_rating", ratings, equals(user_id=user_id, movie_id=movie_id, rating=rating)))
 
-    inputs = Inputs(ratings, movies, stack_tables(checks))
+    inputs = Inputs(ratings, movies, materialize(stack_tables(checks)))
     if stop_on_failure:
         try:
             require(inputs.checks)

@@ -1,0 +1,49 @@
+"""Named versions of a factor model, and a log of which one is live."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from reelrank.operators.factorization import FactorModel
+from reelrank.sources import files
+
+
+class ModelRegistry:
+    """A folder of saved models. Promotion is one small file, so a stop leaves the earlier version live."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def find(self, version: str) -> FactorModel | None:
+        """The model saved under this name, if its saving was finished."""
+        records = files.find(self.spark, self._folder(version), "*/model.json")
+        return FactorModel.load(self.spark, records[0].removesuffix("/model.json")) if records else None
+
+    def get_or_fit(self, version: str, fit: Callable[[], FactorModel]) -> FactorModel:
+        """The saved version, or else the result of ``fit``, saved under that name."""
+        return self.find(version) or fit().save(f"{self._folder(version)}/{uuid.uuid4().hex[:8]}")
+
+    def live_version(self) -> str | None:
+        """The name of the version that was promoted last."""
+        promotions = self._promotions()
+        return files.read_record(self.spark, promotions[-1])["version"] if promotions else None
+
+    def promote(self, version: str) -> None:
+        """Make a saved version the live one. Promoting an earlier version rolls back."""
+        if self.find(version) is None:
+            raise LookupError(f"No model {version!r} is saved in {self.path}.")
+        if self.live_version() != version:
+            files.write_record(self.spark, f"{self.path}/live-{len(self._promotions()):08d}.json", {"version": version})
+
+    def _promotions(self) -> list[str]:
+        return files.find(self.spark, self.path, "live-*.json")
+
+    def _folder(self, version: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", version):
+            raise ValueError(f"{version!r} cannot name a folder.")
+        return f"{self.path}/versions/{version}"

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LINES = "file_name string, line_no bigint, line_text string"
 
@@ -31,12 +35,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.range(1).selectExpr(f"inline(from_json('[]', 'array<struct<{schema}>>'))").limit(0)
+def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """A handful of rows, such as finished metrics, as a table that needs no Python worker to read."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed)).limit(len(rows))
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table to a new Parquet folder and return it as read from there."""
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    table.write.parquet(path, partitionBy=partition_by)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
