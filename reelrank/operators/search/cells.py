@@ -1,0 +1,113 @@
+"""Divide dense vectors into cells, and bound the best dot product that a cell can offer."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.arrays import from_matrix, to_matrix
+from reelrank.sources.workspace import materialize
+
+# These two bound what is collected: a sample to draw the cells from, and one box per cell.
+MAX_DEPTH = 12
+_SAMPLE_PER_CELL = 32
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """Per cell: the number of vectors, their bounding box along ``axes`` and their greatest length."""
+
+    axes: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    reach: np.ndarray
+
+    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """A query-by-cell matrix of scores that no vector of the cell can exceed.
+
+        One bound is the best corner of the box. The other starts from the best vector that is no
+        longer than the cell's reach, and deducts for that vector's distance from the box.
+        """
+        turned = queries @ self.axes
+        corner = np.maximum(turned, 0) @ self.high.T + np.minimum(turned, 0) @ self.low.T
+        lengths = np.linalg.norm(turned, axis=1, keepdims=True)
+        directions = turned / np.where(lengths > 0, lengths, 1)
+        reach = np.where(self.reach > 0, self.reach, 1)
+        distance = np.zeros_like(corner)
+        for axis in range(turned.shape[1]):
+            ideal = directions[:, axis, None] * reach
+            distance += (ideal - ideal.clip(self.low[:, axis], self.high[:, axis])) ** 2
+        return np.where(self.sizes > 0, np.minimum(corner, lengths * (reach - distance / (2 * reach))), -np.inf)
+
+
+def divide_into_cells(vectors: DataFrame, n_vectors: int, cell_size: int) -> tuple[DataFrame, Boxes]:
+    """Add a ``cell`` to each row with a ``vector``, and describe the cells.
+
+    Cells are the leaves of a k-d tree that is drawn from a sample. The sample only shapes the cells:
+    their boxes are measured on all rows, so the bounds hold whatever the sample missed.
+    """
+    depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(n_vectors / cell_size))))
+    shuffled = vectors.orderBy(F.xxhash64(*vectors.columns)).select("vector")
+    sample = to_matrix(shuffled.limit(_SAMPLE_PER_CELL << depth).toArrow()["vector"])
+    centred = sample - sample.mean(axis=0)
+    axes = np.linalg.eigh(centred.T @ centred)[1]
+    split_on, split_at = _grow_tree(_coordinates(sample, axes), depth)
+
+    def place(column: pa.Array) -> pa.Array:
+        points = _coordinates(to_matrix(column), axes)
+        nodes = np.ones(len(points), np.int32)
+        for _ in range(depth):
+            nodes = 2 * nodes + (points[np.arange(len(points)), split_on[nodes]] > split_at[nodes])
+        return pa.StructArray.from_arrays([pa.array(nodes - (1 << depth)), from_matrix(points)], ["cell", "point"])
+
+    placement = F.arrow_udf(place, "cell int, point array<double>")("vector")
+    placed = materialize(vectors.withColumn("placement", placement).select(*vectors.columns, "placement.*"))
+    return placed.drop("point"), _measure(placed, axes, 1 << depth)
+
+
+def _coordinates(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Positions along the principal axes, followed by the length."""
+    return np.column_stack([vectors @ axes, np.linalg.norm(vectors, axis=1)])
+
+
+def _grow_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinate and the threshold of each split, where node ``n`` has the children ``2n`` and ``2n + 1``.
+
+    Long vectors win most dot products. If lengths differ, the rightmost branch keeps splitting by
+    length, so that the many short vectors end up in cells that queries can skip.
+    """
+    split_on, split_at = np.zeros(1 << depth, np.int64), np.zeros(1 << depth)
+    length = points.shape[1] - 1
+    lengths_differ = np.median(points[:, length]) < 0.99 * points[:, length].max()
+    members = {1: points}
+    for node in range(1, 1 << depth):
+        here = members.pop(node)
+        if len(here):
+            rightmost = node & (node + 1) == 0
+            split_on[node] = length if rightmost and lengths_differ else here[:, :length].var(axis=0).argmax()
+            values = here[:, split_on[node]]
+            middle = np.median(values)
+            copies_go_right = (values < middle).sum() > (values > middle).sum()
+            split_at[node] = np.nextafter(middle, -np.inf) if copies_go_right else middle
+        right = here[:, split_on[node]] > split_at[node]
+        members[2 * node], members[2 * node + 1] = here[~right], here[right]
+    return split_on, split_at
+
+
+def _measure(placed: DataFrame, axes: np.ndarray, n_cells: int) -> Boxes:
+    width = len(axes) + 1
+    extremes = [
+        F.expr(f"array({', '.join(f'{pick}(point[{axis}])' for axis in range(width))})").alias(pick)
+        for pick in ("min", "max")
+    ]
+    measured = placed.groupBy("cell").agg(F.count("*").alias("size"), *extremes).toArrow()
+    cells = measured["cell"].to_numpy()
+    sizes, low, high = np.zeros(n_cells, np.int64), np.zeros((n_cells, width)), np.zeros((n_cells, width))
+    sizes[cells], low[cells], high[cells] = measured["size"], to_matrix(measured["min"]), to_matrix(measured["max"])
+    return Boxes(axes, sizes, low[:, :-1], high[:, :-1], high[:, -1])

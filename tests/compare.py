@@ -13,7 +13,7 @@ from reelrank.sources.tables import SCHEMAS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
+    connection.execute("SET TimeZone = 'UTC'; SET memory_limit = '8GB'; SET temp_directory = ''")
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
