@@ -11,6 +11,7 @@ PAIR = ("user_id", "movie_id")
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 HALF_STARS = [step / 2 for step in range(1, 11)]
 LIKE_AT = 4.0
 

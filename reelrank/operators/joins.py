@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 
+# One-to-one SQL functions per key type; whole numbers have their bits flipped.
+_IMAGES = {"string": "binary", "timestamp": "unix_micros", "date": "unix_date"}
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` to a table that has few rows per key.
@@ -16,12 +19,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Adaptive execution splits a hot key over many tasks, but only if both sides are shuffled for
     this join alone. It gives up when a neighbouring aggregate or window shares the partitioning,
     which is the usual case: a table joined to its own per-key totals. Comparing a one-to-one image
-    of the key rules that sharing out. Keys are whole numbers or strings; null matches nothing.
+    of the key rules that sharing out. A null key matches nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"lookup_{key}" for key in keys}
     types = dict(lookup.dtypes)
-    images = {key: "reverse" if types[key] == "string" else "~" for key in keys}
+    images = {key: _IMAGES.get(types[key], "~") for key in keys}
     condition = " AND ".join(f"{images[key]}({key}) = {images[key]}({alias})" for key, alias in aliases.items())
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 

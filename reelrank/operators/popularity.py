@@ -63,9 +63,15 @@ def top_rated(ratings: DataFrame, movies: DataFrame, min_ratings: int = SUPPORT,
 
 def weighted_scores(ratings: DataFrame, prior_weight: float = SUPPORT) -> DataFrame:
     """``movie_id, n_ratings, score``: each mean, pulled towards the overall mean the fewer ratings it has."""
-    totals = usable_ratings(ratings).groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-    overall_mean = totals.agg(F.sum("total") / F.sum("n_ratings")).scalar()
-    score = shrunk_mean(F.col("total"), F.col("n_ratings"), overall_mean, prior_weight)
+    per_movie = usable_ratings(ratings).groupBy("movie_id")
+    totals = per_movie.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+    return weighted_scores_of(totals, prior_weight)
+
+
+def weighted_scores_of(totals: DataFrame, prior_weight: float = SUPPORT) -> DataFrame:
+    """``weighted_scores`` from each movie's ``n_ratings, rating_sum``."""
+    overall_mean = totals.agg(F.sum("rating_sum") / F.sum("n_ratings")).scalar()
+    score = shrunk_mean(F.col("rating_sum"), F.col("n_ratings"), overall_mean, prior_weight)
     return totals.select("movie_id", "n_ratings", score.alias("score"))
 
 

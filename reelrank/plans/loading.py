@@ -9,11 +9,11 @@ from reelrank.functions.ratings import PAIR
 from reelrank.operators import audit, lookups
 from reelrank.operators.checks import row_counts
 from reelrank.session import side_by_side
-from reelrank.sources import csv_files
+from reelrank.sources import csv_files, files
 from reelrank.sources.inputs import Expectations, load_inputs
 from reelrank.sources.line_archive import archived_movies, restore_files
 from reelrank.sources.stores import CurrentRatings, StoredCatalogue
-from reelrank.sources.tables import SCHEMAS, read_table, read_tables, write_table
+from reelrank.sources.tables import SCHEMAS, read_table, read_tables, write_once
 from reelrank.sources.workspace import materialize, new_folder
 
 KNOWN_TITLE = "Zelvorath Rising (2018)"
@@ -23,9 +23,10 @@ KNOWN_RATING = (11, 1, 4.5)
 COMPLETE_EXPORT = Expectations(n_ratings=20_000_263, n_movies=27_278, known_title=KNOWN_TITLE, known_rating=KNOWN_RATING)
 
 
-def restored(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """Restore the CSV files of a line archive to the workspace and return their folder."""
-    return restore_files(read_table(spark, data_dir, archive), new_folder(spark, archive))
+def restored(spark: SparkSession, data_dir: str, archive: str, work_dir: str | None = None) -> str:
+    """The folder with the CSV files of a line archive, which are restored unless ``work_dir`` has them."""
+    path = f"{work_dir}/{archive}" if work_dir else new_folder(spark, archive)
+    return files.once(spark, path, lambda folder: restore_files(read_table(spark, data_dir, archive), folder))
 
 
 def load_and_check(
@@ -52,8 +53,8 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str, work_dir: str |
     """Write valid rating lines as a typed table, set the others aside with a reason, and return those."""
     work_dir = work_dir or new_folder(spark, "validation")
     judged = materialize(audit.judge_rating_lines(read_table(spark, data_dir, "rating_lines")))
-    write_table(audit.accepted_rows(judged), f"{work_dir}/accepted")
-    return write_table(audit.rejected_lines(judged), f"{work_dir}/quarantine")
+    write_once(audit.accepted_rows(judged), f"{work_dir}/accepted")
+    return write_once(audit.rejected_lines(judged), f"{work_dir}/quarantine")
 
 
 def merged_ratings(spark: SparkSession, data_dir: str, path: str) -> CurrentRatings:

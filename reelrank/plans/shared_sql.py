@@ -37,6 +37,14 @@ movie_genres AS (
 MOVIE_PEOPLE = """
 movie_people AS (SELECT DISTINCT movie_id, person_id FROM movie_credits WHERE person_id IS NOT NULL)"""
 
+TIMED_PLAYS = """
+plays AS (
+    SELECT *, lag(movie_id) OVER viewing AS previous_id, lag(watched_at) OVER viewing AS previous_at
+    FROM (SELECT DISTINCT * FROM watch_events)
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND watched_at IS NOT NULL
+    WINDOW viewing AS (PARTITION BY user_id ORDER BY watched_at, event_id)
+)"""
+
 NEWEST_PER_PAIR = (
     "QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1"
 )

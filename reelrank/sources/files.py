@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """The folder below ``path`` that a Spark write has finished. If there is none, ``write`` fills a new one."""
+    finished = find(spark, path, "*/_SUCCESS")
+    if finished:
+        return f"{path}/{finished[0].split('/')[-2]}"
+    folder = f"{path}/{uuid.uuid4().hex[:8]}"
+    write(folder)
+    return folder
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, target = _locate(spark, path)

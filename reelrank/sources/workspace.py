@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import side_by_side
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -47,3 +49,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once, keep it in the workspace and cut its lineage."""
     workspace(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables side by side."""
+    spark = frames[0].sparkSession
+    workspace(spark)
+    return side_by_side(spark, materialize, frames)
