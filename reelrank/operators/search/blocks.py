@@ -28,7 +28,7 @@ def for_each_block(rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], pa
     Blocks are dealt to tasks in turn. Left alone, Spark would size tasks by their input, which is
     small next to the work that it causes.
     """
-    n_tasks = max(1, min(n_blocks, max(n_cores(rows), n_blocks // _BLOCKS_PER_TASK), _MAX_TASKS))
+    n_tasks = max(1, min(n_blocks, max(4 * n_cores(rows), n_blocks // _BLOCKS_PER_TASK), _MAX_TASKS))
     dealt = rows.withColumn("task", F.pmod("block", n_tasks).cast("int")).repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "block").applyInArrow(work, schema)
 
@@ -46,6 +46,12 @@ def barred_cells(pairs: pa.Table, query_ids: np.ndarray, target_ids: np.ndarray)
     return np.sort((rows * len(target_ids) + columns)[(rows >= 0) & (columns >= 0)])
 
 
+def cells_from(sorted_cells: np.ndarray, first: int, count: int) -> np.ndarray:
+    """Those of the cells that lie among the ``count`` from ``first`` on, relative to ``first``."""
+    start, stop = sorted_cells.searchsorted([first, first + count])
+    return sorted_cells[start:stop] - first
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     ends = np.cumsum(lengths)
@@ -60,15 +66,14 @@ def best_entries(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: i
     return order[ranks <= k], ranks[ranks <= k].astype(np.int32)
 
 
-def best_cells(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and ranks of the ``k`` best cells in each row of a matrix, among those ``above`` a score.
+def best_cells(scores: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and ranks of the ``k`` best cells in each row of a matrix, among those above the row's ``floor``.
 
-    The k-th largest maximum of a row's slices cannot exceed its k-th best score. That cheap floor
-    leaves only a few cells to sort.
+    The k-th largest maximum of a row's slices cannot exceed its k-th best score. Raising the floor to
+    it is cheap and leaves only a few cells to sort.
     """
     n_rows, n_columns = scores.shape
     n_slices = min(n_columns, 16 * k)
-    floor = np.full(n_rows, above)
     if n_slices >= k:
         whole = n_columns - n_columns % n_slices
         peaks = scores[:, :whole].reshape(n_rows, -1, n_slices).max(axis=1)
@@ -79,6 +84,8 @@ def best_cells(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np
     return rows[kept], columns[kept], ranks
 
 
-def combine(parts: list[dict[str, np.ndarray]]) -> pa.Table:
-    """Batches of named columns as one table."""
-    return pa.concat_tables(map(pa.table, parts)) if parts else pa.table({})
+def combine(parts: list[list[np.ndarray]], schema: str) -> pa.Table:
+    """Batches of columns as one table with the column names of a schema."""
+    names = [field.split()[0] for field in schema.split(",")]
+    tables = [pa.table(columns, names) for columns in parts if len(columns[0])]
+    return pa.concat_tables(tables).combine_chunks() if tables else pa.table({})

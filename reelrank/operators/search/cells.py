@@ -49,26 +49,37 @@ class Boxes:
 def divide_into_cells(vectors: DataFrame, n_vectors: int, cell_size: int) -> tuple[DataFrame, Boxes]:
     """Add a ``cell`` to each row with a ``vector``, and describe the cells.
 
-    Cells are the leaves of a k-d tree that is drawn from a sample. The sample only shapes the cells:
-    their boxes are measured on all rows, so the bounds hold whatever the sample missed.
+    Cells are the leaves of a k-d tree that is drawn from a sample. A vector with very many copies, such
+    as that of all users who gave one hit movie four stars, gets a cell of its own, whose bound is exact.
+    The sample only shapes the cells: their boxes are measured on all rows, so the bounds always hold.
     """
     depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(n_vectors / cell_size))))
     shuffled = vectors.orderBy(F.xxhash64(*vectors.columns)).select("vector")
     sample = to_matrix(shuffled.limit(_SAMPLE_PER_CELL << depth).toArrow()["vector"])
+    prints, first, counts = np.unique(_fingerprints(sample), return_index=True, return_counts=True)
+    copied, sample = prints[counts >= _SAMPLE_PER_CELL // 4], sample[first]
     centred = sample - sample.mean(axis=0)
     axes = np.linalg.eigh(centred.T @ centred)[1]
+    depth = min(depth, max(1, math.ceil(math.log2(len(sample) / counts.sum() * n_vectors / cell_size))))
     split_on, split_at = _grow_tree(_coordinates(sample, axes), depth)
 
     def place(column: pa.Array) -> pa.Array:
-        points = _coordinates(to_matrix(column), axes)
-        nodes = np.ones(len(points), np.int32)
+        matrix = to_matrix(column)
+        points, own_prints = _coordinates(matrix, axes), _fingerprints(matrix)
+        nodes = np.ones(len(points), np.int64)
         for _ in range(depth):
             nodes = 2 * nodes + (points[np.arange(len(points)), split_on[nodes]] > split_at[nodes])
-        return pa.StructArray.from_arrays([pa.array(nodes - (1 << depth)), from_matrix(points)], ["cell", "point"])
+        cells = np.where(np.isin(own_prints, copied), copied.searchsorted(own_prints), len(copied) + nodes - 2**depth)
+        return pa.StructArray.from_arrays([pa.array(cells, pa.int32()), from_matrix(points)], ["cell", "point"])
 
     placement = F.arrow_udf(place, "cell int, point array<double>")("vector")
     placed = materialize(vectors.withColumn("placement", placement).select(*vectors.columns, "placement.*"))
-    return placed.drop("point"), _measure(placed, axes, 1 << depth)
+    return placed.drop("point"), _measure(placed, axes, len(copied) + 2**depth)
+
+
+def _fingerprints(vectors: np.ndarray) -> np.ndarray:
+    """A number that copies share. Other vectors that happen to share it only widen a box."""
+    return vectors.view(np.uint64) @ np.cumprod(np.full(vectors.shape[1], 1_000_003, np.uint64))
 
 
 def _coordinates(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -93,8 +104,8 @@ def _grow_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
             split_on[node] = length if rightmost and lengths_differ else here[:, :length].var(axis=0).argmax()
             values = here[:, split_on[node]]
             middle = np.median(values)
-            copies_go_right = (values < middle).sum() > (values > middle).sum()
-            split_at[node] = np.nextafter(middle, -np.inf) if copies_go_right else middle
+            ties_go_right = (values < middle).sum() > (values > middle).sum()
+            split_at[node] = np.nextafter(middle, -np.inf) if ties_go_right else middle
         right = here[:, split_on[node]] > split_at[node]
         members[2 * node], members[2 * node + 1] = here[~right], here[right]
     return split_on, split_at

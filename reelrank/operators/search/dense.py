@@ -21,7 +21,7 @@ from reelrank.functions.hashing import spread
 from reelrank.functions.scores import TIE_SCALE, best_first
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import top_per_group
-from reelrank.operators.search.blocks import MATCHES, barred_cells, best_cells, combine, for_each_block, n_cores
+from reelrank.operators.search import blocks
 from reelrank.operators.search.cells import Boxes, divide_into_cells
 from reelrank.sources.workspace import materialize
 
@@ -32,9 +32,10 @@ SHARD_SIZE = 16_384
 LANE_SIZE = 50_000
 
 # Up to this many dot products are cheaper to compute than to avoid.
-DIRECT_PRODUCTS = 2**32
+DIRECT_PRODUCTS = 2**30
 
-_CELLS_PER_STEP = 2**19
+_MIN_PRODUCTS_PER_BLOCK = 2**22
+_CELLS_PER_STEP = 2**18
 
 
 def best_dot_products(
@@ -57,64 +58,71 @@ def best_dot_products(
     if barred is not None:
         barred = barred.select("query_id", "target_id").distinct()
 
-    if n_queries * n_targets <= DIRECT_PRODUCTS or n_targets <= CELL_SIZE:
+    queries = queries.withColumn("floor", F.lit(above))
+    if is_direct(n_queries, n_targets):
         queries, targets, barred = (rows and rows.withColumn("cell", F.lit(0)) for rows in (queries, targets, barred))
-        search = _Search(targets, barred, np.array([n_targets]), k, above)
+        search = _Search(targets, barred, np.array([n_targets]), k)
         found = search.visit(search.to_every_shard(queries), np.array([n_queries]))
         return found if n_targets <= SHARD_SIZE else _merge(found, k)
 
     targets, boxes = divide_into_cells(targets, n_targets, CELL_SIZE)
+    queries = materialize(queries.withColumn("home", _most_promising(boxes)))
     if barred is not None:
         barred = materialize(join_lookup(barred, targets.select("target_id", "cell"), "target_id"))
-    search = _Search(targets, barred, boxes.sizes, k, above)
+    search = _Search(targets, barred, boxes.sizes, k)
     own_shard = spread(_per_cell(search.shards), F.lit("first visit"), "query_id")
-
-    queries = materialize(queries.withColumn("home", _most_promising(boxes)))
     at_home = queries.withColumnRenamed("home", "cell").withColumn("shard", own_shard)
     first = materialize(search.visit(at_home, _visitors(at_home, boxes) / search.shards))
 
-    # A score just below the floor may still round to it and win the tie.
-    floors = first.where(F.col("rank_no") == k).select("query_id", "score")
-    floor = F.coalesce(F.col("score") + tolerance - 2 / TIE_SCALE, F.lit(above))
-    routes = materialize(queries.join(floors, "query_id", "left").withColumn("cells", _still_promising(boxes, floor)))
-    away = routes.select("query_id", "vector", "home", F.explode("cells").alias("cell"))
-    unvisited = search.to_every_shard(away).where((F.col("cell") != F.col("home")) | (F.col("shard") != own_shard))
+    # A score just below the k-th may still be equal at the precision of comparisons and win the tie.
+    reached = queries.join(first.where(F.col("rank_no") == k).select("query_id", "score"), "query_id", "left")
+    reached = reached.withColumn("floor", F.greatest(F.col("score") + tolerance - 2 / TIE_SCALE, "floor"))
+    routes = materialize(reached.withColumn("cells", _still_promising(boxes)))
+    is_away = F.col("cell") != F.col("home")
+    away = routes.withColumn("cell", F.explode("cells")).where(is_away | (_per_cell(search.shards) > 1))
+    unvisited = search.to_every_shard(away).where(is_away | (F.col("shard") != own_shard))
     return _merge(first.unionByName(search.visit(unvisited, _visitors(away, boxes))), k)
 
 
+def is_direct(n_queries: int, n_targets: int) -> bool:
+    """Whether a search is so small that scoring everything beats building an index."""
+    return n_queries * n_targets <= DIRECT_PRODUCTS or n_targets <= CELL_SIZE
+
+
 class _Search:
     """Targets in cells, ready to be visited by queries. Large cells are cut into shards."""
 
-    def __init__(self, targets: DataFrame, barred: DataFrame | None, cell_sizes: np.ndarray, k: int, above: float):
-        self.targets, self.barred, self.k, self.above = targets, barred, k, above
+    def __init__(self, targets: DataFrame, barred: DataFrame | None, cell_sizes: np.ndarray, k: int):
+        self.targets, self.barred, self.cell_sizes, self.k = targets, barred, cell_sizes, k
         self.shards = np.ceil(cell_sizes / SHARD_SIZE).clip(min=1).astype(np.int64)
 
     def to_every_shard(self, visits: DataFrame) -> DataFrame:
         return visits.withColumn("shard", F.explode(F.sequence(F.lit(0), _per_cell(self.shards) - 1)))
 
     def visit(self, visits: DataFrame, visitors: np.ndarray) -> DataFrame:
-        """The best targets for each ``query_id, vector, cell, shard``, given each cell's visitors per shard.
+        """The best targets for each ``query_id, vector, floor, cell, shard``, given each cell's visitors per shard.
 
         Busy cells get more lanes, each with its own copy of the targets, so that the cell that
         everybody wants to see is not a hot key.
         """
-        lane_size = np.clip((visitors * self.shards).sum() / n_cores(visits), LANE_SIZE / 100, LANE_SIZE)
-        lanes = np.ceil(visitors / lane_size).astype(np.int64)
-        blocks = lanes * self.shards
-        n_lanes = _per_cell(lanes)
-        shard_start = _per_cell(np.cumsum(blocks) - blocks) + F.col("shard") * n_lanes
+        products = visitors * self.cell_sizes.astype(float)
+        per_block = max(products.sum() / (2 * blocks.n_cores(visits)), _MIN_PRODUCTS_PER_BLOCK)
+        lanes = np.ceil(np.maximum(products / self.shards / per_block, visitors / LANE_SIZE)).astype(np.int64)
+        n_blocks, n_lanes = lanes * self.shards, _per_cell(lanes)
+        shard_start = _per_cell(np.cumsum(n_blocks) - n_blocks) + F.col("shard") * n_lanes
         own_block = (shard_start + spread(n_lanes, "query_id")).alias("block")
         every_block = F.explode(F.sequence(shard_start, shard_start + n_lanes - 1)).alias("block")
 
         def in_visited_shards(rows: DataFrame) -> DataFrame:
             return rows.where(n_lanes > 0).withColumn("shard", spread(_per_cell(self.shards), "target_id"))
 
-        rows = visits.select(own_block, "query_id", "vector")
-        rows = rows.unionByName(in_visited_shards(self.targets).select(every_block, "target_id", "vector"), True)
+        targets = in_visited_shards(self.targets).select(every_block, "target_id", "vector")
+        rows = visits.select(own_block, "query_id", "vector", "floor").unionByName(targets, allowMissingColumns=True)
         if self.barred is not None:
-            rows = rows.unionByName(in_visited_shards(self.barred).select(own_block, "query_id", "target_id"), True)
-        k, above = self.k, self.above
-        return for_each_block(rows, int(blocks.sum()), lambda block: _search_block(block, k, above), MATCHES)
+            bars = in_visited_shards(self.barred).select(own_block, "query_id", "target_id")
+            rows = rows.unionByName(bars, allowMissingColumns=True)
+        k = self.k
+        return blocks.for_each_block(rows, int(n_blocks.sum()), lambda block: _search_block(block, k), blocks.MATCHES)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -146,7 +154,7 @@ def _most_promising(boxes: Boxes) -> Column:
     return F.arrow_udf(choose, "int")("vector")
 
 
-def _still_promising(boxes: Boxes, floor: Column) -> Column:
+def _still_promising(boxes: Boxes) -> Column:
     def choose(column: pa.Array, floor_column: pa.Array) -> pa.Array:
         vectors, floors = to_matrix(column), floor_column.to_numpy()
         steps = _steps(len(vectors), len(boxes.sizes))
@@ -154,24 +162,23 @@ def _still_promising(boxes: Boxes, floor: Column) -> Column:
         offsets = np.concatenate([[0], promising.sum(axis=1).cumsum()])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(promising)[1].astype(np.int32))
 
-    return F.arrow_udf(choose, "array<int>")("vector", floor)
+    return F.arrow_udf(choose, "array<int>")("vector", "floor")
 
 
-def _search_block(block: pa.Table, k: int, above: float) -> pa.Table:
+def _search_block(block: pa.Table, k: int) -> pa.Table:
     queries = block.filter(pc.is_null(block["target_id"])).sort_by("query_id")
     targets = block.filter(pc.is_null(block["query_id"])).sort_by("target_id")
     if not (queries.num_rows and targets.num_rows):
-        return combine([])
+        return blocks.combine([], blocks.MATCHES)
     query_ids, query_vectors = queries["query_id"].to_numpy(), to_matrix(queries["vector"])
     target_ids, target_vectors = targets["target_id"].to_numpy(), to_matrix(targets["vector"])
-    barred = barred_cells(block.filter(pc.is_null(block["vector"])), query_ids, target_ids)
+    barred = blocks.barred_cells(block.filter(pc.is_null(block["vector"])), query_ids, target_ids)
+    floors = queries["floor"].to_numpy()
 
     parts = []
     for step in _steps(len(query_ids), len(target_ids)):
         scores = query_vectors[step] @ target_vectors.T
-        first_cell = step.start * len(target_ids)
-        scores.ravel()[barred[slice(*barred.searchsorted([first_cell, first_cell + scores.size]))] - first_cell] = -np.inf
-        rows, columns, ranks = best_cells(scores, k, above)
-        found = query_ids[step][rows], ranks, target_ids[columns], scores[rows, columns]
-        parts.append(dict(zip(("query_id", "rank_no", "target_id", "score"), found)))
-    return combine(parts)
+        scores.ravel()[blocks.cells_from(barred, step.start * len(target_ids), scores.size)] = -np.inf
+        rows, columns, ranks = blocks.best_cells(scores, k, floors[step])
+        parts.append([query_ids[step][rows], ranks, target_ids[columns], scores[rows, columns]])
+    return blocks.combine(parts, blocks.MATCHES)

@@ -6,19 +6,20 @@ import os
 
 import pytest
 
-from reelrank.session import build_session
+from reelrank.session import build_session, side_by_side
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The odd time zone makes any dependence on the session's zone visible.
+    # The odd time zone shows any dependence on the session's zone, and an accidental cross join fails.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -48,6 +49,7 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_all_data(spark, sample_dir, awkward_dir, empty_dir):
+    """Runs a check that takes a folder of tables on the sample, the awkward and the empty tables."""
+    return lambda check: side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
