@@ -11,6 +11,9 @@ from reelrank.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# ``monotonically_increasing_id`` counts a partition's rows in its low bits and names the partition in the rest.
+_ROW_BITS = 33
+
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, with a leading ``rank_no`` from 1. Each task hands on only its own best."""
@@ -39,15 +42,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     is then shifted by the sizes of its runs in earlier partitions. The sorted rows are stored first,
     because range boundaries are sampled and could differ on a second evaluation.
     """
-    placed = materialize(
-        rows.orderBy(*by, *order).withColumns({"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
+    placed = materialize(rows.orderBy(*by, *order).withColumn("serial", F.monotonically_increasing_id()))
+    placed = placed.withColumn("run", F.shiftright("serial", _ROW_BITS))
     runs = placed.groupBy(*by, "run").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-    rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("run"))
-    shifts = runs.select(*by, "run", (rows_so_far - F.col("last_serial")).alias("shift"))
-    if not by:
-        shifts = F.broadcast(shifts)  # One row per partition.
-    numbered = placed.join(shifts, [*by, "run"])
+    shift = F.sum("size").over(Window.partitionBy(*by).orderBy("run")) - F.col("last_serial")
+    shifts = runs.select(*(F.col(key).alias(f"of_{key}") for key in (*by, "run")), shift.alias("shift"))
+    same_run = F.expr(" AND ".join(f"{key} <=> of_{key}" for key in (*by, "run")))
+    # Without groups there is one run per partition.
+    numbered = placed.join(shifts if by else F.broadcast(shifts), same_run)
     kept = [column for column in rows.columns if column != name]
     return numbered.select(*kept, (F.col("serial") + F.col("shift")).alias(name))
 

@@ -137,11 +137,15 @@ def als_retrain_and_promote(
 
 
 def als_fold_in_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give the new users in the delivered files a vector without retraining, and save the extended model."""
+    """Give the new users in the delivered files a vector without retraining, and save the extended model.
+
+    Returns the new users' vectors and the movie vectors that they were solved against.
+    """
     work_dir = work_dir or new_folder(spark, "fold_in")
     model = history_model(spark, data_dir, work_dir)
     delivered = archived_ratings(read_table(spark, data_dir, "rating_lines"))
-    return registry_in(spark, work_dir).get_or_fit("with_new_users", lambda: fold_in_users(model, delivered)).vectors
+    extended = registry_in(spark, work_dir).get_or_fit("with_new_users", lambda: fold_in_users(model, delivered))
+    return extended.vectors.join(model.vectors.where(F.col("side") == "user"), ["side", "id"], "left_anti")
 
 
 def als_score_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

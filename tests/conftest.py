@@ -53,3 +53,15 @@ def empty_dir(tmp_path_factory):
 def on_all_data(spark, sample_dir, awkward_dir, empty_dir):
     """Runs a check that takes a folder of tables on the sample, the awkward and the empty tables."""
     return lambda check: side_by_side(spark, check, [sample_dir, awkward_dir, empty_dir])
+
+
+@pytest.fixture(scope="session")
+def on_rated_data(spark, sample_dir, awkward_dir):
+    """Like ``on_all_data``, without the empty tables."""
+    return lambda check: side_by_side(spark, check, [sample_dir, awkward_dir])
+
+
+@pytest.fixture(scope="session")
+def work_dirs(tmp_path_factory, sample_dir, awkward_dir, empty_dir):
+    """One work folder per folder of tables, so that tests share the saved models."""
+    return {data_dir: str(tmp_path_factory.mktemp("work")) for data_dir in (sample_dir, awkward_dir, empty_dir)}
