@@ -1,8 +1,8 @@
 """Rating analytics and recommenders for a movie service, on Apache Spark.
 
-``functions`` holds column expressions, ``sources`` reads and stores tables, ``operators`` turns
-DataFrames into DataFrames, ``streaming`` keeps tables current as data arrives, and ``plans``
-wires all of these into jobs that run on a folder of tables.
+Each package builds only on those before it: ``functions`` holds column expressions, ``sources`` reads
+and writes files, ``operators`` turns DataFrames into DataFrames, ``stores`` keeps tables and models
+between runs, ``streaming`` updates them as data arrives, and ``plans`` wires all of these into jobs.
 """
 
 import sys

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators.factorization import AlsConfig
 from reelrank.plans import (
     behaviour,
     content,
@@ -23,9 +24,12 @@ from reelrank.plans import (
     splitting,
     streams,
 )
+from reelrank.plans.inputs import Expectations
 from reelrank.session import build_session
 
-_PLANS = (loading, popularity, splitting, models, full_run, recommendations, neighbours, content, behaviour, streams, sketches)
+_PLANS = (
+    loading, popularity, splitting, models, full_run, recommendations, neighbours, content, behaviour, streams, sketches
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -55,6 +59,10 @@ def parse_setting(text: str) -> tuple[str, object]:
     return name, moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _add_settings(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(flag, type=parse_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description="Rating analytics and recommenders on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -63,13 +71,15 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--set", type=parse_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    _add_settings(run, "--set", "a parameter of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
 
     train = commands.add_parser("train", help="check two CSV inputs, rank the movies, then fit and choose a model")
     train.add_argument("ratings_csv")
     train.add_argument("movies_csv")
-    train.add_argument("--set", type=parse_setting, action="append", default=[], metavar="NAME=VALUE", help="a run parameter")
+    _add_settings(train, "--set", "more_than, weights, ranks or multiline_titles")
+    _add_settings(train, "--als", "max_iter, reg_param, seed, solver or n_blocks")
+    _add_settings(train, "--expect", "n_ratings, n_movies, known_title or known_rating; a mismatch stops the run")
     train.add_argument("--output", help="a new folder for the model, its test predictions and the popularity list")
     return parser
 
@@ -83,7 +93,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run = full_run.run_from_csv(spark, arguments.ratings_csv, arguments.movies_csv, **dict(arguments.set))
+    settings = {"expect": Expectations(**dict(arguments.expect)), "config": AlsConfig(**dict(arguments.als))}
+    run = full_run.run_from_csv(spark, arguments.ratings_csv, arguments.movies_csv, **settings, **dict(arguments.set))
     for table in (run.checks, run.most_rated, run.selection.report()):
         table.show(truncate=60)
     if arguments.output:

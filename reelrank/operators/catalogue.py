@@ -17,11 +17,6 @@ def catalogued_ids(movies: DataFrame) -> DataFrame:
     return _identified(movies).select("movie_id").distinct()
 
 
-def one_title_per_movie(movies: DataFrame) -> DataFrame:
-    """``movie_id, title``, choosing the smallest non-null title of a movie listed more than once."""
-    return _identified(movies).groupBy("movie_id").agg(F.min("title").alias("title"))
-
-
 def one_row_per_movie(movies: DataFrame) -> DataFrame:
     """Each movie's catalogue row with the smallest title, then genres, nulls last."""
     order = F.struct(F.isnull("title").alias("no_title"), "title", F.isnull("genres").alias("no_genres"), "genres")

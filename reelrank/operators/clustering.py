@@ -42,7 +42,9 @@ def cluster_users(model: FactorModel, n_clusters: int = 8, by_activity: bool = F
     weight = F.col("n_ratings") if by_activity else F.lit(1)
     points = model.users.withColumns({"features": array_to_vector(F.col("factors")), "weight": weight})
     fitted = KMeans(k=n_clusters, seed=model.config.seed, weightCol="weight", predictionCol="cluster_id").fit(points)
-    centres = [{"cluster_id": number, "centre": centre.tolist()} for number, centre in enumerate(fitted.clusterCenters())]
+    centres = [
+        {"cluster_id": number, "centre": centre.tolist()} for number, centre in enumerate(fitted.clusterCenters())
+    ]
     return TasteClusters(fitted.transform(points).drop("features", "weight"), literal_table(spark, centres, _CENTRES))
 
 

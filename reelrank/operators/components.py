@@ -49,7 +49,8 @@ def _proper(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node that it knows."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return join_lookup(edges, smallest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    moved = F.coalesce("lowest", "low")
+    return join_lookup(edges, smallest, "low", "left").select("high", moved.alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

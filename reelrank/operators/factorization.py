@@ -133,7 +133,9 @@ def user_vectors_for(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """``user_id, n_ratings, factors`` that best explain the given ratings under the model's movie vectors."""
     config = model.config
     movies = broadcast_if_small(model.movies, model.n_movies, _row_bytes(config))
-    solved = solve_side(usable_ratings(ratings), movies, "user_id", config.rank, config.reg_param, config.implicit_alpha)
+    solved = solve_side(
+        usable_ratings(ratings), movies, "user_id", config.rank, config.reg_param, config.implicit_alpha
+    )
     return solved.select("user_id", "n_ratings", "factors")
 
 
@@ -161,7 +163,9 @@ def _fit_with_mllib(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> Da
         ratingCol="rating",
     ).fit(index.encode(ratings))
     users, movies = (
-        factors.selectExpr(f"'{side}' AS side", "CAST(id AS BIGINT) AS index", "CAST(features AS ARRAY<DOUBLE>) AS factors")
+        factors.selectExpr(
+            f"'{side}' AS side", "CAST(id AS BIGINT) AS index", "CAST(features AS ARRAY<DOUBLE>) AS factors"
+        )
         for side, factors in (("user", fitted.userFactors), ("movie", fitted.itemFactors))
     )
     return index.table.join(users.unionByName(movies), ["side", "index"]).drop("index")
@@ -174,7 +178,9 @@ def _fit_with_aggregates(ratings: DataFrame, config: AlsConfig, index: IdIndex)
         fixed = broadcast_if_small(fixed, n_fixed, _row_bytes(config))
         return materialize(solve_side(ratings, fixed, key, config.rank, config.reg_param, config.implicit_alpha))
 
-    start = ", ".join(f"xxhash64({config.seed}, id, {component}) / pow(2, 64) + 0.5" for component in range(config.rank))
+    start = ", ".join(
+        f"xxhash64({config.seed}, id, {component}) / pow(2, 64) + 0.5" for component in range(config.rank)
+    )
     users = index.table.where(F.col("side") == "user").selectExpr("id AS user_id", f"array({start}) AS factors")
     for _ in range(config.max_iter):
         movies = refit("movie_id", users, index.n_users)

@@ -33,7 +33,9 @@ def genre_affinity(ratings: DataFrame, movies: DataFrame, like_at: float = LIKE_
         F.sort_array(F.collect_list(F.when(F.col("is_fan"), F.col("genre")))).alias("liked"),
         F.sort_array(F.collect_list(F.struct(F.col("genre").alias("other_genre"), "is_fan"))).alias("tried"),
     )
-    tastes = materialize(per_user.where(F.size("liked") > 0).groupBy("liked", "tried").agg(F.count("*").alias("n_users")))
+    tastes = materialize(
+        per_user.where(F.size("liked") > 0).groupBy("liked", "tried").agg(F.count("*").alias("n_users"))
+    )
 
     fandoms = tastes.withColumn("genre", F.explode("liked"))
     fans = fandoms.groupBy("genre").agg(F.sum("n_users").alias("n_fans"))

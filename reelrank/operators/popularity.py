@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import finite_or_null
 from reelrank.functions.scores import best_first, comparable, shrunk_mean
 from reelrank.functions.times import instant, micros, micros_between
-from reelrank.operators.catalogue import catalogued_ids, movie_decades, movie_genres, one_title_per_movie
+from reelrank.operators.catalogue import catalogued_ids, movie_decades, movie_genres
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ranking import number_rows, top_per_group, top_rows
+from reelrank.operators.ranking import Order, number_rows, top_per_group, top_rows
 from reelrank.operators.ratings import usable_ratings
 from reelrank.operators.unseen import first_unseen
 
@@ -33,18 +33,22 @@ def with_titles(stats: DataFrame, movies: DataFrame) -> DataFrame:
     return join_lookup(movies.select("movie_id", "title"), stats, "movie_id")
 
 
+def top_titled(stats: DataFrame, movies: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` catalogued movies, each once with its smallest title. Only their titles are shuffled."""
+    first = top_rows(stats.join(catalogued_ids(movies), "movie_id"), order, k)
+    titles = movies.select("movie_id", "title").join(F.broadcast(first), "movie_id")
+    titled = titles.groupBy(*first.columns).agg(F.min("title").alias("title"))
+    return titled.select("rank_no", "movie_id", "title", *stats.drop("movie_id").columns).orderBy("rank_no").limit(k)
+
+
 def _most_rated_first() -> list[Column]:
     return [F.desc("n_ratings"), F.asc("movie_id"), F.asc_nulls_last("title")]
 
 
 def most_rated(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT, k: int = LIST_LENGTH) -> DataFrame:
-    """The ``k`` titled movies with the most ratings, among those with strictly ``more_than``."""
-    return most_rated_of(with_titles(movie_stats(ratings), movies), more_than, k)
-
-
-def most_rated_of(titled_stats: DataFrame, more_than: int = SUPPORT, k: int = LIST_LENGTH) -> DataFrame:
-    """``most_rated`` from statistics that are already computed and titled."""
-    return top_rows(titled_stats.where(F.col("n_ratings") > more_than), _most_rated_first(), k)
+    """The ``k`` catalogue rows with the most ratings, among those with strictly ``more_than``."""
+    supported = movie_stats(ratings).where(F.col("n_ratings") > more_than)
+    return top_rows(with_titles(supported, movies), _most_rated_first(), k)
 
 
 def full_ranking(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT) -> DataFrame:
@@ -58,7 +62,7 @@ def top_rated(ratings: DataFrame, movies: DataFrame, min_ratings: int = SUPPORT,
     """The ``k`` catalogued movies with the highest mean, among those with at least ``min_ratings``."""
     supported = movie_stats(ratings).where(F.col("n_ratings") >= min_ratings)
     order = [comparable("avg_rating").desc(), F.desc("n_ratings"), F.asc("movie_id")]
-    return top_rows(one_title_per_movie(movies).join(supported, "movie_id"), order, k)
+    return top_titled(supported, movies, order, k)
 
 
 def weighted_scores(ratings: DataFrame, prior_weight: float = SUPPORT) -> DataFrame:
@@ -79,11 +83,12 @@ def weighted_top(
     ratings: DataFrame, movies: DataFrame, prior_weight: float = SUPPORT, k: int = LIST_LENGTH
 ) -> DataFrame:
     """The ``k`` catalogued movies with the best ``weighted_scores``, which needs no hard threshold."""
-    titled = one_title_per_movie(movies).join(weighted_scores(ratings, prior_weight), "movie_id")
-    return top_rows(titled, best_first("score", "movie_id"), k)
+    return top_titled(weighted_scores(ratings, prior_weight), movies, best_first("score", "movie_id"), k)
 
 
-def genre_decade_shelves(ratings: DataFrame, movies: DataFrame, prior_weight: float = SUPPORT, k: int = 10) -> DataFrame:
+def genre_decade_shelves(
+    ratings: DataFrame, movies: DataFrame, prior_weight: float = SUPPORT, k: int = 10
+) -> DataFrame:
     """The ``k`` movies with the best ``weighted_scores`` in each genre and release decade."""
     dated = weighted_scores(ratings, prior_weight).join(movie_decades(movies), "movie_id")
     shelved = dated.join(movie_genres(movies), "movie_id")

@@ -36,7 +36,7 @@ def likes(ratings: DataFrame, like_at: float = LIKE_AT) -> DataFrame:
 
 def both_sides(pairs: DataFrame) -> DataFrame:
     """Each row twice, under ``side, id``: once for its user and once for its movie."""
-    return pairs.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, id)", "*")
+    return pairs.selectExpr("stack(2, 'user', bigint(user_id), 'movie', bigint(movie_id)) AS (side, id)", "*")
 
 
 def support(ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import TIE_SCALE
+from reelrank.functions.scores import TIE_SCALE, best_first
+from reelrank.operators.ranking import top_per_group
 
 MATCHES = "query_id bigint, rank_no int, target_id bigint, score double"
 
@@ -22,6 +23,12 @@ def n_cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def with_long_ids(table: DataFrame) -> DataFrame:
+    """The table with 64-bit ids, so that an id hashes to the same block in every table."""
+    ids = {"id", "query_id", "target_id"}
+    return table.withColumns({name: F.col(name).cast("long") for name in table.columns if name in ids})
+
+
 def for_each_block(rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each ``block``, a number from 0 to ``n_blocks - 1``.
 
@@ -33,19 +40,35 @@ def for_each_block(rows: DataFrame, n_blocks: int, work: Callable[[pa.Table], pa
     return dealt.groupBy("task", "block").applyInArrow(work, schema)
 
 
-def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The position of each id in ``sorted_ids``, or -1."""
-    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
-    return np.where(sorted_ids[positions] == ids, positions, -1)
+def keep_best(found: DataFrame, k: int) -> DataFrame:
+    """Rank what several blocks found for each query, and keep the first ``k``."""
+    return top_per_group(found, ["query_id"], best_first("score", "target_id"), k)
+
+
+def with_bars(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add rows ``block, query_id, target_id`` that each rule out one pair.
+
+    Their arrays are empty rather than null, because Arrow needs quadratic time for a run of null lists.
+    """
+    arrays = {name: F.array().cast(kind) for name, kind in rows.dtypes if kind.startswith("array")}
+    return rows.unionByName(bars.withColumns(arrays), allowMissingColumns=True)
 
 
-def barred_cells(pairs: pa.Table, query_ids: np.ndarray, target_ids: np.ndarray) -> np.ndarray:
-    """Sorted positions, in the flattened query-by-target matrix, of the pairs that fall inside it."""
-    rows = locate(query_ids, pairs["query_id"].to_numpy())
-    columns = locate(target_ids, pairs["target_id"].to_numpy())
+def barred_cells(block: pa.Table, query_ids: np.ndarray, target_ids: np.ndarray) -> np.ndarray:
+    """Where a block's bars lie in the flattened matrix of the sorted query ids by the sorted target ids."""
+    if "query_id" not in block.column_names:
+        return np.zeros(0, np.int64)
+    bars = block.select(["query_id", "target_id"]).drop_null()
+    rows, columns = _locate(query_ids, bars["query_id"].to_numpy()), _locate(target_ids, bars["target_id"].to_numpy())
     return np.sort((rows * len(target_ids) + columns)[(rows >= 0) & (columns >= 0)])
 
 
+def _locate(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The position of each id in ``sorted_ids``, or -1."""
+    positions = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
+    return np.where(sorted_ids[positions] == ids, positions, -1)
+
+
 def cells_from(sorted_cells: np.ndarray, first: int, count: int) -> np.ndarray:
     """Those of the cells that lie among the ``count`` from ``first`` on, relative to ``first``."""
     start, stop = sorted_cells.searchsorted([first, first + count])

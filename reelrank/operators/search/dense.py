@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import to_matrix
 from reelrank.functions.hashing import spread
-from reelrank.functions.scores import TIE_SCALE, best_first
-from reelrank.operators.joins import join_lookup
-from reelrank.operators.ranking import top_per_group
+from reelrank.functions.scores import TIE_SCALE
+from reelrank.operators.joins import broadcast_if_small, join_lookup
 from reelrank.operators.search import blocks
 from reelrank.operators.search.cells import Boxes, divide_into_cells
 from reelrank.sources.workspace import materialize
@@ -55,20 +54,18 @@ def best_dot_products(
     unless a ``tolerance`` allows skipping targets that would win by no more than that.
     """
     n_queries, n_targets = sizes or (queries.count(), targets.count())
-    if barred is not None:
-        barred = barred.select("query_id", "target_id").distinct()
-
-    queries = queries.withColumn("floor", F.lit(above))
+    queries, targets = blocks.with_long_ids(queries).withColumn("floor", F.lit(above)), blocks.with_long_ids(targets)
+    barred = None if barred is None else blocks.with_long_ids(barred)
     if is_direct(n_queries, n_targets):
-        queries, targets, barred = (rows and rows.withColumn("cell", F.lit(0)) for rows in (queries, targets, barred))
-        search = _Search(targets, barred, np.array([n_targets]), k)
-        found = search.visit(search.to_every_shard(queries), np.array([n_queries]))
-        return found if n_targets <= SHARD_SIZE else _merge(found, k)
+        barred = None if barred is None else barred.withColumn("cell", F.lit(0))
+        search = _Search(targets.withColumn("cell", F.lit(0)), barred, np.array([n_targets]), k)
+        found = search.visit(search.to_every_shard(queries.withColumn("cell", F.lit(0))), np.array([n_queries]))
+        return found if n_targets <= SHARD_SIZE else blocks.keep_best(found, k)
 
     targets, boxes = divide_into_cells(targets, n_targets, CELL_SIZE)
     queries = materialize(queries.withColumn("home", _most_promising(boxes)))
     if barred is not None:
-        barred = materialize(join_lookup(barred, targets.select("target_id", "cell"), "target_id"))
+        barred = join_lookup(barred, broadcast_if_small(targets.select("target_id", "cell"), n_targets), "target_id")
     search = _Search(targets, barred, boxes.sizes, k)
     own_shard = spread(_per_cell(search.shards), F.lit("first visit"), "query_id")
     at_home = queries.withColumnRenamed("home", "cell").withColumn("shard", own_shard)
@@ -81,7 +78,7 @@ def best_dot_products(
     is_away = F.col("cell") != F.col("home")
     away = routes.withColumn("cell", F.explode("cells")).where(is_away | (_per_cell(search.shards) > 1))
     unvisited = search.to_every_shard(away).where(is_away | (F.col("shard") != own_shard))
-    return _merge(first.unionByName(search.visit(unvisited, _visitors(away, boxes))), k)
+    return blocks.keep_best(first.unionByName(search.visit(unvisited, _visitors(away, boxes))), k)
 
 
 def is_direct(n_queries: int, n_targets: int) -> bool:
@@ -119,16 +116,13 @@ class _Search:
         targets = in_visited_shards(self.targets).select(every_block, "target_id", "vector")
         rows = visits.select(own_block, "query_id", "vector", "floor").unionByName(targets, allowMissingColumns=True)
         if self.barred is not None:
-            bars = in_visited_shards(self.barred).select(own_block, "query_id", "target_id")
-            rows = rows.unionByName(bars, allowMissingColumns=True)
+            visit = ["query_id", "cell", "shard"]
+            bars = join_lookup(in_visited_shards(self.barred), visits.select(*visit), visit, "left_semi")
+            rows = blocks.with_bars(rows, bars.select(own_block, "query_id", "target_id").distinct())
         k = self.k
         return blocks.for_each_block(rows, int(n_blocks.sum()), lambda block: _search_block(block, k), blocks.MATCHES)
 
 
-def _merge(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["query_id"], best_first("score", "target_id"), k)
-
-
 def _per_cell(values: np.ndarray) -> Column:
     """The value for the row's ``cell``."""
     return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")[F.col("cell")]
@@ -172,7 +166,7 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
         return blocks.combine([], blocks.MATCHES)
     query_ids, query_vectors = queries["query_id"].to_numpy(), to_matrix(queries["vector"])
     target_ids, target_vectors = targets["target_id"].to_numpy(), to_matrix(targets["vector"])
-    barred = blocks.barred_cells(block.filter(pc.is_null(block["vector"])), query_ids, target_ids)
+    barred = blocks.barred_cells(block, query_ids, target_ids)
     floors = queries["floor"].to_numpy()
 
     parts = []

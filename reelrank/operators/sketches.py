@@ -21,10 +21,10 @@ PERCENTILE_ACCURACY = 10_000
 
 def yearly_rater_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``genre, rating_year, n_ratings, raters``, where ``raters`` is a HyperLogLog sketch of the users."""
-    dated = usable_ratings(ratings).where(F.isnotnull("rated_at")).withColumn("rating_year", F.year(utc_date("rated_at")))
+    dated = usable_ratings(ratings).where(F.isnotnull("rated_at"))
     return (
         join_lookup(dated, movie_genres(movies), "movie_id")
-        .groupBy("genre", "rating_year")
+        .groupBy("genre", F.year(utc_date("rated_at")).alias("rating_year"))
         .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"))
     )
 

@@ -87,6 +87,16 @@ def split_by_recency(ratings: DataFrame) -> DataFrame:
     return current.join(held_out, list(PAIR), "left").fillna({"split": "train"})
 
 
+def describe_splits(labelled: DataFrame) -> DataFrame:
+    """The size and the mean rating of each ``split`` that has rows."""
+    return labelled.groupBy("split").agg(*_sizes(), F.avg("rating").alias("avg_rating"))
+
+
+def _sizes() -> list[Column]:
+    distinct = [F.count_distinct(f"{side}_id").alias(f"n_{side}s") for side in ("user", "movie")]
+    return [F.count("*").alias("n_rows"), *distinct]
+
+
 def assign_folds(ratings: DataFrame, n_folds: int = 3, seed: int = SEED) -> DataFrame:
     """Add a cross-validation ``fold`` to the usable ratings, from a hash of user and movie."""
     return usable_ratings(ratings).withColumn("fold", seeded_bucket(seed, n_folds, *PAIR))
@@ -98,9 +108,5 @@ def fold_cold_starts(folded: DataFrame) -> DataFrame:
     for key, flag in (("user_id", "user_known"), ("movie_id", "movie_known")):
         rows = join_lookup(rows, folded.groupBy(key).agg((F.min("fold") < F.max("fold")).alias(flag)), key)
     status = cold_start_status(F.col("user_known"), F.col("movie_known"), "scorable")
-    counts = rows.groupBy("fold", status.alias("status")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-    )
+    counts = rows.groupBy("fold", status.alias("status")).agg(*_sizes())
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("fold")))

@@ -20,7 +20,8 @@ moves AS (
     SELECT previous_id AS from_id, movie_id AS next_id, count(*) AS n_moves FROM plays
     WHERE previous_id <> movie_id AND watched_at <= previous_at + INTERVAL 3 HOUR GROUP BY previous_id, movie_id
 )
-SELECT from_id AS movie_id, CAST(row_number() OVER (PARTITION BY from_id ORDER BY n_moves DESC, next_id) AS INT) AS rank_no,
+SELECT from_id AS movie_id,
+       CAST(row_number() OVER (PARTITION BY from_id ORDER BY n_moves DESC, next_id) AS INT) AS rank_no,
        next_id, n_moves, n_moves / sum(n_moves) OVER (PARTITION BY from_id) AS share
 FROM moves QUALIFY rank_no <= 10
 """

@@ -44,4 +44,6 @@ def new_movie_rating_estimates(spark: SparkSession, data_dir: str, train_percent
     held_out = seeded_bucket(SEED, 100, "movie_id") >= train_percent
     stats = materialize(movie_stats(usable_ratings(ratings)))
     estimates = content.estimate_mean_ratings(stats.where(~held_out), movies, credits)
-    return estimates.join(stats, "movie_id", "left").select("movie_id", "avg_rating", held_out.alias("held_out"), "estimate")
+    return estimates.join(stats, "movie_id", "left").select(
+        "movie_id", "avg_rating", held_out.alias("held_out"), "estimate"
+    )

@@ -18,7 +18,8 @@ scored AS (
     SELECT user_id, movie_id, sum(weight / sqrt(n_genres)) AS score
     FROM profiles JOIN sized USING (genre) GROUP BY user_id, movie_id
 )
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INT) AS rank_no,
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INT) AS rank_no,
        movie_id, score
 FROM scored ANTI JOIN usable USING (user_id, movie_id) QUALIFY rank_no <= 10
 """
@@ -33,7 +34,8 @@ features AS (
 pairs AS (
     SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_shared,
            count(*) / sqrt(any_value(a.n_features * b.n_features)) AS similarity
-    FROM features a JOIN features b ON a.feature = b.feature AND a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id
+    FROM features a JOIN features b ON a.feature = b.feature AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id
 )
 SELECT movie_id,
        CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS INT) AS rank_no,

@@ -13,8 +13,8 @@ from reelrank.operators.popularity import SUPPORT, most_rated
 from reelrank.operators.ratings import usable_ratings
 from reelrank.operators.selection import RANKS, Selection, train_and_evaluate
 from reelrank.operators.splitting import WEIGHTS, Splits, split_at_random
+from reelrank.plans.inputs import Expectations, load_inputs
 from reelrank.sources import csv_files
-from reelrank.sources.inputs import Expectations, load_inputs
 from reelrank.sources.tables import read_tables
 from reelrank.sources.workspace import materialize, new_folder
 
@@ -61,7 +61,9 @@ def run_from_csv(
 
     Stops with ``CheckFailed`` if loading lost a row or an expectation is not met.
     """
-    inputs = load_inputs(spark, ratings_path, movies_path, expect, stop_on_failure=True, multiline_titles=multiline_titles)
+    inputs = load_inputs(
+        spark, ratings_path, movies_path, expect, stop_on_failure=True, multiline_titles=multiline_titles
+    )
     try:
         sizes = inputs.ratings.count(), inputs.movies.count()
         popular = materialize(most_rated(inputs.ratings, inputs.movies, more_than))

@@ -55,7 +55,9 @@ def load_inputs(
         ratings, movies = ratings.cache(), movies.cache()
 
     if multiline_titles:
-        movie_records = row_count(spark.read.schema(MOVIE_FIELDS).options(**READ_OPTIONS, multiLine=True).csv(movies_path))
+        movie_records = row_count(
+            spark.read.schema(MOVIE_FIELDS).options(**READ_OPTIONS, multiLine=True).csv(movies_path)
+        )
     else:
         movie_records = count_data_lines(spark, movies_path)
     checks = [

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import PAIR
 from reelrank.operators import audit, lookups
 from reelrank.operators.checks import row_counts
+from reelrank.plans.inputs import Expectations, load_inputs
 from reelrank.session import side_by_side
 from reelrank.sources import csv_files, files
-from reelrank.sources.inputs import Expectations, load_inputs
 from reelrank.sources.line_archive import archived_movies, restore_files
-from reelrank.sources.stores import CurrentRatings, StoredCatalogue
 from reelrank.sources.tables import SCHEMAS, read_table, read_tables, write_once
 from reelrank.sources.workspace import materialize, new_folder
+from reelrank.stores.merged import CurrentRatings, StoredCatalogue
 
 KNOWN_TITLE = "Zelvorath Rising (2018)"
 KNOWN_RATING = (11, 1, 4.5)
 
 # The sizes of a complete export of ratings and catalogue, and one row known to be in each.
-COMPLETE_EXPORT = Expectations(n_ratings=20_000_263, n_movies=27_278, known_title=KNOWN_TITLE, known_rating=KNOWN_RATING)
+COMPLETE_EXPORT = Expectations(
+    n_ratings=20_000_263, n_movies=27_278, known_title=KNOWN_TITLE, known_rating=KNOWN_RATING
+)
 
 
 def restored(spark: SparkSession, data_dir: str, archive: str, work_dir: str | None = None) -> str:
@@ -68,8 +70,8 @@ def merged_ratings(spark: SparkSession, data_dir: str, path: str) -> CurrentRati
 def merge_rating_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the delivered files into the current ratings and tell inserted, updated and unchanged pairs apart."""
     current = merged_ratings(spark, data_dir, f"{work_dir or new_folder(spark, 'merge')}/current_ratings")
-    outcome = F.when(F.col("version") == 0, "unchanged").when(F.isnull("replaced_rating"), "inserted").otherwise("updated")
-    return current.read().select(*PAIR, "rating", "rated_at", outcome.alias("outcome"))
+    outcome = F.when(F.col("version") == 0, "unchanged").when(F.isnull("replaced_rating"), "inserted")
+    return current.read().select(*PAIR, "rating", "rated_at", outcome.otherwise("updated").alias("outcome"))
 
 
 def merge_catalogue_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -12,19 +12,21 @@ from reelrank.functions.ratings import PAIR, has_both_ids
 from reelrank.functions.scores import root_mean_squared_error
 from reelrank.functions.times import instant
 from reelrank.operators import evaluation, selection
+from reelrank.operators.baselines import fit_biases
 from reelrank.operators.convergence import trace_als
 from reelrank.operators.factorization import FactorModel, fit_als, fold_in_users
 from reelrank.operators.indexing import index_ids
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import pair_means
+from reelrank.operators.ratings import global_mean, pair_means
 from reelrank.operators.selection import RANKS
-from reelrank.operators.splitting import stored_splits
+from reelrank.operators.slope_one import predict_slope_one
+from reelrank.operators.splitting import Splits, split_by_recency, stored_splits
 from reelrank.plans.splitting import rating_splits
 from reelrank.session import side_by_side
 from reelrank.sources.line_archive import archived_ratings
-from reelrank.sources.registry import ModelRegistry
 from reelrank.sources.tables import literal_table, read_table
-from reelrank.sources.workspace import new_folder
+from reelrank.sources.workspace import materialize, materialize_named, new_folder
+from reelrank.stores.registry import ModelRegistry
 
 LAST_TRAINING = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -67,7 +69,9 @@ def als_grid_search(
     return literal_table(spark, rows, f"model_rank int, reg_param double, {selection.ERRORS}, is_best boolean")
 
 
-def als_cross_validation(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS, n_folds: int = 3) -> DataFrame:
+def als_cross_validation(
+    spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS, n_folds: int = 3
+) -> DataFrame:
     """Choose the rank by cross-validation, leaving out of each error the rows that cannot be scored."""
     ratings = read_table(spark, data_dir, "ratings")
     return selection.cross_validate(ratings, selection.config_grid(ranks), n_folds).drop("reg_param")
@@ -99,6 +103,24 @@ def als_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.on_scored_rows(evaluation.against_baseline(banded, model.mean_rating, by=["band"]))
 
 
+def als_latest_holdout_error(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
+    """Choose and test a model on each user's most recent movies, which is closer to use than a random hold-out."""
+    splits = Splits.of(materialize(split_by_recency(read_table(spark, data_dir, "ratings")).drop("rated_at")))
+    return selection.train_and_evaluate(splits, ranks).report()
+
+
+def compare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the mean, the offsets, Slope One and the factor model by their error on the same test rows."""
+    train, _, test = rating_splits(spark, data_dir)
+    predictors = {
+        "mean": lambda: test.withColumn("prediction", global_mean(train).scalar()),
+        "offsets": lambda: fit_biases(train).predict(test),
+        "slope_one": lambda: join_lookup(test, predict_slope_one(train, test.select(*PAIR).distinct()), PAIR),
+        "als": lambda: fit_als(train).predict(test),
+    }
+    return evaluation.leaderboard(materialize_named(spark, predictors), global_mean(train).scalar())
+
+
 def als_iteration_trace(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run ALS from a fixed start and report loss and error after each saved iteration."""
     return trace_als(read_table(spark, data_dir, "ratings"), f"{work_dir or new_folder(spark, 'als')}/trace")

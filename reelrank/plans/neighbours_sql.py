@@ -37,7 +37,8 @@ scored AS (
            first(liked_id ORDER BY round(similarity, 9) DESC, liked_id) AS because_id
     FROM liked l JOIN nearest n ON l.movie_id = n.liked_id GROUP BY user_id, n.movie_id
 )
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INT) AS rank_no,
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INT) AS rank_no,
        movie_id, score, because_id
 FROM scored ANTI JOIN usable USING (user_id, movie_id) QUALIFY rank_no <= 10
 """
@@ -63,7 +64,8 @@ FROM asked LEFT JOIN evidence USING (user_id, movie_id)
 GENRE_AFFINITY = f"""
 WITH {USABLE}, {MOVIE_GENRES},
 tried AS (
-    SELECT user_id, genre, max(rating) >= 4 AS is_fan FROM usable JOIN movie_genres USING (movie_id) GROUP BY user_id, genre
+    SELECT user_id, genre, max(rating) >= 4 AS is_fan
+    FROM usable JOIN movie_genres USING (movie_id) GROUP BY user_id, genre
 ),
 fans AS (SELECT user_id, genre FROM tried WHERE is_fan),
 shares AS (SELECT genre, count(*) / (SELECT count(DISTINCT user_id) FROM fans) AS share FROM fans GROUP BY genre)

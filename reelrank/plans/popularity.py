@@ -10,9 +10,9 @@ from reelrank.operators import popularity
 from reelrank.operators.popularity import LIST_LENGTH, SUPPORT
 from reelrank.operators.profiles import rating_profiles
 from reelrank.plans.loading import merged_ratings
-from reelrank.sources.stores import MovieTotals
 from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.workspace import new_folder
+from reelrank.stores.merged import MovieTotals
 
 END_OF_HISTORY = datetime(2025, 1, 1, tzinfo=timezone.utc)
 

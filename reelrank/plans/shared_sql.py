@@ -20,7 +20,8 @@ test AS (SELECT * FROM labelled WHERE split = 'test')"""
 
 MOVIE_STATS = """
 stats AS (
-    SELECT movie_id, count(*) FILTER (isfinite(rating)) AS n_ratings, avg(rating) FILTER (isfinite(rating)) AS avg_rating
+    SELECT movie_id, count(*) FILTER (isfinite(rating)) AS n_ratings,
+           avg(rating) FILTER (isfinite(rating)) AS avg_rating
     FROM ratings GROUP BY movie_id
 )"""
 

@@ -33,6 +33,11 @@ def stable_split(spark: SparkSession, data_dir: str, weights: Sequence[float] =
     return splitting.split_by_pair(read_table(spark, data_dir, "ratings"), weights, seed).drop("rated_at")
 
 
+def split_sizes(spark: SparkSession, data_dir: str, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> DataFrame:
+    """Count the rows, users and movies of each split, with its mean rating, to see that the three are alike."""
+    return splitting.describe_splits(splitting.split_by_pair(read_table(spark, data_dir, "ratings"), weights, seed))
+
+
 def holdout_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each user's two most recent movies, to judge a model on what users rated next."""
     return splitting.split_by_recency(read_table(spark, data_dir, "ratings"))

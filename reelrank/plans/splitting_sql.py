@@ -4,6 +4,13 @@ from reelrank.plans.shared_sql import NEWEST_PER_PAIR, SPLITS, USABLE
 
 STABLE_SPLIT = f"WITH {SPLITS} SELECT user_id, movie_id, rating, bucket, split FROM labelled"
 
+SPLIT_SIZES = f"""
+WITH {SPLITS}
+SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS avg_rating
+FROM labelled GROUP BY split
+"""
+
 HOLDOUT_LATEST_RATINGS = f"""
 WITH {USABLE}, latest AS (SELECT * FROM usable {NEWEST_PER_PAIR}),
 placed AS (
@@ -69,7 +76,9 @@ POPULARITY_RANKING_QUALITY = f"""
 WITH {SPLITS},
 relevant AS (SELECT DISTINCT user_id, movie_id FROM test WHERE rating >= 4),
 wanted AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY user_id),
-ranking AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place FROM train GROUP BY movie_id),
+ranking AS (
+    SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place FROM train GROUP BY movie_id
+),
 places AS (
     SELECT user_id, unnest(range(1, count(movie_id) + 11)) AS place
     FROM wanted LEFT JOIN train USING (user_id) GROUP BY user_id

@@ -17,11 +17,13 @@ STREAM_CURRENT_RATINGS = f"WITH {USABLE} SELECT * FROM usable {NEWEST_PER_PAIR}"
 
 STREAM_TRENDING_PLAYS = """
 WITH windowed AS (
-    SELECT event_id, movie_id, time_bucket(INTERVAL 6 HOUR, watched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    SELECT event_id, movie_id,
+           time_bucket(INTERVAL 6 HOUR, watched_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM watch_events WHERE movie_id IS NOT NULL AND received_at <= watched_at + INTERVAL 24 HOUR
 ),
 counts AS (SELECT window_start, movie_id, count(DISTINCT event_id) AS n_plays FROM windowed GROUP BY ALL)
-SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_plays DESC, movie_id) AS INT) AS rank_no,
+SELECT window_start,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_plays DESC, movie_id) AS INT) AS rank_no,
        movie_id, n_plays
 FROM counts QUALIFY rank_no <= 10
 """

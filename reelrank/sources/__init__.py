@@ -1 +1 @@
-"""Reading inputs and storing results: Parquet tables, CSV deliveries and versioned tables."""
+"""Reading and writing: Parquet tables, CSV deliveries and the shared workspace."""

@@ -7,6 +7,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,10 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     spark = frames[0].sparkSession
     workspace(spark)
     return side_by_side(spark, materialize, frames)
+
+
+def materialize_named(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build and ``materialize`` independent tables side by side, where building one already runs Spark jobs."""
+    workspace(spark)
+    tables = side_by_side(spark, lambda build: materialize(build()), builders.values(), len(builders))
+    return dict(zip(builders, tables))

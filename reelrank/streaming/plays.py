@@ -12,8 +12,8 @@ from reelrank.functions.times import micros, micros_between
 from reelrank.operators.behaviour import SITTING_GAP, sittings, timed_plays
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import top_per_group
-from reelrank.sources.versioned import VersionedTable
 from reelrank.sources.workspace import materialize
+from reelrank.stores.versioned import VersionedTable
 from reelrank.streaming.appending import AppendedTable
 from reelrank.streaming.feeds import for_each_batch
 
@@ -37,7 +37,8 @@ class TrendingPlays(VersionedTable):
     """The most played movies of every sliding window."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "window_start timestamp, rank_no int, movie_id bigint, n_plays bigint", ["window_start"])
+        schema = "window_start timestamp, rank_no int, movie_id bigint, n_plays bigint"
+        super().__init__(spark, path, schema, ["window_start"])
 
     def follow(
         self,
@@ -54,7 +55,7 @@ class TrendingPlays(VersionedTable):
         By default the state is kept for good, so that a play counts whichever batch brings it. If the
         source guarantees delivery within some time, pass that as ``forget_after`` to bound the state.
         """
-        plays = events.where(F.isnotnull("movie_id") & ~_is_stale(stale_after)).select("event_id", "movie_id", "watched_at")
+        plays = events.where(F.isnotnull("movie_id") & ~_is_stale(stale_after))
         if forget_after is not None:
             plays = plays.withWatermark("watched_at", _interval(forget_after))
         window = F.window("watched_at", _interval(length), _interval(slide))

@@ -10,13 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.scores import squared_error
 from reelrank.functions.times import instant, utc_date
-from reelrank.operators.catalogue import one_title_per_movie
 from reelrank.operators.factorization import FactorModel
-from reelrank.operators.popularity import LIST_LENGTH, SUPPORT, most_rated_of, movie_stats
+from reelrank.operators.popularity import LIST_LENGTH, SUPPORT, movie_stats, top_titled
 from reelrank.operators.ratings import usable_ratings
-from reelrank.sources.stores import CurrentRatings
-from reelrank.sources.versioned import VersionedTable
 from reelrank.sources.workspace import materialize
+from reelrank.stores.merged import CurrentRatings
+from reelrank.stores.versioned import VersionedTable
 from reelrank.streaming.feeds import for_each_batch
 
 
@@ -38,12 +37,11 @@ class MostRatedList(VersionedTable):
 
         Counts only grow, so the new list is made of the old one and the movies that a batch touched.
         """
-        titles = one_title_per_movie(movies)
 
         def publish(changed: DataFrame, batch_id: int) -> None:
             changed = materialize(changed.where(F.col("n_ratings") > more_than))
-            kept = self.read().drop("rank_no", "version").join(changed, "movie_id", "left_anti")
-            self.upsert(most_rated_of(kept.unionByName(titles.join(changed, "movie_id")), more_than, k), batch_id)
+            kept = self.read().select(*changed.columns).join(changed, "movie_id", "left_anti")
+            self.upsert(top_titled(kept.union(changed), movies, [F.desc("n_ratings"), "movie_id"], k), batch_id)
 
         return for_each_batch(movie_stats(ratings), self.path, publish)
 

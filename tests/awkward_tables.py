@@ -96,12 +96,16 @@ def _movies(rng: random.Random) -> list[tuple]:
         return movie, None if rng.random() < 0.05 else title, None if rng.random() < 0.05 else genres
 
     rows = [row(movie) for movie in [*MOVIES[:20], *MOVIES[23:], *MOVIES[5:12], None, None]]
-    return [*rows, rows[2], (1, None, None), *[(100, "Zelvorath Rising (2018)", "Space")] * 2, (5, "Two\nlines", "Drama")]
+    return [
+        *rows, rows[2], (1, None, None), *[(100, "Zelvorath Rising (2018)", "Space")] * 2, (5, "Two\nlines", "Drama")
+    ]
 
 
 def _credits(rng: random.Random) -> list[tuple]:
     people = [None, 2**40, *range(1, 60)]
-    rows = [(rng.choice([*MOVIES, 999]), rng.choice(people), rng.choice(["director", "actor", None])) for _ in range(400)]
+    rows = [
+        (rng.choice([*MOVIES, 999]), rng.choice(people), rng.choice(["director", "actor", None])) for _ in range(400)
+    ]
     return rows + [(movie, 1, "actor") for movie in MOVIES[:150]] + rows[:10]
 
 

@@ -70,7 +70,9 @@ def assert_best_lists(lists: pd.DataFrame, scores: pd.DataFrame, owner: str, ent
     assert lists.rank_no.tolist() == (places + 1).tolist()
     np.testing.assert_allclose(lists.score, best[rows, places], atol=1e-6)
     assert lists[entry].isin(scores.columns).all()
-    np.testing.assert_allclose(lists.score, scores.to_numpy()[rows, scores.columns.get_indexer(lists[entry])], atol=1e-8)
+    np.testing.assert_allclose(
+        lists.score, scores.to_numpy()[rows, scores.columns.get_indexer(lists[entry])], atol=1e-8
+    )
 
 
 def user_cosines(ratings: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:

@@ -27,7 +27,9 @@ def sql_frame(data_dir: str, sql: str, **frames: pd.DataFrame | pa.Table) -> pd.
         return connection.sql(sql).df()
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, **frames: pd.DataFrame | pa.Table) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, data_dir: str, sql: str, **frames: pd.DataFrame | pa.Table
+) -> None:
     with connect(data_dir) as connection:
         for name, frame in frames.items():
             connection.register(name, frame)

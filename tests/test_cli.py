@@ -27,14 +27,18 @@ def test_settings_are_typed(text, value):
 
 
 def test_run_passes_settings_and_writes_the_result(spark, small_dir, tmp_path):
-    cli.main(["run", "most_rated_movies", small_dir, "--set", "more_than=5", "--set", "k=7", "--output", f"{tmp_path}/top"])
+    cli.main(
+        ["run", "most_rated_movies", small_dir, "--set", "more_than=5", "--set", "k=7", "--output", f"{tmp_path}/top"]
+    )
     assert spark.read.parquet(f"{tmp_path}/top").count() == 7
 
 
 def test_train_goes_from_csv_files_to_a_saved_model(spark, small_dir, tmp_path, capsys):
     csv_files.write_ratings(read_table(spark, small_dir, "ratings"), f"{tmp_path}/ratings")
     csv_files.write_movies(read_table(spark, small_dir, "movies"), f"{tmp_path}/movies")
-    cli.main(["train", f"{tmp_path}/ratings", f"{tmp_path}/movies", "--set", "ranks=[3]", "--output", f"{tmp_path}/run"])
+    cli.main(
+        ["train", f"{tmp_path}/ratings", f"{tmp_path}/movies", "--set", "ranks=[3]", "--output", f"{tmp_path}/run"]
+    )
     shown = capsys.readouterr().out
     assert "ratings_rows_kept" in shown and "rank_3" in shown
     assert FactorModel.load(spark, f"{tmp_path}/run/model").config.rank == 3

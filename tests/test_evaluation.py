@@ -20,7 +20,9 @@ LISTS = "user_id long, rank_no int, movie_id long, score double"
 
 @pytest.fixture(scope="module")
 def predictions(spark):
-    return spark.createDataFrame([(4.0, 3.0), (2.0, 4.0), (5.0, math.nan), (1.0, None)], "rating double, prediction double")
+    return spark.createDataFrame(
+        [(4.0, 3.0), (2.0, 4.0), (5.0, math.nan), (1.0, None)], "rating double, prediction double"
+    )
 
 
 def test_unscored_rows_are_left_out_as_mllib_needs_it(predictions):
@@ -53,7 +55,8 @@ def test_stored_offsets_give_the_last_reported_error(spark, small_dir, tmp_path)
         predicted += sets["test"][f"{side}_id"].map(offsets).fillna(0)
     assert final[2] == pytest.approx(rms(predicted - sets["test"].rating))
     splits = rating_splits(spark, small_dir)
-    assert evaluation.rmse(baselines.fit_biases(splits.train).predict(splits.test)).first().rmse == pytest.approx(final[2])
+    refitted = baselines.fit_biases(splits.train)
+    assert evaluation.rmse(refitted.predict(splits.test)).first().rmse == pytest.approx(final[2])
 
 
 def test_list_metrics(spark):

@@ -11,9 +11,11 @@ import pytest
 from reelrank.operators import convergence, factorization
 from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, user_vectors_for
 from reelrank.operators.indexing import index_ids
+from reelrank.operators.neighbours import similar_movies, similar_users
+from reelrank.operators.recommend import top_movies
 from reelrank.operators.selection import Trial, evaluate, select_best
 from reelrank.plans.splitting import rating_splits
-from reelrank.sources.registry import ModelRegistry
+from reelrank.stores.registry import ModelRegistry
 from tests.brute_force import local, model_vectors, vectors_by_id
 from tests.compare import assert_same_rows, rows_of
 
@@ -53,6 +55,16 @@ def test_the_fit_does_not_depend_on_partitioning(splits, model):
         pd.testing.assert_frame_equal(ours, theirs, atol=1e-4)
 
 
+def test_32_bit_ids_work_from_the_fit_to_the_lists(spark):
+    ratings = spark.range(200).selectExpr(
+        "int(id % 23) AS user_id", "int(id % 17) AS movie_id", "1D + id % 5 AS rating"
+    )
+    lists = top_movies(fit_als(ratings, AlsConfig(rank=2, max_iter=1)), ratings, n=3)
+    assert lists.count() == 23 * 3 and lists.join(ratings, ["user_id", "movie_id"]).isEmpty()
+    assert similar_movies(ratings, k=2).count() == 17 * 2
+    assert similar_users(ratings, k=2).count() == 23 * 2
+
+
 def test_predictions_can_be_clipped_and_null_stays_null(splits, model):
     raw, clipped = (local(model.predict(splits.test, bounds)).prediction for bounds in (None, (3.0, 3.5)))
     np.testing.assert_array_equal(np.sort(clipped), np.sort(raw.clip(3.0, 3.5)))

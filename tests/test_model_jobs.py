@@ -11,6 +11,7 @@ import pytest
 from reelrank.plans import full_run, models, streams
 from reelrank.plans.popularity_sql import MOST_RATED_MOVIES
 from reelrank.plans.shared_sql import DELIVERED_RATINGS, SPLITS, USABLE
+from reelrank.plans.splitting_sql import BIAS_BASELINE_ROUNDS, MEAN_BASELINE_RMSE
 from tests import brute_force
 from tests.brute_force import labelled_ratings, local, model_vectors, predictions, rms
 from tests.compare import assert_matches_sql, sql_frame
@@ -119,6 +120,22 @@ def test_model_wins_for_active_users(spark, sample_dir):
     assert report.loc["0", ["rmse", "baseline_rmse"]].isna().all()
 
 
+def test_the_latest_movies_of_each_active_user_are_held_out(spark, small_dir):
+    n_active = (labelled_ratings(small_dir).groupby("user_id").movie_id.nunique() >= 3).sum()
+    report = local(models.als_latest_holdout_error(spark, small_dir, ranks=[8]))
+    assert list(zip(report.stage, report.n_rows)) == [("rank_8", n_active), ("test", n_active)]
+    assert (report.rmse < report.baseline_scored_rmse).all()
+
+
+def test_predictors_are_compared_on_the_same_rows(spark, sample_dir):
+    report = local(models.compare_predictors(spark, sample_dir)).sort_values("rank_no").set_index("predictor")
+    mean = sql_frame(sample_dir, MEAN_BASELINE_RMSE).set_index("split").loc["test"]
+    offsets = sql_frame(sample_dir, BIAS_BASELINE_ROUNDS).set_index("round_no").loc[5]
+    assert report.n_rows.tolist() == [mean.n_rows] * 4
+    assert report.rmse[["mean", "offsets"]].tolist() == pytest.approx([mean.rmse, offsets.test_rmse])
+    assert report.rmse.is_monotonic_increasing and report.index[-1] == "mean"
+
+
 def test_iteration_trace_equals_a_plain_computation(spark, awkward_dir):
     ratings = labelled_ratings(awkward_dir)
     start = {
@@ -169,8 +186,12 @@ def test_new_users_are_solved_against_unchanged_movies(spark, on_rated_data, wor
         old_users, old_movies = model_vectors(models.als_fit_factors(spark, data_dir, work_dirs[data_dir]))
         users, movies = model_vectors(models.als_fold_in_new_users(spark, data_dir, work_dirs[data_dir]))
         assert movies.equals(old_movies)
-        delivered = sql_frame(data_dir, f"WITH {DELIVERED_RATINGS} SELECT user_id, movie_id, rating FROM usable_delivered")
-        expected = brute_force.solve_side(delivered[~delivered.user_id.isin(old_users.index)], movies, "user_id", "movie_id")
+        delivered = sql_frame(
+            data_dir, f"WITH {DELIVERED_RATINGS} SELECT user_id, movie_id, rating FROM usable_delivered"
+        )
+        expected = brute_force.solve_side(
+            delivered[~delivered.user_id.isin(old_users.index)], movies, "user_id", "movie_id"
+        )
         pd.testing.assert_frame_equal(users, expected, atol=1e-9)
         saved, _ = model_vectors(models.registry_in(spark, work_dirs[data_dir]).find("with_new_users").vectors)
         assert saved.equals(pd.concat([old_users, users]).sort_index())
@@ -193,7 +214,9 @@ def test_requests_are_scored_from_the_saved_model_in_batch_and_stream(spark, on_
     def check(data_dir):
         vectors = models.als_fit_factors(spark, data_dir, work_dirs[data_dir]).toArrow()
         for job, columns in ((models.als_score_requests, in_batch), (streams.stream_score_requests, in_stream)):
-            assert_matches_sql(job(spark, data_dir, work_dirs[data_dir]), data_dir, answers.format(columns), vectors=vectors)
+            assert_matches_sql(
+                job(spark, data_dir, work_dirs[data_dir]), data_dir, answers.format(columns), vectors=vectors
+            )
 
     on_all_data(check)
 
@@ -208,7 +231,8 @@ def test_monitor_sums_the_frozen_models_errors_by_month(spark, on_all_data, samp
                     LEFT JOIN vectors m ON m.side = 'movie' AND m.id = movie_id
         WHERE year(rated_at) >= 2024
     )
-    SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month_start, count(*) AS n_rows, count(prediction) AS n_scored,
+    SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month_start,
+           count(*) AS n_rows, count(prediction) AS n_scored,
            sqrt(avg(pow(prediction - rating, 2))) AS rmse,
            sqrt(avg(pow(mean - rating, 2)) FILTER (prediction IS NOT NULL)) AS baseline_rmse
     FROM scored GROUP BY month_start"""
@@ -219,7 +243,7 @@ def test_monitor_sums_the_frozen_models_errors_by_month(spark, on_all_data, samp
         assert_matches_sql(months, data_dir, sql, vectors=vectors)
         if data_dir == sample_dir:
             months = months.to_pandas()
-            assert (months.n_scored * months.rmse**2).sum() < 0.85**2 * (months.n_scored * months.baseline_rmse**2).sum()
+            assert months.n_scored @ months.rmse**2 < 0.85**2 * (months.n_scored @ months.baseline_rmse**2)
 
     on_all_data(check)
 
@@ -241,8 +265,12 @@ def test_full_run_keeps_every_row_and_beats_the_mean(spark, on_rated_data, sampl
 
 
 def test_jobs_without_any_ratings_report_nothing_measured(spark, empty_dir):
-    for job in (models.als_fit_factors, models.als_error_by_activity, models.als_iteration_trace, models.als_fold_in_new_users):
+    for job in (
+        models.als_fit_factors, models.als_error_by_activity, models.als_iteration_trace, models.als_fold_in_new_users
+    ):
         assert job(spark, empty_dir).collect() == []
-    for job, n_rows in ((models.train_select_evaluate, 4), (models.als_cross_validation, 9), (models.als_retrain_and_promote, 2)):
+    for job, n_rows in (
+        (models.train_select_evaluate, 4), (models.als_cross_validation, 9), (models.als_retrain_and_promote, 2)
+    ):
         assert [(row.n_scored, row.rmse) for row in job(spark, empty_dir).collect()] == [(0, None)] * n_rows
     assert tuple(full_run.full_run_from_csv(spark, empty_dir).first()) == (0, 0, [], 0, 0, 0, 4, None, None)

@@ -39,7 +39,9 @@ def test_every_user_gets_their_best_unseen_catalogued_movies(spark, on_rated_dat
         users, movies = model_vectors(models.als_fit_factors(spark, data_dir, work_dirs[data_dir]))
         ratings, movies = labelled_ratings(data_dir), movies[movies.index.isin(column_set(data_dir, CATALOGUED))]
         personal = lists[lists.source == "model"]
-        assert_best_lists(personal, score_matrix(users, movies, ratings.user_id, ratings.movie_id), "user_id", "movie_id", 10)
+        assert_best_lists(
+            personal, score_matrix(users, movies, ratings.user_id, ratings.movie_id), "user_id", "movie_id", 10
+        )
 
         per_movie = ratings.groupby("movie_id").rating
         weighted = ((per_movie.sum() + 500 * ratings.rating.mean()) / (per_movie.count() + 500))[movies.index]
@@ -57,7 +59,9 @@ def test_every_movie_gets_its_best_audience(spark, on_rated_data, sample_dir, wo
         lists = local(recommendations.als_audience_per_movie(spark, data_dir, work_dir=work_dirs[data_dir]))
         users, movies = model_vectors(models.als_fit_factors(spark, data_dir, work_dirs[data_dir]))
         ratings = labelled_ratings(data_dir)
-        assert_best_lists(lists, score_matrix(movies, users, ratings.movie_id, ratings.user_id), "movie_id", "user_id", 20)
+        assert_best_lists(
+            lists, score_matrix(movies, users, ratings.movie_id, ratings.user_id), "movie_id", "user_id", 20
+        )
         if data_dir == sample_dir:
             assert ratings.groupby("user_id").rating.mean()[lists.user_id].mean() > ratings.rating.mean() + 0.25
 
@@ -99,7 +103,9 @@ def test_play_counts_give_personal_lists_of_unplayed_movies(spark, on_rated_data
         users, movies = model_vectors(models.registry_in(spark, work_dirs[data_dir]).find("plays").vectors)
         played = sql_frame(data_dir, WATCHED)
         assert (set(users.index), set(movies.index)) == (set(played.user_id), set(played.movie_id))
-        assert_best_lists(lists, score_matrix(users, movies, played.user_id, played.movie_id), "user_id", "movie_id", 10)
+        assert_best_lists(
+            lists, score_matrix(users, movies, played.user_id, played.movie_id), "user_id", "movie_id", 10
+        )
         if data_dir == sample_dir and len(movies) >= 500:
             viewers = played.movie_id.value_counts()
             assert viewers[lists.movie_id].mean() >= 3 * viewers.mean()
@@ -110,7 +116,8 @@ def test_play_counts_give_personal_lists_of_unplayed_movies(spark, on_rated_data
 
 def test_clusters_are_tight_and_their_centres_are_stored(spark, sample_dir, work_dirs):
     users = local(recommendations.user_taste_clusters(spark, sample_dir, work_dir=work_dirs[sample_dir]))
-    assert users.set_index("user_id").n_ratings.to_dict() == labelled_ratings(sample_dir).user_id.value_counts().to_dict()
+    counts = labelled_ratings(sample_dir).user_id.value_counts()
+    assert users.set_index("user_id").n_ratings.to_dict() == counts.to_dict()
     points, cluster = np.stack(users.factors), users.cluster_id.to_numpy()
     assert set(cluster) == set(range(8))
     means = pd.DataFrame(points).groupby(cluster).mean().to_numpy()
@@ -149,13 +156,13 @@ def test_cluster_lists_follow_from_the_assignment(spark, on_all_data, sample_dir
     on_all_data(check)
 
 
-@pytest.mark.parametrize("exact", [False, True])
-def test_neighbours_are_true_and_lists_are_full(spark, on_rated_data, monkeypatch, exact):
+@pytest.mark.parametrize("min_quality", [0.0, 0.9999, 1.0], ids=["approximate", "failed audit", "exact"])
+def test_neighbours_are_true_and_lists_are_full(spark, on_rated_data, monkeypatch, min_quality):
     monkeypatch.setattr("reelrank.operators.search.minhash.BLOCK_SIZE", 128)
 
     def check(data_dir):
         cosines, common = user_cosines(labelled_ratings(data_dir))
-        found = local(neighbours.similar_users(spark, data_dir, exact=exact)).sort_values(["user_id", "rank_no"])
+        found = local(neighbours.similar_users(spark, data_dir, min_quality=min_quality))
         cells = cosines.index.get_indexer(found.user_id), cosines.index.get_indexer(found.neighbour_id)
         np.testing.assert_allclose(found.similarity, cosines.to_numpy()[cells], rtol=1e-9)
         np.testing.assert_array_equal(found.n_common, common.to_numpy()[cells])
@@ -164,21 +171,25 @@ def test_neighbours_are_true_and_lists_are_full(spark, on_rated_data, monkeypatc
         assert ordered.rank_no.tolist() == (ordered.groupby("user_id").cumcount() + 1).tolist()
         best = np.sort(cosines.to_numpy(), axis=1)[:, -20:]
         assert len(found) == (best > 0).sum()
-        assert found.similarity.sum() >= (1 - 1e-9 if exact else 0.8) * best.sum()
+        assert found.similarity.sum() >= (1 - 1e-9 if min_quality else 0.8) * best.sum()
 
     on_rated_data(check)
 
 
-def test_neighbour_lists_follow_from_the_neighbours(spark, on_all_data):
+@pytest.mark.parametrize("crowded", [10**6, 0], ids=["no prolific user", "prolific user"])
+def test_neighbour_lists_follow_from_the_neighbours(spark, on_all_data, monkeypatch, crowded):
+    monkeypatch.setattr("reelrank.operators.search.sparse.CROWDED", crowded)
     sql = f"""
     WITH {USABLE},
     cells AS (
-        SELECT user_id, movie_id, avg(rating) AS mean, sqrt(sum(pow(avg(rating), 2)) OVER (PARTITION BY user_id)) AS norm
+        SELECT user_id, movie_id, avg(rating) AS mean,
+               sqrt(sum(pow(avg(rating), 2)) OVER (PARTITION BY user_id)) AS norm
         FROM usable GROUP BY user_id, movie_id
     ),
     offered AS MATERIALIZED (
         SELECT n.user_id, neighbour_id, movie_id, mean, norm
-        FROM (SELECT user_id, unnest(neighbour_ids) AS neighbour_id FROM found) n JOIN cells c ON c.user_id = neighbour_id
+        FROM (SELECT user_id, unnest(neighbour_ids) AS neighbour_id FROM found) n
+        JOIN cells c ON c.user_id = neighbour_id
     ),
     trust AS (
         SELECT user_id, neighbour_id, sum(a.mean * b.mean / a.norm / b.norm) AS cosine
@@ -189,9 +200,11 @@ def test_neighbour_lists_follow_from_the_neighbours(spark, on_all_data):
         SELECT user_id, movie_id, sum(cosine * mean) / sum(cosine) AS score
         FROM trust JOIN offered USING (user_id, neighbour_id) GROUP BY user_id, movie_id
     ), {FOLDED_LISTS}
-    SELECT user_id, coalesce(ids, []) AS neighbour_ids, coalesce(movie_ids, []) AS movie_ids, coalesce(scores, []) AS scores
+    SELECT user_id, coalesce(ids, []) AS neighbour_ids,
+           coalesce(movie_ids, []) AS movie_ids, coalesce(scores, []) AS scores
     FROM (SELECT DISTINCT user_id FROM usable) LEFT JOIN lists USING (user_id)
-    LEFT JOIN (SELECT user_id, list(neighbour_id ORDER BY neighbour_id) AS ids FROM trust GROUP BY user_id) USING (user_id)"""
+    LEFT JOIN (SELECT user_id, list(neighbour_id ORDER BY neighbour_id) AS ids FROM trust GROUP BY user_id)
+    USING (user_id)"""
 
     def check(data_dir):
         result = neighbours.neighbour_top_n(spark, data_dir).toArrow()

@@ -35,7 +35,9 @@ def brute_force(scores: np.ndarray, allowed: np.ndarray, k: int, **extras: np.nd
     found = [
         (row, rank, column)
         for row in range(len(scores))
-        for rank, column in enumerate(sorted(np.flatnonzero(allowed[row]), key=lambda c: -round(scores[row, c], 9))[:k], 1)
+        for rank, column in enumerate(
+            sorted(np.flatnonzero(allowed[row]), key=lambda c: -round(scores[row, c], 9))[:k], 1
+        )
     ]
     rows, ranks, columns = np.array(found).T
     return pa.table(
@@ -53,7 +55,9 @@ def sparse_matrix(seed: int, n_rows: int, n_features: int, density: float) -> np
     rng = np.random.default_rng(seed)
     present = rng.random((n_rows, n_features)) < density
     present[rng.random(n_rows) < 0.9, 0] = present[1] = True
-    return np.where(present, rng.choice([-1.0, 0.0, 1.0, 2.0, 2.5], present.shape, p=[0.05, 0.05, 0.4, 0.3, 0.2]), np.nan)
+    return np.where(
+        present, rng.choice([-1.0, 0.0, 1.0, 2.0, 2.5], present.shape, p=[0.05, 0.05, 0.4, 0.3, 0.2]), np.nan
+    )
 
 
 def products(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,9 +88,8 @@ def test_dense_search_is_exact(spark, request, monkeypatch, limits):
     if limits == "sharded":
         monkeypatch.setattr(dense, "SHARD_SIZE", 64)
     queries, targets, barred = dense_case()
-    found = dense.best_dot_products(
-        vector_table(spark, "query_id", queries), vector_table(spark, "target_id", targets), 5, pair_table(spark, barred)
-    )
+    tables = vector_table(spark, "query_id", queries), vector_table(spark, "target_id", targets)
+    found = dense.best_dot_products(*tables, 5, pair_table(spark, barred))
     assert_same_rows(found, brute_force(queries @ targets.T, ~barred, 5))
 
 
@@ -116,7 +119,9 @@ def test_best_cells_breaks_ties_at_nine_decimals():
     assert (rows.tolist(), columns.tolist(), ranks.tolist()) == ([0, 0, 0], [0, 1, 4], [1, 2, 3])
 
 
-TILE_LIMITS = {"one shard": {}, "several shards": {"TILE_BYTES": 2400}, "by load": {"TILE_BYTES": 4000, "MAX_SHARDS": 2}}
+TILE_LIMITS = {
+    "one shard": {}, "several shards": {"TILE_BYTES": 2400}, "by load": {"TILE_BYTES": 4000, "MAX_SHARDS": 2}
+}
 
 
 @pytest.mark.parametrize("set_aside", [[], [0]])
@@ -127,20 +132,27 @@ def test_sparse_search_is_exact(spark, monkeypatch, limits, set_aside):
     matrix = sparse_matrix(4, 100, 120, 0.08)
     entries = entry_table(spark, matrix)
     scores, shared = products(matrix, matrix)
-    allowed = (shared >= 2) & (scores > 0) & ~np.eye(100, dtype=bool)
-    found = sparse.best_partners(entries, entries, 4, 2, sparse.themselves(entries), set_aside)
+    barred = np.random.default_rng(0).random(scores.shape) < 0.2
+    allowed = (shared >= 2) & (scores > 0) & ~np.eye(100, dtype=bool) & ~barred
+    found = sparse.best_partners(
+        entries, entries, 4, sparse.Scoring(2, others_only=True), pair_table(spark, barred), set_aside
+    )
     assert_same_rows(found, brute_force(scores, allowed, 4, n_shared=shared))
 
 
+@pytest.mark.parametrize("set_aside", [[], [0]])
 @pytest.mark.parametrize("limits", ["one shard", "by load"])
-def test_sparse_search_by_weighted_mean(spark, monkeypatch, limits):
+def test_sparse_search_by_weighted_mean(spark, monkeypatch, limits, set_aside):
     for name, value in TILE_LIMITS[limits].items():
         monkeypatch.setattr(tiles, name, value)
     queries, targets = np.abs(sparse_matrix(5, 40, 120, 0.02)) + 0.5, sparse_matrix(6, 100, 120, 0.08)
     sums, shared = products(queries, targets)
     means = sums / np.maximum(products(queries, targets * 0 + 1)[0], 1e-9)
-    found = sparse.best_partners(entry_table(spark, queries), entry_table(spark, targets), 95, average=True)
-    assert_same_rows(found, brute_force(means, shared > 0, 95, n_shared=shared))
+    found = sparse.best_partners(
+        entry_table(spark, queries), entry_table(spark, targets), 95, sparse.Scoring(average=True), set_aside=set_aside
+    )
+    meets = products(np.delete(queries, set_aside, 1), np.delete(targets, set_aside, 1))[1] > 0
+    assert_same_rows(found, brute_force(means, meets, 95, n_shared=shared))
 
 
 def test_tiles_stay_small_around_a_hot_vector_and_a_hot_feature(spark, monkeypatch):

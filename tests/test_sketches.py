@@ -54,7 +54,8 @@ def test_support_percentiles(spark, on_all_data):
         for row in found.itertuples():
             counts = ratings[f"{row.side}_id"].value_counts()
             assert row.n_ids == len(counts) and row.n_ratings in counts.to_numpy()
-            assert (counts < row.n_ratings).mean() - 0.001 <= row.percentile / 100 <= (counts <= row.n_ratings).mean() + 0.001
+            assert (counts < row.n_ratings).mean() <= row.percentile / 100 + 0.001
+            assert (counts <= row.n_ratings).mean() >= row.percentile / 100 - 0.001
 
     on_all_data(check)
 
@@ -74,4 +75,6 @@ def test_audience_overlap(spark, on_all_data):
 
 
 def test_overlap_of_large_audiences(crowd):
-    assert rows_of(sketches.audience_overlap(crowd)) == [(0, 1, pytest.approx(500_000, rel=0.03), pytest.approx(0.2, abs=0.02))]
+    assert rows_of(sketches.audience_overlap(crowd)) == [
+        (0, 1, pytest.approx(500_000, rel=0.03), pytest.approx(0.2, abs=0.02))
+    ]
