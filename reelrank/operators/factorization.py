@@ -13,11 +13,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.hashing import spread
 from reelrank.functions.ratings import PAIR, clip, cold_start_status
 from reelrank.functions.scores import dot_product
 from reelrank.operators.indexing import IdIndex, index_ids
-from reelrank.operators.joins import broadcast_if_small, join_lookup
-from reelrank.operators.least_squares import solve_side
+from reelrank.operators.joins import broadcast_if_small, is_small, join_lookup
+from reelrank.operators.least_squares import OTHER_KEY, solve_side
 from reelrank.operators.ratings import usable_ratings
 from reelrank.sources import files
 from reelrank.sources.tables import write_table
@@ -29,6 +30,9 @@ VECTORS = "side string, id bigint, n_ratings bigint, factors array<double>"
 MLLIB_MAX_IDS = 2**31 - 1
 MLLIB_MAX_GROUP = 30_000_000
 
+# The aggregate solver gives one task at most about this many ratings of one id.
+RATINGS_PER_PART = 250_000
+
 
 @dataclass(frozen=True)
 class AlsConfig:
@@ -172,15 +176,19 @@ def _fit_with_mllib(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> Da
 
 
 def _fit_with_aggregates(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> DataFrame:
-    ratings = materialize(ratings)
+    """ALS as Spark aggregates. The ratings are laid out once per side, with hot ids cut into parts.
+
+    A half step whose fixed side can be broadcast then moves no ratings at all.
+    """
+    layouts = {key: materialize(_salted(ratings, key, index).repartition(key, "salt")) for key in PAIR}
 
     def refit(key: str, fixed: DataFrame, n_fixed: int) -> DataFrame:
-        fixed = broadcast_if_small(fixed, n_fixed, _row_bytes(config))
-        return materialize(solve_side(ratings, fixed, key, config.rank, config.reg_param, config.implicit_alpha))
+        local = is_small(n_fixed, _row_bytes(config))
+        fixed, gather_by = (F.broadcast(fixed), ()) if local else (fixed, (key, "salt"))
+        settings = config.rank, config.reg_param, config.implicit_alpha
+        return materialize(solve_side(layouts[key], fixed, key, *settings, gather_by).drop("squared_error"))
 
-    start = ", ".join(
-        f"xxhash64({config.seed}, id, {component}) / pow(2, 64) + 0.5" for component in range(config.rank)
-    )
+    start = ", ".join(f"xxhash64({config.seed}, id, {place}) / pow(2, 64) + 0.5" for place in range(config.rank))
     users = index.table.where(F.col("side") == "user").selectExpr("id AS user_id", f"array({start}) AS factors")
     for _ in range(config.max_iter):
         movies = refit("movie_id", users, index.n_users)
@@ -188,6 +196,14 @@ def _fit_with_aggregates(ratings: DataFrame, config: AlsConfig, index: IdIndex)
     return _as_vectors(users, "user").unionByName(_as_vectors(movies, "movie"))
 
 
+def _salted(ratings: DataFrame, key: str, index: IdIndex) -> DataFrame:
+    """Add a ``salt`` that is 0 for an ordinary id and cuts a hot one into parts of bounded size."""
+    hot = index.table.where((F.col("side") == key.removesuffix("_id")) & (F.col("n_ratings") > RATINGS_PER_PART))
+    hot = hot.select(F.col("id").alias(key), F.ceil(F.col("n_ratings") / RATINGS_PER_PART).alias("n_parts"))
+    rows = join_lookup(ratings, broadcast_if_small(hot, index.n_ratings // RATINGS_PER_PART), key, "left")
+    return rows.select(*ratings.columns, spread(F.coalesce("n_parts", F.lit(1)), OTHER_KEY[key]).alias("salt"))
+
+
 def _as_vectors(solved: DataFrame, side: str) -> DataFrame:
     return solved.selectExpr(f"'{side}' AS side", f"{side}_id AS id", "n_ratings", "factors")
 

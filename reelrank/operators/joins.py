@@ -29,6 +29,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def is_small(n_rows: int, row_bytes: int = 32) -> bool:
+    """Whether a table of at most this size may be broadcast."""
+    return n_rows * row_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: int = 32) -> DataFrame:
     """Mark a table of known size for broadcasting if it fits; otherwise leave it to be shuffled."""
-    return F.broadcast(table) if n_rows * row_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(n_rows, row_bytes) else table

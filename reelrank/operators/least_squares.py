@@ -6,6 +6,8 @@ shuffle, so a movie with a third of all ratings costs no more memory than one wi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,11 +17,17 @@ from reelrank.functions.arrays import from_matrix, to_matrix
 from reelrank.functions.scores import dot_product
 from reelrank.operators.joins import join_lookup
 
-_OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
+OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
 
 
 def solve_side(
-    ratings: DataFrame, fixed: DataFrame, key: str, rank: int, reg_param: float, implicit_alpha: float | None = None
+    ratings: DataFrame,
+    fixed: DataFrame,
+    key: str,
+    rank: int,
+    reg_param: float,
+    implicit_alpha: float | None = None,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """``key, n_ratings, factors``: the best vector for each user or each movie.
 
@@ -29,20 +37,22 @@ def solve_side(
 
     With ``implicit_alpha`` the ratings are counts: every cell of the matrix is fitted, to 1 with
     confidence ``1 + alpha * count`` where there is a count and to 0 with confidence 1 elsewhere.
+
+    A partial sum is far wider than a vector. Where tasks see only a few ratings per id, it is cheaper
+    to first bring the joined rows together by the columns ``gather_by``: the key and a salt.
     """
-    other = _OTHER_KEY[key]
+    other = OTHER_KEY[key]
     extra = f"{implicit_alpha}D * rating"
     weight, target = ("1D", "rating") if implicit_alpha is None else (extra, f"(1 + {extra})")
     moments = ", ".join(f"sum({target} * factors[{row}])" for row in range(rank))
-    sums = (
-        join_lookup(ratings.select(key, other, "rating"), fixed.select(other, "factors"), other)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("n_ratings"),
-            _gram(rank, weight).alias("gram"),
-            F.expr(f"array({moments})").alias("moments"),
-            F.sum(F.col("rating") * F.col("rating")).alias("energy"),
-        )
+    joined = join_lookup(ratings, fixed.select(other, "factors"), other)
+    if gather_by:
+        joined = joined.repartition(*gather_by)
+    sums = joined.groupBy(key).agg(
+        F.count("*").alias("n_ratings"),
+        _gram(rank, weight).alias("gram"),
+        F.expr(f"array({moments})").alias("moments"),
+        F.sum(F.col("rating") * F.col("rating")).alias("energy"),
     )
     if implicit_alpha is not None:
         sums = sums.withColumn("background", fixed.agg(_gram(rank, "1D")).scalar())

@@ -1,8 +1,8 @@
 """The exact top-k dot products between two large sets of short vectors.
 
 MLlib's ``recommendForAllUsers`` scores every user against every movie and cannot leave out what a
-user has rated. Here the targets are divided into cells. A query first searches its most promising
-cell, which gives it a score to beat, and then only the cells whose upper bound beats that score.
+user has rated. Here the targets are divided into regions. A query first searches its most promising
+region, which gives it a score to beat, and then only the regions whose upper bound beats that score.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from reelrank.functions.hashing import spread
 from reelrank.functions.scores import TIE_SCALE
 from reelrank.operators.joins import broadcast_if_small, join_lookup
 from reelrank.operators.search import blocks
-from reelrank.operators.search.cells import Boxes, divide_into_cells
+from reelrank.operators.search.regions import Boxes, divide_into_regions
+from reelrank.sources.tables import literal_table
 from reelrank.sources.workspace import materialize
 
-CELL_SIZE = 2048
+REGION_SIZE = 2048
 
-# A block pairs at most one shard of a cell's targets with one lane of the queries that visit it.
+# A block pairs at most one shard of a region's targets with one lane of the queries that visit it.
 SHARD_SIZE = 16_384
 LANE_SIZE = 50_000
 
@@ -34,7 +35,7 @@ LANE_SIZE = 50_000
 DIRECT_PRODUCTS = 2**30
 
 _MIN_PRODUCTS_PER_BLOCK = 2**22
-_CELLS_PER_STEP = 2**18
+_SCORES_PER_STEP = 2**18
 
 
 def best_dot_products(
@@ -55,95 +56,103 @@ def best_dot_products(
     """
     n_queries, n_targets = sizes or (queries.count(), targets.count())
     queries, targets = blocks.with_long_ids(queries).withColumn("floor", F.lit(above)), blocks.with_long_ids(targets)
-    barred = None if barred is None else blocks.with_long_ids(barred)
-    if is_direct(n_queries, n_targets):
-        barred = None if barred is None else barred.withColumn("cell", F.lit(0))
-        search = _Search(targets.withColumn("cell", F.lit(0)), barred, np.array([n_targets]), k)
-        found = search.visit(search.to_every_shard(queries.withColumn("cell", F.lit(0))), np.array([n_queries]))
-        return found if n_targets <= SHARD_SIZE else blocks.keep_best(found, k)
-
-    targets, boxes = divide_into_cells(targets, n_targets, CELL_SIZE)
-    queries = materialize(queries.withColumn("home", _most_promising(boxes)))
-    if barred is not None:
-        barred = join_lookup(barred, broadcast_if_small(targets.select("target_id", "cell"), n_targets), "target_id")
+    if barred is None:
+        barred = literal_table(queries.sparkSession, [], "query_id bigint, target_id bigint")
+    barred = blocks.with_long_ids(barred).dropna()
+    if not is_direct(n_queries, n_targets):
+        return _search_regions(queries, targets, barred, n_targets, k, tolerance)
+
+    queries, targets, barred = (rows.withColumn("region", F.lit(0)) for rows in (queries, targets, barred))
+    search = _Search(targets, barred, np.array([n_targets]), k)
+    found = search.visit(search.to_every_shard(queries), np.array([n_queries]))
+    return found if n_targets <= SHARD_SIZE else blocks.keep_best(found, k)
+
+
+def is_direct(n_queries: int, n_targets: int) -> bool:
+    """Whether a search is so small that scoring everything beats building an index."""
+    return n_queries * n_targets <= DIRECT_PRODUCTS or n_targets <= REGION_SIZE
+
+
+def _search_regions(
+    queries: DataFrame, targets: DataFrame, barred: DataFrame, n_targets: int, k: int, tolerance: float
+) -> DataFrame:
+    targets, boxes = divide_into_regions(targets, n_targets, REGION_SIZE)
+    barred = join_lookup(barred, broadcast_if_small(targets.select("target_id", "region"), n_targets), "target_id")
     search = _Search(targets, barred, boxes.sizes, k)
-    own_shard = spread(_per_cell(search.shards), F.lit("first visit"), "query_id")
-    at_home = queries.withColumnRenamed("home", "cell").withColumn("shard", own_shard)
+
+    queries = materialize(queries.withColumn("home", _most_promising(boxes)))
+    own_shard = spread(_per_region(search.shards), F.lit("first visit"), "query_id")
+    at_home = queries.withColumnRenamed("home", "region").withColumn("shard", own_shard)
     first = materialize(search.visit(at_home, _visitors(at_home, boxes) / search.shards))
 
     # A score just below the k-th may still be equal at the precision of comparisons and win the tie.
     reached = queries.join(first.where(F.col("rank_no") == k).select("query_id", "score"), "query_id", "left")
     reached = reached.withColumn("floor", F.greatest(F.col("score") + tolerance - 2 / TIE_SCALE, "floor"))
-    routes = materialize(reached.withColumn("cells", _still_promising(boxes)))
-    is_away = F.col("cell") != F.col("home")
-    away = routes.withColumn("cell", F.explode("cells")).where(is_away | (_per_cell(search.shards) > 1))
+    routes = materialize(reached.withColumn("regions", _still_promising(boxes)))
+    is_away = F.col("region") != F.col("home")
+    away = routes.withColumn("region", F.explode("regions")).where(is_away | (_per_region(search.shards) > 1))
     unvisited = search.to_every_shard(away).where(is_away | (F.col("shard") != own_shard))
     return blocks.keep_best(first.unionByName(search.visit(unvisited, _visitors(away, boxes))), k)
 
 
-def is_direct(n_queries: int, n_targets: int) -> bool:
-    """Whether a search is so small that scoring everything beats building an index."""
-    return n_queries * n_targets <= DIRECT_PRODUCTS or n_targets <= CELL_SIZE
-
-
 class _Search:
-    """Targets in cells, ready to be visited by queries. Large cells are cut into shards."""
+    """Targets in regions, ready to be visited by queries. Large regions are cut into shards."""
 
-    def __init__(self, targets: DataFrame, barred: DataFrame | None, cell_sizes: np.ndarray, k: int):
-        self.targets, self.barred, self.cell_sizes, self.k = targets, barred, cell_sizes, k
-        self.shards = np.ceil(cell_sizes / SHARD_SIZE).clip(min=1).astype(np.int64)
+    def __init__(self, targets: DataFrame, barred: DataFrame | None, region_sizes: np.ndarray, k: int):
+        self.targets, self.barred, self.region_sizes, self.k = targets, barred, region_sizes, k
+        self.shards = np.ceil(region_sizes / SHARD_SIZE).clip(min=1).astype(np.int64)
 
     def to_every_shard(self, visits: DataFrame) -> DataFrame:
-        return visits.withColumn("shard", F.explode(F.sequence(F.lit(0), _per_cell(self.shards) - 1)))
+        return visits.withColumn("shard", F.explode(F.sequence(F.lit(0), _per_region(self.shards) - 1)))
 
     def visit(self, visits: DataFrame, visitors: np.ndarray) -> DataFrame:
-        """The best targets for each ``query_id, vector, floor, cell, shard``, given each cell's visitors per shard.
+        """The best targets for each ``query_id, vector, floor, region, shard``, given each region's visitors per shard.
 
-        Busy cells get more lanes, each with its own copy of the targets, so that the cell that
+        Busy regions get more lanes, each with its own copy of the targets, so that the region that
         everybody wants to see is not a hot key.
         """
-        products = visitors * self.cell_sizes.astype(float)
+        products = visitors * self.region_sizes.astype(float)
         per_block = max(products.sum() / (2 * blocks.n_cores(visits)), _MIN_PRODUCTS_PER_BLOCK)
         lanes = np.ceil(np.maximum(products / self.shards / per_block, visitors / LANE_SIZE)).astype(np.int64)
-        n_blocks, n_lanes = lanes * self.shards, _per_cell(lanes)
-        shard_start = _per_cell(np.cumsum(n_blocks) - n_blocks) + F.col("shard") * n_lanes
+        n_blocks, n_lanes = lanes * self.shards, _per_region(lanes)
+        shard_start = _per_region(np.cumsum(n_blocks) - n_blocks) + F.col("shard") * n_lanes
         own_block = (shard_start + spread(n_lanes, "query_id")).alias("block")
         every_block = F.explode(F.sequence(shard_start, shard_start + n_lanes - 1)).alias("block")
 
         def in_visited_shards(rows: DataFrame) -> DataFrame:
-            return rows.where(n_lanes > 0).withColumn("shard", spread(_per_cell(self.shards), "target_id"))
+            return rows.where(n_lanes > 0).withColumn("shard", spread(_per_region(self.shards), "target_id"))
 
         targets = in_visited_shards(self.targets).select(every_block, "target_id", "vector")
         rows = visits.select(own_block, "query_id", "vector", "floor").unionByName(targets, allowMissingColumns=True)
         if self.barred is not None:
-            visit = ["query_id", "cell", "shard"]
+            visit = ["query_id", "region", "shard"]
             bars = join_lookup(in_visited_shards(self.barred), visits.select(*visit), visit, "left_semi")
             rows = blocks.with_bars(rows, bars.select(own_block, "query_id", "target_id").distinct())
         k = self.k
         return blocks.for_each_block(rows, int(n_blocks.sum()), lambda block: _search_block(block, k), blocks.MATCHES)
 
 
-def _per_cell(values: np.ndarray) -> Column:
-    """The value for the row's ``cell``."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")[F.col("cell")]
+def _per_region(values: np.ndarray) -> Column:
+    """The value for the row's ``region``."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<bigint>")[F.col("region")]
 
 
 def _visitors(visits: DataFrame, boxes: Boxes) -> np.ndarray:
-    counts = visits.groupBy("cell").count().toArrow()
-    return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(boxes.sizes))
+    counts = visits.groupBy("region").count().toArrow()
+    return np.bincount(counts["region"].to_numpy(), counts["count"].to_numpy(), len(boxes.sizes))
 
 
 def _steps(n_rows: int, n_columns: int) -> list[slice]:
     """Slices of rows whose matrix is small enough to stay in the processor's cache."""
-    size = max(1, _CELLS_PER_STEP // n_columns)
+    size = max(1, _SCORES_PER_STEP // n_columns)
     return [slice(start, start + size) for start in range(0, n_rows, size)]
 
 
 def _most_promising(boxes: Boxes) -> Column:
     def choose(column: pa.Array) -> pa.Array:
         vectors = to_matrix(column)
-        cells = [boxes.upper_bounds(vectors[step]).argmax(axis=1) for step in _steps(len(vectors), len(boxes.sizes))]
-        return pa.array(np.concatenate(cells), pa.int32())
+        regions = [boxes.upper_bounds(vectors[step]).argmax(axis=1) for step in _steps(len(vectors), len(boxes.sizes))]
+        return pa.array(np.concatenate(regions), pa.int32())
 
     return F.arrow_udf(choose, "int")("vector")
 

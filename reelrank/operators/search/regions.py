@@ -1,4 +1,4 @@
-"""Divide dense vectors into cells, and bound the best dot product that a cell can offer."""
+"""Divide dense vectors into regions, and bound the best dot product that a region can offer."""
 
 from __future__ import annotations
 
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import from_matrix, to_matrix
 from reelrank.sources.workspace import materialize
 
-# These two bound what is collected: a sample to draw the cells from, and one box per cell.
+# These two bound what is collected: a sample to draw the regions from, and one box per region.
 MAX_DEPTH = 12
-_SAMPLE_PER_CELL = 32
+_SAMPLE_PER_REGION = 32
 
 
 @dataclass(frozen=True)
 class Boxes:
-    """Per cell: the number of vectors, their bounding box along ``axes`` and their greatest length."""
+    """Per region: the number of vectors, their bounding box along ``axes`` and their greatest length."""
 
     axes: np.ndarray
     sizes: np.ndarray
@@ -29,10 +29,10 @@ class Boxes:
     reach: np.ndarray
 
     def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
-        """A query-by-cell matrix of scores that no vector of the cell can exceed.
+        """A query-by-region matrix of scores that no vector of the region can exceed.
 
         One bound is the best corner of the box. The other starts from the best vector that is no
-        longer than the cell's reach, and deducts for that vector's distance from the box.
+        longer than the region's reach, and deducts for that vector's distance from the box.
         """
         turned = queries @ self.axes
         corner = np.maximum(turned, 0) @ self.high.T + np.minimum(turned, 0) @ self.low.T
@@ -46,21 +46,21 @@ class Boxes:
         return np.where(self.sizes > 0, np.minimum(corner, lengths * (reach - distance / (2 * reach))), -np.inf)
 
 
-def divide_into_cells(vectors: DataFrame, n_vectors: int, cell_size: int) -> tuple[DataFrame, Boxes]:
-    """Add a ``cell`` to each row with a ``vector``, and describe the cells.
+def divide_into_regions(vectors: DataFrame, n_vectors: int, region_size: int) -> tuple[DataFrame, Boxes]:
+    """Add a ``region`` to each row with a ``vector``, and describe the regions.
 
-    Cells are the leaves of a k-d tree that is drawn from a sample. A vector with very many copies, such
-    as that of all users who gave one hit movie four stars, gets a cell of its own, whose bound is exact.
-    The sample only shapes the cells: their boxes are measured on all rows, so the bounds always hold.
+    Regions are the leaves of a k-d tree that is drawn from a sample. A vector with very many copies, such
+    as that of all users who gave one hit movie four stars, gets a region of its own, whose bound is exact.
+    The sample only shapes the regions: their boxes are measured on all rows, so the bounds always hold.
     """
-    depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(n_vectors / cell_size))))
+    depth = min(MAX_DEPTH, max(1, math.ceil(math.log2(n_vectors / region_size))))
     shuffled = vectors.orderBy(F.xxhash64(*vectors.columns)).select("vector")
-    sample = to_matrix(shuffled.limit(_SAMPLE_PER_CELL << depth).toArrow()["vector"])
+    sample = to_matrix(shuffled.limit(_SAMPLE_PER_REGION << depth).toArrow()["vector"])
     prints, first, counts = np.unique(_fingerprints(sample), return_index=True, return_counts=True)
-    copied, sample = prints[counts >= _SAMPLE_PER_CELL // 4], sample[first]
+    copied, sample = prints[counts >= _SAMPLE_PER_REGION // 4], sample[first]
     centred = sample - sample.mean(axis=0)
     axes = np.linalg.eigh(centred.T @ centred)[1]
-    depth = min(depth, max(1, math.ceil(math.log2(len(sample) / counts.sum() * n_vectors / cell_size))))
+    depth = min(depth, max(1, math.ceil(math.log2(len(sample) / counts.sum() * n_vectors / region_size))))
     split_on, split_at = _grow_tree(_coordinates(sample, axes), depth)
 
     def place(column: pa.Array) -> pa.Array:
@@ -69,10 +69,10 @@ def divide_into_cells(vectors: DataFrame, n_vectors: int, cell_size: int) -> tup
         nodes = np.ones(len(points), np.int64)
         for _ in range(depth):
             nodes = 2 * nodes + (points[np.arange(len(points)), split_on[nodes]] > split_at[nodes])
-        cells = np.where(np.isin(own_prints, copied), copied.searchsorted(own_prints), len(copied) + nodes - 2**depth)
-        return pa.StructArray.from_arrays([pa.array(cells, pa.int32()), from_matrix(points)], ["cell", "point"])
+        regions = np.where(np.isin(own_prints, copied), copied.searchsorted(own_prints), len(copied) + nodes - 2**depth)
+        return pa.StructArray.from_arrays([pa.array(regions, pa.int32()), from_matrix(points)], ["region", "point"])
 
-    placement = F.arrow_udf(place, "cell int, point array<double>")("vector")
+    placement = F.arrow_udf(place, "region int, point array<double>")("vector")
     placed = materialize(vectors.withColumn("placement", placement).select(*vectors.columns, "placement.*"))
     return placed.drop("point"), _measure(placed, axes, len(copied) + 2**depth)
 
@@ -91,7 +91,7 @@ def _grow_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The coordinate and the threshold of each split, where node ``n`` has the children ``2n`` and ``2n + 1``.
 
     Long vectors win most dot products. If lengths differ, the rightmost branch keeps splitting by
-    length, so that the many short vectors end up in cells that queries can skip.
+    length, so that the many short vectors end up in regions that queries can skip.
     """
     split_on, split_at = np.zeros(1 << depth, np.int64), np.zeros(1 << depth)
     length = points.shape[1] - 1
@@ -111,14 +111,15 @@ def _grow_tree(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return split_on, split_at
 
 
-def _measure(placed: DataFrame, axes: np.ndarray, n_cells: int) -> Boxes:
+def _measure(placed: DataFrame, axes: np.ndarray, n_regions: int) -> Boxes:
     width = len(axes) + 1
     extremes = [
         F.expr(f"array({', '.join(f'{pick}(point[{axis}])' for axis in range(width))})").alias(pick)
         for pick in ("min", "max")
     ]
-    measured = placed.groupBy("cell").agg(F.count("*").alias("size"), *extremes).toArrow()
-    cells = measured["cell"].to_numpy()
-    sizes, low, high = np.zeros(n_cells, np.int64), np.zeros((n_cells, width)), np.zeros((n_cells, width))
-    sizes[cells], low[cells], high[cells] = measured["size"], to_matrix(measured["min"]), to_matrix(measured["max"])
+    measured = placed.groupBy("region").agg(F.count("*").alias("size"), *extremes).toArrow()
+    regions = measured["region"].to_numpy()
+    sizes, low, high = np.zeros(n_regions, np.int64), np.zeros((n_regions, width)), np.zeros((n_regions, width))
+    sizes[regions] = measured["size"]
+    low[regions], high[regions] = to_matrix(measured["min"]), to_matrix(measured["max"])
     return Boxes(axes, sizes, low[:, :-1], high[:, :-1], high[:, -1])

@@ -1,4 +1,9 @@
-"""Walk down ranked lists that many users share, skipping what each user has already seen."""
+"""Walk down ranked lists that many users share, skipping what each user has already seen.
+
+Users are never paired with whole lists. Seen positions are folded into bit masks, one per page of 64
+positions, and the wanted positions are the first zero bits. Nearly everybody is served by the first
+page. For the others the work is linear in what they have seen, however deep they have to go.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import join_lookup
+from reelrank.operators.joins import broadcast_if_small, join_lookup
 from reelrank.operators.ranking import top_per_group
+from reelrank.sources.workspace import materialize
 
 _PAGE = 64
 
@@ -23,43 +29,58 @@ def first_unseen(
     several. ``readers`` has one row per ``user_id`` and list. ``seen`` has ``user_id, movie_id``,
     repeats allowed, and also the list keys if a movie can be on more than one list. The result has
     the readers' columns, ``rank_no`` and the ranking's columns.
-
-    Users are never paired with whole lists. Seen positions are folded into bit masks, one per page
-    of 64 positions, and the wanted positions are the first zero bits. The work is linear in readers
-    plus seen rows, however deep a heavy user has to go.
     """
     reader = ["user_id", *list_keys]
-    pages = top_per_group(_open_pages(readers, ranking, seen, n, list_keys), reader, ["page"], n)
+    heads = materialize(ranking.where(F.col("position") <= _PAGE))
+    heads = broadcast_if_small(heads, heads.count() if list_keys else _PAGE)
+    masks = _marks(seen, heads, list_keys).groupBy(*reader).agg(F.bit_or("taken").alias("taken"))
+    first_pages = materialize(readers.join(masks, reader, "left").fillna({"taken": 0}))
+
+    suffices = _PAGE - F.bit_count("taken") >= n
+    pages = first_pages.where(suffices).withColumns({"page": F.lit(0), "free_before": F.lit(0)})
+    found = _free_entries(pages, heads, n, list_keys)
+    heavy = first_pages.where(~suffices).drop("taken")
+    if n_heavy := heavy.count():
+        heavy_users = broadcast_if_small(heavy.select("user_id").distinct(), n_heavy)
+        marks = _marks(join_lookup(seen, heavy_users, "user_id", "left_semi"), ranking, list_keys)
+        found = found.unionByName(_free_entries(_open_pages(heavy, marks, n, reader), ranking, n, list_keys))
+    return found
+
+
+def _marks(seen: DataFrame, ranking: DataFrame, list_keys: Sequence[str]) -> DataFrame:
+    """For each seen movie that is ranked, its ``page`` and a mask ``taken`` with its bit set."""
+    movie = ["movie_id", *(key for key in list_keys if key in seen.columns)]
+    positions = join_lookup(seen.select("user_id", *movie), ranking.select(*list_keys, "movie_id", "position"), movie)
+    page, taken = f"(position - 1) DIV {_PAGE} AS page", f"shiftleft(1L, int((position - 1) % {_PAGE})) AS taken"
+    return positions.selectExpr("user_id", *list_keys, page, taken)
+
+
+def _open_pages(readers: DataFrame, marks: DataFrame, n: int, reader: list[str]) -> DataFrame:
+    """The pages that hold each reader's first ``n`` free positions, with the number that are ``free_before``.
+
+    Such a page starts the list, holds a seen movie or closely follows one that does.
+    """
+    starts = readers.selectExpr(*reader, "0L AS page", "0L AS taken")
+    pages = (
+        marks.unionByName(starts)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(n / _PAGE)))))
+        .groupBy(*reader, (F.col("page") + F.col("ahead")).alias("page"))
+        .agg(F.bit_or(F.when(F.col("ahead") == 0, F.col("taken")).otherwise(0)).alias("taken"))
+    )
     n_free = _PAGE - F.bit_count("taken")
+    pages = top_per_group(pages.where(n_free > 0), reader, ["page"], n).drop("rank_no")
     free_before = F.sum(n_free).over(Window.partitionBy(*reader).orderBy("page")) - n_free
-    pages = pages.withColumn("free_before", free_before.cast("int")).where(F.col("free_before") < n)
+    return readers.join(pages.withColumn("free_before", free_before.cast("int")), reader).where(
+        F.col("free_before") < n
+    )
+
 
+def _free_entries(pages: DataFrame, ranking: DataFrame, n: int, list_keys: Sequence[str]) -> DataFrame:
+    """The ranking's entries at the zero bits of the pages, up to each reader's n-th."""
+    own = pages.drop("page", "taken", "free_before").columns
     bits = F.sequence(F.lit(0), F.least(F.lit(_PAGE), F.bit_count("taken") + n) - 1)
     free_bits = F.slice(F.filter(bits, lambda bit: F.getbit("taken", bit) == 0), 1, n - F.col("free_before"))
-    wanted = (
-        pages.join(readers, reader)
-        .select(*readers.columns, "page", "free_before", F.posexplode(free_bits).alias("offset", "bit"))
-        .select(
-            *readers.columns,
-            (F.col("free_before") + F.col("offset") + 1).alias("rank_no"),
-            (F.col("page") * _PAGE + F.col("bit") + 1).alias("position"),
-        )
+    wanted = pages.select("*", F.posexplode(free_bits).alias("offset", "bit")).selectExpr(
+        *own, "free_before + offset + 1 AS rank_no", f"page * {_PAGE} + bit + 1 AS position"
     )
     return join_lookup(wanted, ranking, [*list_keys, "position"]).drop("position")
-
-
-def _open_pages(readers: DataFrame, ranking: DataFrame, seen: DataFrame, n: int, list_keys: Sequence[str]) -> DataFrame:
-    """Per reader, the pages with a free position that start the list, hold a seen movie or follow one."""
-    reader = ["user_id", *list_keys]
-    movie = ["movie_id", *(key for key in list_keys if key in seen.columns)]
-    pages_needed = math.ceil(n / _PAGE)
-
-    positions = join_lookup(seen.select("user_id", *movie), ranking.select(*list_keys, "movie_id", "position"), movie)
-    marks = positions.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(pages_needed)))).selectExpr(
-        *reader,
-        f"(position - 1) DIV {_PAGE} + ahead AS page",
-        f"IF(ahead = 0, shiftleft(1L, CAST((position - 1) % {_PAGE} AS INT)), 0L) AS taken",
-    )
-    starts = readers.selectExpr(*reader, f"explode(sequence(0L, {pages_needed - 1}L)) AS page", "0L AS taken")
-    pages = marks.unionByName(starts).groupBy(*reader, "page").agg(F.bit_or("taken").alias("taken"))
-    return pages.where(F.bit_count("taken") < _PAGE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.ratings import PAIR
-from reelrank.operators.behaviour import interactions, next_movies
+from reelrank.operators.behaviour import interactions, next_movies, watched_movies
 from reelrank.operators.factorization import AlsConfig, fit_als
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ratings import pair_means
@@ -18,9 +18,8 @@ from reelrank.sources.workspace import materialize
 def interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the play log per user and movie, next to the rating that the user gave, if any."""
     events, ratings = read_tables(spark, data_dir, "watch_events", "ratings")
-    played = interactions(events)
-    given = pair_means(join_lookup(ratings, played.select(*PAIR), PAIR, "left_semi"))
-    return played.join(given.selectExpr(*PAIR, "rating AS avg_rating"), list(PAIR), "left")
+    given = pair_means(join_lookup(ratings, watched_movies(events), PAIR, "left_semi"))
+    return interactions(events).join(given.selectExpr(*PAIR, "rating AS avg_rating"), list(PAIR), "left")
 
 
 def implicit_top_n(spark: SparkSession, data_dir: str, n: int = 10, work_dir: str | None = None) -> DataFrame:

@@ -49,6 +49,15 @@ def test_a_hot_id_switches_to_the_aggregate_solver_which_is_as_good(splits, mode
     assert errors[1]["rmse"] < 1.05 * errors[0]["rmse"]
 
 
+@pytest.mark.parametrize("implicit_alpha", [None, 1.0])
+def test_salting_and_shuffling_do_not_change_the_aggregate_solvers_result(splits, monkeypatch, implicit_alpha):
+    config = AlsConfig(rank=2, max_iter=1, solver="aggregate", implicit_alpha=implicit_alpha)
+    plain = fit_als(splits.train, config)
+    monkeypatch.setattr(factorization, "RATINGS_PER_PART", 20)
+    monkeypatch.setattr("reelrank.operators.joins.BROADCAST_BYTES", 0)
+    assert_same_rows(fit_als(splits.train, config).vectors, plain.vectors)
+
+
 def test_the_fit_does_not_depend_on_partitioning(splits, model):
     again = fit_als(splits.train.repartition(7), model.config)
     for ours, theirs in zip(model_vectors(again.vectors), model_vectors(model.vectors)):
@@ -65,6 +74,11 @@ def test_32_bit_ids_work_from_the_fit_to_the_lists(spark):
     assert similar_users(ratings, k=2).count() == 23 * 2
 
 
+def test_seen_rows_without_an_id_exclude_nothing(spark, splits, model):
+    incomplete = splits.train.selectExpr("stack(2, user_id, NULL, NULL, movie_id) AS (user_id, movie_id)", "rating")
+    assert_same_rows(top_movies(model, splits.train.union(incomplete)), top_movies(model, splits.train))
+
+
 def test_predictions_can_be_clipped_and_null_stays_null(splits, model):
     raw, clipped = (local(model.predict(splits.test, bounds)).prediction for bounds in (None, (3.0, 3.5)))
     np.testing.assert_array_equal(np.sort(clipped), np.sort(raw.clip(3.0, 3.5)))

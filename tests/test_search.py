@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.operators.search import blocks, cells, dense, matching, minhash, sparse, tiles
+from reelrank.operators.search import blocks, dense, matching, minhash, regions, sparse, tiles
 from tests.compare import assert_same_rows
 
 
@@ -66,8 +66,8 @@ def products(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 @pytest.fixture
-def small_cells(monkeypatch):
-    for name, value in {"DIRECT_PRODUCTS": 0, "CELL_SIZE": 16, "SHARD_SIZE": 24, "LANE_SIZE": 40}.items():
+def small_regions(monkeypatch):
+    for name, value in {"DIRECT_PRODUCTS": 0, "REGION_SIZE": 16, "SHARD_SIZE": 24, "LANE_SIZE": 40}.items():
         monkeypatch.setattr(dense, name, value)
 
 
@@ -81,10 +81,10 @@ def dense_case() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return queries, targets, barred
 
 
-@pytest.mark.parametrize("limits", ["direct", "sharded", "cells"])
+@pytest.mark.parametrize("limits", ["direct", "sharded", "regions"])
 def test_dense_search_is_exact(spark, request, monkeypatch, limits):
-    if limits == "cells":
-        request.getfixturevalue("small_cells")
+    if limits == "regions":
+        request.getfixturevalue("small_regions")
     if limits == "sharded":
         monkeypatch.setattr(dense, "SHARD_SIZE", 64)
     queries, targets, barred = dense_case()
@@ -93,7 +93,7 @@ def test_dense_search_is_exact(spark, request, monkeypatch, limits):
     assert_same_rows(found, brute_force(queries @ targets.T, ~barred, 5))
 
 
-def test_dense_search_between_unit_vectors_respects_a_limit(spark, small_cells):
+def test_dense_search_between_unit_vectors_respects_a_limit(spark, small_regions):
     vectors = np.random.default_rng(2).normal(size=(300, 4))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tables = vector_table(spark, "query_id", vectors), vector_table(spark, "target_id", vectors)
@@ -101,16 +101,16 @@ def test_dense_search_between_unit_vectors_respects_a_limit(spark, small_cells):
     assert_same_rows(dense.best_dot_products(*tables, 30, above=0.7), brute_force(scores, scores > 0.7, 30))
 
 
-def test_cell_bounds_hold_and_rule_most_cells_out(spark):
+def test_region_bounds_hold_and_rule_most_regions_out(spark):
     rng = np.random.default_rng(3)
     queries, targets = rng.normal(1, 0.3, (50, 4)), rng.normal(1, 0.3, (6000, 4))
     targets[::3] = 1.0
-    placed, boxes = cells.divide_into_cells(vector_table(spark, "target_id", targets), len(targets), 64)
-    cell = placed.toArrow().sort_by("target_id")["cell"].to_numpy()
+    placed, boxes = regions.divide_into_regions(vector_table(spark, "target_id", targets), len(targets), 64)
+    region = placed.toArrow().sort_by("target_id")["region"].to_numpy()
     scores, bounds = queries @ targets.T, boxes.upper_bounds(queries)
-    assert (scores <= bounds[:, cell] + 1e-12).all()
-    assert boxes.sizes[cell[0]] == 2000
-    assert (bounds[:, cell] >= np.sort(scores)[:, [-10]]).mean() < 0.1
+    assert (scores <= bounds[:, region] + 1e-12).all()
+    assert boxes.sizes[region[0]] == 2000
+    assert (bounds[:, region] >= np.sort(scores)[:, [-10]]).mean() < 0.1
 
 
 def test_best_cells_breaks_ties_at_nine_decimals():
@@ -172,7 +172,7 @@ def test_only_a_dominant_feature_is_crowded(spark):
 @pytest.mark.parametrize(("max_common", "by_family"), [(64, False), (64, True), (4, False), (4, True)])
 def test_matching_is_exact(spark, request, monkeypatch, max_common, by_family):
     if by_family:
-        request.getfixturevalue("small_cells")
+        request.getfixturevalue("small_regions")
     monkeypatch.setattr(matching, "MAX_COMMON", max_common)
     monkeypatch.setattr(matching, "COMMON_ABOVE", 20)
     rng = np.random.default_rng(9)
