@@ -18,7 +18,7 @@ from reelrank.operators.ratings import usable_ratings
 
 def equals(**values: object) -> Column:
     """The condition that every named column equals its value. Text is compared exactly."""
-    return reduce(and_, (F.col(name) == F.lit(value) for name, value in values.items()))
+    return reduce(and_, (F.col(name) == F.lit(value) for name, value in values.items()), F.lit(True))
 
 
 def lookup(table: DataFrame, **values: object) -> DataFrame:

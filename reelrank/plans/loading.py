@@ -114,10 +114,13 @@ def ratings_of_title(spark: SparkSession, data_dir: str, title: str = KNOWN_TITL
     return lookups.ratings_of_title(*read_tables(spark, data_dir, "ratings", "movies"), title)
 
 
-def find_known_rating(spark: SparkSession, data_dir: str, known: tuple[int, int, float] = KNOWN_RATING) -> DataFrame:
-    """Fetch the rows of the history that equal a given user, movie and rating."""
-    user_id, movie_id, rating = known
-    return lookups.lookup(read_table(spark, data_dir, "ratings"), user_id=user_id, movie_id=movie_id, rating=rating)
+def find_ratings(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, movie_id: int | None = 1, rating: float | None = 4.5
+) -> DataFrame:
+    """Fetch the rows of the history that equal a given user, movie and rating; ``None`` matches anything."""
+    wanted = {"user_id": user_id, "movie_id": movie_id, "rating": rating}
+    values = {name: value for name, value in wanted.items() if value is not None}
+    return lookups.lookup(read_table(spark, data_dir, "ratings"), **values)
 
 
 def lookup_requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ RATINGS_OF_TITLE = """
 SELECT * FROM ratings WHERE movie_id IN (SELECT movie_id FROM movies WHERE title = 'Zelvorath Rising (2018)')
 """
 
-FIND_KNOWN_RATING = "SELECT * FROM ratings WHERE user_id = 11 AND movie_id = 1 AND rating = 4.5"
+FIND_RATINGS = "SELECT * FROM ratings WHERE movie_id = 1 AND rating = 4.5"
 
 LOOKUP_REQUESTED_RATINGS = f"""
 WITH {USABLE},

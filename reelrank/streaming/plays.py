@@ -91,11 +91,12 @@ class Sittings(VersionedTable):
         def rebuild(batch: DataFrame, batch_id: int) -> None:
             arrived = self._plays.changes(self._plays.upsert(timed_plays(batch), batch_id))
             reach = F.timestamp_micros(F.unix_micros(F.min("watched_at")) - micros(gap))
-            touched = arrived.groupBy("user_id").agg(reach.alias("since"))
+            touched = materialize(arrived.groupBy("user_id").agg(reach.alias("since")))
             reopened = materialize(_from_then_on(self.read(), "last_play_at", touched))
             starts = touched.union(reopened.select("user_id", "started_at"))
             starts = starts.groupBy("user_id").agg(F.min("since").alias("since"))
-            self.upsert(sittings(_from_then_on(self._plays.read(), "watched_at", starts), gap), batch_id, reopened)
+            plays = _from_then_on(self._plays.written(), "watched_at", starts)
+            self.upsert(sittings(plays, gap), batch_id, removed=reopened)
 
         return for_each_batch(events, self.path, rebuild)
 
