@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_FINISHED = "_finished.json"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,12 +26,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
-    """The folder below ``path`` that a Spark write has finished. If there is none, ``write`` fills a new one."""
-    finished = find(spark, path, "*/_SUCCESS")
+    """The folder below ``path`` that an earlier call finished. If there is none, ``write`` fills a new one."""
+    finished = find(spark, path, f"*/{_FINISHED}")
     if finished:
         return f"{path}/{finished[0].split('/')[-2]}"
     folder = f"{path}/{uuid.uuid4().hex[:8]}"
     write(folder)
+    write_record(spark, f"{folder}/{_FINISHED}", {})
     return folder
 
 
