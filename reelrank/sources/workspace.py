@@ -53,10 +53,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """``materialize`` several independent tables side by side."""
+    """``materialize`` several tables side by side. One that is passed twice is stored once."""
+    distinct = {id(frame): frame for frame in frames}
     spark = frames[0].sparkSession
     workspace(spark)
-    return side_by_side(spark, materialize, frames)
+    stored = dict(zip(distinct, side_by_side(spark, materialize, distinct.values())))
+    return [stored[id(frame)] for frame in frames]
 
 
 def materialize_named(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
