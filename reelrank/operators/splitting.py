@@ -13,7 +13,7 @@ from reelrank.functions.ratings import PAIR, cold_start_status
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import top_per_group
 from reelrank.operators.ratings import latest_ratings, usable_ratings
-from reelrank.sources.workspace import materialize
+from reelrank.sources.workspace import store_partitioned
 
 WEIGHTS = (0.6, 0.2, 0.2)
 SEED = 42
@@ -53,7 +53,7 @@ def split_at_random(
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), _DRAWS) / _DRAWS if row_key else F.rand(seed)
     labelled = ratings.withColumn("split", draw).withColumn("split", _label(F.col("split"), weights, 1))
-    return labelled if row_key else materialize(labelled)
+    return labelled if row_key else store_partitioned(labelled, "split")
 
 
 def split_by_pair(ratings: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> DataFrame:
@@ -68,7 +68,7 @@ def split_by_pair(ratings: DataFrame, weights: Sequence[float] = WEIGHTS, seed:
 
 def stored_splits(ratings: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> Splits:
     """The three sets of ``split_by_pair``, hashed once for jobs that read them many times."""
-    return Splits.of(materialize(split_by_pair(ratings, weights, seed).drop("bucket")))
+    return Splits.of(store_partitioned(split_by_pair(ratings, weights, seed).drop("bucket"), "split"))
 
 
 def split_by_recency(ratings: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import side_by_side
+from reelrank.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +53,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_partitioned(frame: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, as Parquet with a folder per value of ``column``, so that a filter reads only its part."""
+    return write_table(frame, new_folder(frame.sparkSession, f"by-{column}"), partition_by=column)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several tables side by side. One that is passed twice is stored once."""
     distinct = {id(frame): frame for frame in frames}
