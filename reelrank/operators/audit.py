@@ -9,11 +9,11 @@ from reelrank.functions.parsing import is_plain_decimal, parse_rating, parse_who
 from reelrank.functions.ratings import PAIR, has_both_ids, is_on_scale
 from reelrank.operators.catalogue import catalogued_ids
 from reelrank.operators.joins import join_lookup
-from reelrank.sources.csv_files import RATING_FIELDS, type_rating_fields
+from reelrank.sources.csv_files import FIELD, RATING_FIELDS, type_rating_fields
 from reelrank.sources.line_archive import split_fields
 
 # Two fields, each possibly quoted, and each followed by a comma.
-_THREE_FIELDS = r'\A(?:(?:"[^"]*+")*+[^,]*+,){2}'
+_THREE_FIELDS = rf"\A{FIELD},{FIELD},"
 
 
 def audit_ratings(ratings: DataFrame, movies: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +29,27 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_tables(row_count(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
 
 
-def check_count(name: str, table: DataFrame, expected: int | DataFrame) -> DataFrame:
-    """Check a table's size against a number, or against a one-value table."""
-    return check_matches(name, table, F.lit(True), expected)
+class Check(NamedTuple):
+    """So many rows are ``expected`` to meet the ``condition``, or to be there at all.
 
+    The expectation is a number or a one-value table, such as the ``row_count`` before some step.
+    """
 
-def check_same_count(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Check that a step neither lost nor multiplied rows."""
-    return check_count(name, after, row_count(before))
+    name: str
+    expected: int | DataFrame
+    condition: Column | bool = True
 
 
-def check_matches(name: str, table: DataFrame, condition: Column, expected: int | DataFrame = 1) -> DataFrame:
-    """Check how many rows meet a condition; by default, that a known row occurs exactly once."""
-    target = expected.scalar() if isinstance(expected, DataFrame) else F.lit(expected)
-    counted = table.agg(F.count_if(condition).alias("observed"))
-    report = counted.select(F.lit(name).alias("check_name"), target.cast("long").alias("expected"), "observed")
+def run_checks(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row of the report per check, from a single pass over the table."""
+    counted = table.agg(F.array(*(F.count_if(F.lit(check.condition)) for check in checks)).alias("counts"))
+
+    def outcome(number: int, check: Check) -> Column:
+        expected = check.expected.scalar() if isinstance(check.expected, DataFrame) else F.lit(check.expected)
+        return F.struct(F.lit(check.name), expected.cast("long"), F.col("counts")[number])
+
+    outcomes = counted.select(F.array(*(outcome(*numbered) for numbered in enumerate(checks))).alias("outcomes"))
+    report = outcomes.select(F.inline("outcomes")).toDF("check_name", "expected", "observed")
     return report.withColumn("passed", F.col("expected") == F.col("observed"))
 
 

@@ -65,12 +65,11 @@ def run_from_csv(
         spark, ratings_path, movies_path, expect, stop_on_failure=True, multiline_titles=multiline_titles
     )
     try:
-        sizes = inputs.ratings.count(), inputs.movies.count()
         popular = materialize(most_rated(inputs.ratings, inputs.movies, more_than))
         splits = Splits.of(split_at_random(usable_ratings(inputs.ratings), weights, config.seed))
     finally:
         inputs.release()
-    return Run(*sizes, inputs.checks, popular, train_and_evaluate(splits, ranks, config))
+    return Run(*inputs.sizes(), inputs.checks, popular, train_and_evaluate(splits, ranks, config))
 
 
 def full_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +78,7 @@ def full_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export = new_folder(spark, "export")
     csv_files.write_ratings(ratings, f"{export}/ratings")
     csv_files.write_movies(movies, f"{export}/movies")
-    expect = Expectations(n_ratings=ratings.count(), n_movies=movies.count())
-    return run_from_csv(spark, f"{export}/ratings", f"{export}/movies", expect, multiline_titles=True).summary()
+    has_line_break = F.concat_ws(" ", "title", "genres").rlike(r"[\r\n]")
+    n_movies, n_broken = movies.agg(F.count("*"), F.count_if(has_line_break)).first()
+    expect = Expectations(n_ratings=ratings.count(), n_movies=n_movies)
+    return run_from_csv(spark, f"{export}/ratings", f"{export}/movies", expect, multiline_titles=n_broken > 0).summary()

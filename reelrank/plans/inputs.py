@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.checks import CheckFailed, check_count, check_matches, require, row_count, stack_tables
+from reelrank.operators.checks import Check, CheckFailed, require, run_checks
 from reelrank.operators.lookups import equals
-from reelrank.sources.csv_files import MOVIE_FIELDS, READ_OPTIONS, count_data_lines, read_movies, read_ratings
+from reelrank.sources.csv_files import count_records, read_movies, read_ratings
 from reelrank.sources.workspace import materialize
 
 
@@ -30,6 +30,11 @@ class Inputs:
     movies: DataFrame
     checks: DataFrame
 
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of ratings and of catalogue rows, as the checks counted them."""
+        observed = {check.check_name: check.observed for check in self.checks.collect()}
+        return observed["ratings_rows_kept"], observed["movies_rows_kept"]
+
     def release(self) -> None:
         """Free the cached copies. The tables stay usable and are read from the files again."""
         self.ratings.unpersist()
@@ -54,27 +59,20 @@ def load_inputs(
     if cache:
         ratings, movies = ratings.cache(), movies.cache()
 
-    if multiline_titles:
-        movie_records = row_count(
-            spark.read.schema(MOVIE_FIELDS).options(**READ_OPTIONS, multiLine=True).csv(movies_path)
-        )
-    else:
-        movie_records = count_data_lines(spark, movies_path)
-    checks = [
-        check_count("ratings_rows_kept", ratings, count_data_lines(spark, ratings_path)),
-        check_count("movies_rows_kept", movies, movie_records),
-    ]
+    rating_checks = [Check("ratings_rows_kept", count_records(spark, ratings_path))]
+    movie_checks = [Check("movies_rows_kept", count_records(spark, movies_path, multiline_titles))]
     if expect.n_ratings is not None:
-        checks.append(check_count("ratings_count", ratings, expect.n_ratings))
+        rating_checks.append(Check("ratings_count", expect.n_ratings))
     if expect.n_movies is not None:
-        checks.append(check_count("movies_count", movies, expect.n_movies))
+        movie_checks.append(Check("movies_count", expect.n_movies))
     if expect.known_title is not None:
-        checks.append(check_matches("known_title", movies, equals(title=expect.known_title)))
+        movie_checks.append(Check("known_title", 1, equals(title=expect.known_title)))
     if expect.known_rating is not None:
         user_id, movie_id, rating = expect.known_rating
-        checks.append(check_matches("known_rating", ratings, equals(user_id=user_id, movie_id=movie_id, rating=rating)))
+        rating_checks.append(Check("known_rating", 1, equals(user_id=user_id, movie_id=movie_id, rating=rating)))
 
-    inputs = Inputs(ratings, movies, materialize(stack_tables(checks)))
+    report = run_checks(ratings, rating_checks).union(run_checks(movies, movie_checks))
+    inputs = Inputs(ratings, movies, materialize(report))
     if stop_on_failure:
         try:
             require(inputs.checks)

@@ -155,6 +155,8 @@ def _rating_lines(rng: random.Random) -> list[tuple]:
         "5,7,3.25,1.5",
         "5,8,-1,",
         "5,9,4.0,1736000000,tv," + "long " * 2000,
+        "5,10,4.0,1736000000" + ",x" * 25_000,
+        '"5,x",11,4.0' + ',"y"' * 25_000,
         "#5,6,4.0,1",
         "11,1,4.5,1640995200",
     ]
@@ -179,6 +181,7 @@ def _movie_lines() -> list[tuple]:
                 "103,,",
                 '104,"",""',
                 "105",
+                '106,"Wide, Very",Drama' + "," * 25_000,
                 "",
                 "movieId,title,genres",
                 "7.0,Bad id,Drama",
