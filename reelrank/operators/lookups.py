@@ -33,14 +33,16 @@ def preview(table: DataFrame, order_by: Sequence[str], n: int = 3) -> DataFrame:
 
 
 def ratings_of_title(ratings: DataFrame, movies: DataFrame, title: str) -> DataFrame:
-    """Every rating row of the movies with exactly this title."""
-    return join_lookup(ratings, lookup(movies, title=title).select("movie_id").distinct(), "movie_id", "left_semi")
+    """Every rating row of the movies with exactly this title. The range of their ids lets the scan skip data."""
+    ids = lookup(movies, title=title).select("movie_id").distinct()
+    in_range = F.col("movie_id").between(*ids.agg(F.min("movie_id"), F.max("movie_id")).first())
+    return join_lookup(ratings.where(in_range), ids, "movie_id", "left_semi")
 
 
 def given_ratings(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add to each request how often its user rated its movie, and the current rating and its time."""
-    asked = join_lookup(usable_ratings(ratings), requests.select(*PAIR).distinct(), PAIR, "left_semi")
+    asked = usable_ratings(ratings).join(requests.select(*PAIR).distinct(), list(PAIR), "left_semi")
     matches = asked.groupBy(*PAIR).agg(F.count("*").alias("n_matches"), F.max(recency()).alias("current"))
-    return join_lookup(requests, matches, PAIR, "left").select(
+    return requests.join(matches, list(PAIR), "left").select(
         *requests.columns, F.coalesce("n_matches", F.lit(0)).alias("n_matches"), "current.rating", "current.rated_at"
     )

@@ -12,7 +12,6 @@ from reelrank.functions.ratings import finite_or_null
 from reelrank.functions.scores import best_first, comparable, shrunk_mean
 from reelrank.functions.times import instant, micros, micros_between
 from reelrank.operators.catalogue import catalogued_ids, movie_decades, movie_genres
-from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import Order, number_rows, top_per_group, top_rows
 from reelrank.operators.ratings import usable_ratings
 from reelrank.operators.unseen import first_unseen
@@ -30,7 +29,7 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
 
 def with_titles(stats: DataFrame, movies: DataFrame) -> DataFrame:
     """Pair per-movie rows with every catalogue row of their id. Movies on one side only vanish."""
-    return join_lookup(movies.select("movie_id", "title"), stats, "movie_id")
+    return movies.select("movie_id", "title").join(stats, "movie_id")
 
 
 def top_titled(stats: DataFrame, movies: DataFrame, order: Order, k: int) -> DataFrame:
