@@ -1,7 +1,9 @@
-"""Conversions between Arrow list columns and numpy matrices, for code that runs inside tasks."""
+"""Helpers for the Arrow batches and numpy arrays that code inside tasks works on."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,3 +19,28 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + length - 1``, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The places where a run of equal values begins."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by ``key``, so that no key is divided between two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = run_starts(batch[key].to_numpy())[-1]
+        if last_start or (held and held[0][key][0] != batch[key][0]):
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)

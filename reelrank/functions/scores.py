@@ -39,3 +39,8 @@ def root_mean_squared_error(prediction: Column) -> Column:
 def dot_product(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns, written out term by term so that it compiles."""
     return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length)))
+
+
+def shared_places(left: str, right: str, length: int) -> Column:
+    """The number of places at which neither of two array columns is zero."""
+    return F.expr(" + ".join(f"bigint({left}[{index}] != 0 AND {right}[{index}] != 0)" for index in range(length)))

@@ -24,6 +24,11 @@ def one_row_per_movie(movies: DataFrame) -> DataFrame:
     return first.select("movie_id", "first.title", "first.genres")
 
 
+def movie_titles(movies: DataFrame) -> DataFrame:
+    """``movie_id, title`` with each movie's smallest title, which is null only if it has none."""
+    return _identified(movies).groupBy("movie_id").agg(F.min("title").alias("title"))
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """The distinct ``movie_id, genre`` pairs over all catalogue rows."""
     return _identified(movies).select("movie_id", F.explode(genre_list("genres")).alias("genre")).distinct()

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import LIKE_AT, PAIR, finite_or_null, is_usable, recency
 
 
+class MatrixShape(NamedTuple):
+    """The size of a rating matrix, its longest row and column, and its mean."""
+
+    n_users: int
+    n_movies: int
+    n_ratings: int
+    most_per_user: int
+    most_per_movie: int
+    mean_rating: float | None
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The rows with both ids and a finite rating. Repeats and values off the scale stay."""
     return ratings.where(is_usable())
@@ -42,3 +55,18 @@ def both_sides(pairs: DataFrame) -> DataFrame:
 def support(ratings: DataFrame) -> DataFrame:
     """``side, id, n_ratings``: the number of usable ratings of every user and every movie."""
     return both_sides(usable_ratings(ratings)).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+
+
+def matrix_shape(ratings: DataFrame) -> MatrixShape:
+    """Measure the matrix of the usable ratings in one pass."""
+    totals = both_sides(usable_ratings(ratings)).groupBy("side", "id")
+    totals = totals.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+    figures = totals.selectExpr(
+        "count_if(side = 'user')",
+        "count_if(side = 'movie')",
+        "zeroifnull(sum(n_ratings) FILTER (WHERE side = 'user'))",
+        "zeroifnull(max(n_ratings) FILTER (WHERE side = 'user'))",
+        "zeroifnull(max(n_ratings) FILTER (WHERE side = 'movie'))",
+        "sum(rating_sum) / sum(n_ratings)",
+    )
+    return MatrixShape(*figures.first())
