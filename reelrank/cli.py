@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.factorization import AlsConfig
+from reelrank.operators.recommend import with_movie_titles
 from reelrank.plans import (
     behaviour,
     content,
@@ -26,6 +27,7 @@ from reelrank.plans import (
 )
 from reelrank.plans.inputs import Expectations
 from reelrank.session import build_session
+from reelrank.sources.tables import read_table
 
 _PLANS = (
     loading, popularity, splitting, models, full_run, recommendations, neighbours, content, behaviour, streams, sketches
@@ -72,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("data_dir")
     _add_settings(run, "--set", "a parameter of the job")
+    run.add_argument("--titles", action="store_true", help="add the title of each movie_id in the result")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
 
     train = commands.add_parser("train", help="check two CSV inputs, rank the movies, then fit and choose a model")
@@ -86,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = jobs()[arguments.job](spark, arguments.data_dir, **dict(arguments.set))
+    if arguments.titles:
+        result = with_movie_titles(result.drop("title"), read_table(spark, arguments.data_dir, "movies"))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import MD5_RANGE, md5_number
+from reelrank.functions.ratings import PAIR
 from reelrank.functions.scores import dot_product
-from reelrank.operators.least_squares import solve_side
+from reelrank.operators.least_squares import Objective, lay_out, solve_side, with_factors
 from reelrank.operators.ratings import usable_ratings
 from reelrank.sources import files
 from reelrank.sources.tables import literal_table, write_table
@@ -36,10 +37,15 @@ def trace_als(ratings: DataFrame, path: str, rank: int = 4, n_iterations: int =
         start = F.array(*(md5_number("user_id", F.lit(component)) / MD5_RANGE for component in range(rank)))
         users = ratings.select("user_id").distinct().withColumn("factors", start)
 
+    layouts = {key: lay_out(ratings, key) for key in PAIR} if len(records) < n_iterations else {}
+
+    def refit(key: str, fixed: DataFrame) -> DataFrame:
+        return solve_side(layouts[key], with_factors(layouts[key], fixed), [Objective(**settings)])
+
     for iteration in range(len(records) + 1, n_iterations + 1):
         folder = f"vectors-{iteration:06d}-{uuid.uuid4().hex[:8]}"
-        movies = write_table(solve_side(ratings, users, "movie_id", **settings), f"{path}/{folder}/movies")
-        users = write_table(solve_side(ratings, movies, "user_id", **settings), f"{path}/{folder}/users")
+        movies = write_table(refit("movie_id", users), f"{path}/{folder}/movies")
+        users = write_table(refit("user_id", movies), f"{path}/{folder}/users")
         is_user = F.isnotnull("user_id")
         n_ratings, error, size = (
             users.unionByName(movies, allowMissingColumns=True)

@@ -6,41 +6,36 @@ a predicted rating is the dot product of the two.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.hashing import spread
 from reelrank.functions.ratings import PAIR, clip, cold_start_status
 from reelrank.functions.scores import dot_product
-from reelrank.operators.indexing import IdIndex, index_ids
+from reelrank.operators.indexing import index_ids
 from reelrank.operators.joins import broadcast_if_small, is_small, join_lookup
-from reelrank.operators.least_squares import OTHER_KEY, solve_side
-from reelrank.operators.ratings import usable_ratings
+from reelrank.operators.least_squares import Layout, Objective, gram_matrix, lay_out, solve_side, with_factors
+from reelrank.operators.ratings import MatrixShape, matrix_shape, usable_ratings
+from reelrank.session import side_by_side
 from reelrank.sources import files
-from reelrank.sources.tables import write_table
+from reelrank.sources.tables import literal_table, write_table
 from reelrank.sources.workspace import materialize
 
 VECTORS = "side string, id bigint, n_ratings bigint, factors array<double>"
 
-# MLlib indexes ids with 32 bits and holds all ratings of one id in one task, at about 12 bytes each.
-MLLIB_MAX_IDS = 2**31 - 1
-MLLIB_MAX_GROUP = 30_000_000
-
-# The aggregate solver gives one task at most about this many ratings of one id.
-RATINGS_PER_PART = 250_000
-
 
 @dataclass(frozen=True)
 class AlsConfig:
     """Settings of a fit.
 
     ``reg_param`` applies per rating. With ``implicit_alpha`` the ratings are read as counts of
-    interactions. ``solver`` is ``mllib``, ``aggregate`` or ``auto``, which takes MLlib unless the
-    matrix exceeds its limits. ``n_blocks`` is MLlib's parallelism and by default follows the data.
+    interactions. The ``salted`` solver splits hot ids, and its result depends only on the ratings and on
+    these settings. ``mllib`` is Spark's own, in ``n_blocks`` blocks; it takes at most 2**31 ids per side and
+    holds all ratings of an id in one task.
     """
 
     rank: int = 10
@@ -48,15 +43,20 @@ class AlsConfig:
     reg_param: float = 0.1
     seed: int = 42
     implicit_alpha: float | None = None
-    solver: str = "auto"
-    n_blocks: int | None = None
+    solver: str = "salted"
+    n_blocks: int = 10
 
     def __post_init__(self) -> None:
         if min(self.rank, self.max_iter, self.reg_param) <= 0:
             raise ValueError("rank, max_iter and reg_param must be positive.")
-        if self.solver not in ("auto", "mllib", "aggregate"):
+        if self.solver not in ("salted", "mllib"):
             raise ValueError(f"Unknown solver {self.solver!r}.")
 
+    @property
+    def objective(self) -> Objective:
+        """What each vector minimises."""
+        return Objective(self.rank, self.reg_param, self.implicit_alpha)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -87,7 +87,8 @@ class FactorModel:
         rows = pairs
         for side, size in (("movie", self.n_movies), ("user", self.n_users)):
             vectors = self._side(side).select(f"{side}_id", F.col("factors").alias(f"{side}_factors"))
-            rows = join_lookup(rows, broadcast_if_small(vectors, size, _row_bytes(self.config)), f"{side}_id", "left")
+            vectors = broadcast_if_small(vectors, size, _row_bytes(self.config.rank))
+            rows = join_lookup(rows, vectors, f"{side}_id", "left")
         status = cold_start_status(F.isnotnull("user_factors"), F.isnotnull("movie_factors"))
         prediction = dot_product("user_factors", "movie_factors", self.config.rank)
         if clip_to is not None:
@@ -112,47 +113,79 @@ class FactorModel:
         return self.vectors.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "n_ratings", "factors")
 
 
-def fit_als(ratings: DataFrame, config: AlsConfig = AlsConfig(), index: IdIndex | None = None) -> FactorModel:
-    """Fit a model to the usable ratings. Several fits of the same ratings can share their ``index``."""
-    ratings = usable_ratings(ratings).select(*PAIR, "rating")
-    index = index or index_ids(ratings)
-    if index.n_ratings == 0:
-        vectors = index.table.selectExpr("side", "id", "n_ratings", "CAST(NULL AS ARRAY<DOUBLE>) AS factors")
-    elif choose_solver(config, index) == "mllib":
-        vectors = _fit_with_mllib(ratings, config, index)
-    else:
-        vectors = _fit_with_aggregates(ratings, config, index)
-    return FactorModel(materialize(vectors), config, index.mean_rating, index.n_users, index.n_movies, index.n_ratings)
-
+def fit_als(ratings: DataFrame, config: AlsConfig = AlsConfig()) -> FactorModel:
+    """Fit a model to the usable ratings."""
+    return fit_each(ratings, [config])[0]
 
-def choose_solver(config: AlsConfig, index: IdIndex) -> str:
-    """MLlib where the matrix fits its limits, else the solver that has no limit on ids or on a hot id."""
-    if config.solver != "auto":
-        return config.solver
-    fits = max(index.n_users, index.n_movies) <= MLLIB_MAX_IDS and index.largest_group <= MLLIB_MAX_GROUP
-    return "mllib" if fits else "aggregate"
 
+def fit_each(ratings: DataFrame, configs: Sequence[AlsConfig]) -> list[FactorModel]:
+    """The model that ``fit_als`` gives for each config, at little more than the cost of one.
 
-def user_vectors_for(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """``user_id, n_ratings, factors`` that best explain the given ratings under the model's movie vectors."""
-    config = model.config
-    movies = broadcast_if_small(model.movies, model.n_movies, _row_bytes(config))
-    solved = solve_side(
-        usable_ratings(ratings), movies, "user_id", config.rank, config.reg_param, config.implicit_alpha
+    Salted fits with the same number of iterations run as one, with their vectors end to end, so they
+    share every scan, join and shuffle.
+    """
+    ratings = usable_ratings(ratings).select(*PAIR, "rating")
+    shape, vectors = matrix_shape(ratings), {}
+    for config in configs:
+        if shape.n_ratings == 0:
+            vectors[config] = literal_table(ratings.sparkSession, [], VECTORS)
+        elif config.solver == "mllib":
+            vectors[config] = materialize(_fit_with_mllib(ratings, config))
+        elif config not in vectors:
+            alike = [other for other in configs if (other.solver, other.max_iter) == (config.solver, config.max_iter)]
+            vectors.update(zip(alike, _fit_salted(ratings, shape, alike)))
+    facts = shape.mean_rating, shape.n_users, shape.n_movies, shape.n_ratings
+    return [FactorModel(vectors[config], config, *facts) for config in configs]
+
+
+def vectors_for(model: FactorModel, ratings: DataFrame, side: str = "user") -> DataFrame:
+    """``<side>_id, n_ratings, factors`` that best explain the ratings, given the model's vectors of the other side."""
+    fixed, n_fixed = (model.movies, model.n_movies) if side == "user" else (model.users, model.n_users)
+    return _refit(lay_out(usable_ratings(ratings), f"{side}_id"), fixed, n_fixed, [model.config])
+
+
+def with_vectors(model: FactorModel, side: str, solved: DataFrame) -> FactorModel:
+    """The model with the result of ``vectors_for`` added to it, or replacing what it had for the same ids."""
+    changed = materialize(_as_vectors(solved, side))
+    vectors = model.vectors.join(changed, ["side", "id"], "left_anti").unionByName(changed)
+    return replace(model, vectors=vectors, **{f"n_{side}s": vectors.where(F.col("side") == side).count()})
+
+
+def fold_in(model: FactorModel, ratings: DataFrame, side: str = "user") -> FactorModel:
+    """Extend a model by the users, or the movies, that it does not know yet. Existing vectors stay as they are."""
+    known = (model.users if side == "user" else model.movies).select(f"{side}_id")
+    return with_vectors(model, side, vectors_for(model, join_lookup(ratings, known, f"{side}_id", "left_anti"), side))
+
+
+def _fit_salted(ratings: DataFrame, shape: MatrixShape, configs: Sequence[AlsConfig]) -> list[DataFrame]:
+    """Alternate between movies and users, from user vectors that are a hash of the seed and the id."""
+    by_user, by_movie = side_by_side(
+        ratings.sparkSession, lambda side: lay_out(ratings, *side), zip(PAIR, (shape.most_per_user, shape.most_per_movie))
     )
-    return solved.select("user_id", "n_ratings", "factors")
-
-
-def fold_in_users(model: FactorModel, ratings: DataFrame) -> FactorModel:
-    """Extend a model by the users it does not know yet, leaving every existing vector as it is."""
-    newcomers = join_lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    added = materialize(_as_vectors(user_vectors_for(model, newcomers), "user"))
-    return replace(model, vectors=model.vectors.unionByName(added), n_users=model.n_users + added.count())
+    draws = (f"xxhash64({config.seed}, bigint(user_id), {place})" for config in configs for place in range(config.rank))
+    users = F.expr(f"array({', '.join(f'{draw} / pow(2, 64) + 0.5' for draw in draws)})")
+    for _ in range(configs[0].max_iter):
+        movies = materialize(_refit(by_movie, users, shape.n_users, configs))
+        users = materialize(_refit(by_user, movies, shape.n_movies, configs))
+    vectors = _as_vectors(users, "user").unionByName(_as_vectors(movies, "movie"))
+    firsts = accumulate((config.rank for config in configs), initial=1)
+    return [vectors.withColumn("factors", F.slice("factors", at, config.rank)) for at, config in zip(firsts, configs)]
+
+
+def _refit(layout: Layout, fixed: DataFrame | Column, n_fixed: int, configs: Sequence[AlsConfig]) -> DataFrame:
+    """Half a step. The fixed side is a table of vectors or, at the start, an expression of ``user_id``."""
+    width = sum(config.rank for config in configs)
+    if isinstance(fixed, Column):
+        rated = layout.rows.withColumn("factors", fixed)
+        fixed = layout.rows.select("user_id").distinct().withColumn("factors", fixed)
+    else:
+        rated = with_factors(layout, fixed, broadcast=is_small(n_fixed, _row_bytes(width)))
+    gram = gram_matrix(fixed, width) if any(config.implicit_alpha is not None for config in configs) else None
+    return solve_side(layout, rated, [config.objective for config in configs], gram).drop("squared_error")
 
 
-def _fit_with_mllib(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> DataFrame:
-    # The random start depends on the number of blocks, so that follows the data and not the cluster.
-    n_blocks = config.n_blocks or max(min(8, math.ceil(index.n_ratings / 50_000)), index.n_ratings // 4_000_000)
+def _fit_with_mllib(ratings: DataFrame, config: AlsConfig) -> DataFrame:
+    index = index_ids(ratings)
     fitted = ALS(
         rank=config.rank,
         maxIter=config.max_iter,
@@ -160,8 +193,8 @@ def _fit_with_mllib(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> Da
         seed=config.seed,
         implicitPrefs=config.implicit_alpha is not None,
         alpha=config.implicit_alpha or 0.0,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
+        numUserBlocks=config.n_blocks,
+        numItemBlocks=config.n_blocks,
         userCol="user_index",
         itemCol="movie_index",
         ratingCol="rating",
@@ -175,38 +208,9 @@ def _fit_with_mllib(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> Da
     return index.table.join(users.unionByName(movies), ["side", "index"]).drop("index")
 
 
-def _fit_with_aggregates(ratings: DataFrame, config: AlsConfig, index: IdIndex) -> DataFrame:
-    """ALS as Spark aggregates. The ratings are laid out once per side, with hot ids cut into parts.
-
-    A half step whose fixed side can be broadcast then moves no ratings at all.
-    """
-    layouts = {key: materialize(_salted(ratings, key, index).repartition(key, "salt")) for key in PAIR}
-
-    def refit(key: str, fixed: DataFrame, n_fixed: int) -> DataFrame:
-        local = is_small(n_fixed, _row_bytes(config))
-        fixed, gather_by = (F.broadcast(fixed), ()) if local else (fixed, (key, "salt"))
-        settings = config.rank, config.reg_param, config.implicit_alpha
-        return materialize(solve_side(layouts[key], fixed, key, *settings, gather_by).drop("squared_error"))
-
-    start = ", ".join(f"xxhash64({config.seed}, id, {place}) / pow(2, 64) + 0.5" for place in range(config.rank))
-    users = index.table.where(F.col("side") == "user").selectExpr("id AS user_id", f"array({start}) AS factors")
-    for _ in range(config.max_iter):
-        movies = refit("movie_id", users, index.n_users)
-        users = refit("user_id", movies, index.n_movies)
-    return _as_vectors(users, "user").unionByName(_as_vectors(movies, "movie"))
-
-
-def _salted(ratings: DataFrame, key: str, index: IdIndex) -> DataFrame:
-    """Add a ``salt`` that is 0 for an ordinary id and cuts a hot one into parts of bounded size."""
-    hot = index.table.where((F.col("side") == key.removesuffix("_id")) & (F.col("n_ratings") > RATINGS_PER_PART))
-    hot = hot.select(F.col("id").alias(key), F.ceil(F.col("n_ratings") / RATINGS_PER_PART).alias("n_parts"))
-    rows = join_lookup(ratings, broadcast_if_small(hot, index.n_ratings // RATINGS_PER_PART), key, "left")
-    return rows.select(*ratings.columns, spread(F.coalesce("n_parts", F.lit(1)), OTHER_KEY[key]).alias("salt"))
-
-
 def _as_vectors(solved: DataFrame, side: str) -> DataFrame:
     return solved.selectExpr(f"'{side}' AS side", f"{side}_id AS id", "n_ratings", "factors")
 
 
-def _row_bytes(config: AlsConfig) -> int:
-    return 48 + 8 * config.rank
+def _row_bytes(width: int) -> int:
+    return 48 + 8 * width

@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import broadcast_if_small, join_lookup
 from reelrank.operators.ranking import number_rows
-from reelrank.operators.ratings import both_sides, usable_ratings
+from reelrank.operators.ratings import support
 from reelrank.sources.tables import write_table
 from reelrank.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class IdIndex:
-    """A lookup table ``side, id, n_ratings, index`` of all users and movies, and the shape of their matrix."""
+    """A lookup table ``side, id, n_ratings, index`` of all users and movies, and how many there are."""
 
     table: DataFrame
     n_users: int
     n_movies: int
-    n_ratings: int
-    largest_group: int
-    mean_rating: float | None
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_index`` and ``movie_index``. Rows with an id that is not indexed are left out."""
@@ -39,15 +36,6 @@ def index_ids(ratings: DataFrame, path: str | None = None) -> IdIndex:
 
     With ``path``, the lookup tables are written there, one folder per side.
     """
-    totals = both_sides(usable_ratings(ratings)).groupBy("side", "id")
-    totals = totals.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-    numbered = number_rows(totals, ["id"], "index", by=["side"]).withColumn("index", F.col("index") - 1)
+    numbered = number_rows(support(ratings), ["id"], "index", by=["side"]).withColumn("index", F.col("index") - 1)
     table = write_table(numbered, path, partition_by="side") if path else materialize(numbered)
-    shape = table.selectExpr(
-        "count_if(side = 'user') AS n_users",
-        "count_if(side = 'movie') AS n_movies",
-        "zeroifnull(sum(n_ratings) FILTER (WHERE side = 'user')) AS n_ratings",
-        "zeroifnull(max(n_ratings)) AS largest_group",
-        "sum(rating_sum) / sum(n_ratings) AS mean_rating",
-    ).first()
-    return IdIndex(table.drop("rating_sum"), **shape.asDict())
+    return IdIndex(table, *table.selectExpr("count_if(side = 'user')", "count_if(side = 'movie')").first())

@@ -1,83 +1,169 @@
 """Fit one side's vectors while the other side's are held fixed: half a step of ALS.
 
-The normal equations of a vector are plain sums over its ratings. Spark adds them up before the
-shuffle, so a movie with a third of all ratings costs no more memory than one with a single rating.
+The normal equations of a vector are plain sums over its ratings. Spark brings each id's ratings together,
+and a task adds them up and solves. An id with very many ratings is cut into parts whose sums Spark adds
+afterwards, so a movie with a third of all ratings needs no more memory than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import from_matrix, to_matrix
-from reelrank.functions.scores import dot_product
+from reelrank.functions.arrays import from_matrix, run_starts, to_matrix, whole_groups
+from reelrank.functions.hashing import spread
 from reelrank.operators.joins import join_lookup
+from reelrank.sources.workspace import materialize
 
 OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
 
+# One task holds at most about this many ratings of one id.
+RATINGS_PER_PART = 250_000
+
+_SOLVED = "id bigint, n_ratings bigint, factors array<double>, squared_error double, sums array<double>"
 
-def solve_side(
-    ratings: DataFrame,
-    fixed: DataFrame,
-    key: str,
-    rank: int,
-    reg_param: float,
-    implicit_alpha: float | None = None,
-    gather_by: Sequence[str] = (),
-) -> DataFrame:
-    """``key, n_ratings, factors``: the best vector for each user or each movie.
 
-    ``fixed`` holds the other side's id and ``factors``; ratings of ids that it lacks are left out.
-    A vector minimises its squared errors plus ``reg_param * n_ratings`` times its squared length,
-    and ``squared_error`` is what remains of the former.
+class Objective(NamedTuple):
+    """What a vector of length ``rank`` minimises: its squared errors plus ``reg_param * n_ratings`` times its square.
 
     With ``implicit_alpha`` the ratings are counts: every cell of the matrix is fitted, to 1 with
     confidence ``1 + alpha * count`` where there is a count and to 0 with confidence 1 elsewhere.
+    """
+
+    rank: int
+    reg_param: float
+    implicit_alpha: float | None = None
+
+    @property
+    def n_sums(self) -> int:
+        """The size of its normal equations: the lower triangle of the matrix, and the right-hand side."""
+        return self.rank * (self.rank + 3) // 2
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Ratings stored by ``key``, as ``id, salt, rating`` and the other id. Only split ids have a salt above 0."""
+
+    rows: DataFrame
+    key: str
+    has_split_ids: bool
+
+
+def lay_out(ratings: DataFrame, key: str, largest_group: int | None = None) -> Layout:
+    """Arrange usable ratings once for any number of half steps. Pass the most ratings of an id if that is known."""
+    rows = ratings.select(F.col(key).cast("long").alias("id"), OTHER_KEY[key], F.col("rating").cast("double"))
+    counts = rows.groupBy("id").count()
+    if largest_group is None:
+        largest_group = counts.agg(F.max("count")).first()[0] or 0
 
-    A partial sum is far wider than a vector. Where tasks see only a few ratings per id, it is cheaper
-    to first bring the joined rows together by the columns ``gather_by``: the key and a salt.
+    salted = rows.withColumn("salt", F.lit(0))
+    if largest_group > RATINGS_PER_PART:
+        # Stored serial numbers part even identical rows, and stay the same when a task is run again.
+        numbered = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+        salt = F.zeroifnull(1 + spread(F.ceil(F.col("count") / RATINGS_PER_PART), "serial"))
+        hot = counts.where(F.col("count") > RATINGS_PER_PART)
+        salted = join_lookup(numbered, hot, "id", "left").select(*rows.columns, salt.alias("salt"))
+    return Layout(materialize(salted.repartition("id", "salt")), key, largest_group > RATINGS_PER_PART)
+
+
+def with_factors(layout: Layout, fixed: DataFrame, broadcast: bool = False) -> DataFrame:
+    """The layout's ratings with the ``factors`` of the fixed side. Ratings of ids that it lacks are left out.
+
+    If the caller has found ``fixed`` small enough to ``broadcast``, no rating moves at all.
     """
-    other = OTHER_KEY[key]
-    extra = f"{implicit_alpha}D * rating"
-    weight, target = ("1D", "rating") if implicit_alpha is None else (extra, f"(1 + {extra})")
-    moments = ", ".join(f"sum({target} * factors[{row}])" for row in range(rank))
-    joined = join_lookup(ratings, fixed.select(other, "factors"), other)
-    if gather_by:
-        joined = joined.repartition(*gather_by)
-    sums = joined.groupBy(key).agg(
-        F.count("*").alias("n_ratings"),
-        _gram(rank, weight).alias("gram"),
-        F.expr(f"array({moments})").alias("moments"),
-        F.sum(F.col("rating") * F.col("rating")).alias("energy"),
-    )
-    if implicit_alpha is not None:
-        sums = sums.withColumn("background", fixed.agg(_gram(rank, "1D")).scalar())
-        sums = sums.withColumn("gram", F.zip_with("gram", "background", lambda own, shared: own + shared))
-
-    ridge = reg_param * F.col("n_ratings")
-    solved = sums.withColumn("factors", F.arrow_udf(_solve, "array<double>")("gram", "moments", ridge))
-    if implicit_alpha is not None:
-        return solved.select(key, "n_ratings", "factors")
-    # At the optimum x'Ax = x'b - ridge * x'x, which gives the error without a second pass.
-    explained = dot_product("factors", "moments", rank) + ridge * dot_product("factors", "factors", rank)
-    return solved.select(key, "n_ratings", "factors", (F.col("energy") - explained).alias("squared_error"))
+    other = OTHER_KEY[layout.key]
+    fixed = fixed.select(other, "factors")
+    if broadcast:
+        return layout.rows.join(F.broadcast(fixed), other)
+    return join_lookup(layout.rows, fixed, other).repartition("id", "salt")
+
 
+def solve_side(
+    layout: Layout, rated: DataFrame, objectives: Sequence[Objective], fixed_gram: np.ndarray | None = None
+) -> DataFrame:
+    """``<key>, n_ratings, factors, squared_error``: the best vector of each id, from ``with_factors``.
 
-def _gram(rank: int, weight: str) -> Column:
-    """An aggregate: the lower triangle, row by row, of the weighted sum of outer products."""
-    cells = (f"sum({weight} * factors[{row}] * factors[{column}])" for row in range(rank) for column in range(row + 1))
-    return F.expr(f"array({', '.join(cells)})")
+    Several objectives share one pass: their vectors lie end to end in ``factors``, on both sides.
+    ``squared_error`` is what remains of the last one's errors, if that is explicit. Implicit objectives
+    need the ``gram_matrix`` of all fixed vectors.
+    """
+
+    def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        factors, squared_error = _solve(sums, objectives, fixed_gram)
+        return _batch(ids, sums[:, 0], factors, squared_error, sums[:, :0])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "id"):
+            firsts = run_starts(rows["id"].to_numpy())
+            ids, is_part = rows["id"].to_numpy()[firsts], rows["salt"].to_numpy()[firsts] > 0
+            sums = _normal_sums(to_matrix(rows["factors"]), rows["rating"].to_numpy(), firsts, objectives)
+            yield solved(ids[~is_part], sums[~is_part])
+            if is_part.any():
+                parts = sums[is_part]
+                yield _batch(ids[is_part], parts[:, 0], parts[:, :0], parts[:, 1], parts)
+
+    def solve_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (solved(batch["id"].to_numpy(), to_matrix(batch["sums"])) for batch in batches)
+
+    result = rated.select("id", "salt", "rating", "factors").sortWithinPartitions("id").mapInArrow(add_up, _SOLVED)
+    if layout.has_split_ids:
+        result, is_part = materialize(result), F.size("sums") > 0
+        places = range(2 + sum(objective.n_sums for objective in objectives))
+        total = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in places)}) AS sums")
+        totals = result.where(is_part).groupBy("id").agg(total)
+        result = result.where(~is_part).union(totals.mapInArrow(solve_totals, _SOLVED))
+    return result.select(F.col("id").alias(layout.key), "n_ratings", "factors", "squared_error")
+
+
+def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The sum of the outer products of all ``factors``."""
+    rows, columns = np.tril_indices(width)
+    cells = ", ".join(f"zeroifnull(sum(factors[{row}] * factors[{column}]))" for row, column in zip(rows, columns))
+    gram = np.empty((width, width))
+    gram[rows, columns] = gram[columns, rows] = vectors.agg(F.expr(f"array({cells})")).first()[0]
+    return gram
+
+
+def _normal_sums(
+    factors: np.ndarray, ratings: np.ndarray, firsts: np.ndarray, objectives: Sequence[Objective]
+) -> np.ndarray:
+    """Per run of rows: their number, their squared ratings, and then each objective's ``n_sums``."""
+    sums = [np.add.reduceat([np.ones(len(ratings)), ratings * ratings], firsts, axis=1)]
+    ends = np.cumsum([objective.rank for objective in objectives])
+    for (rank, _, alpha), own in zip(objectives, np.split(factors.T.copy(), ends)):
+        weighted, targets = (own, ratings) if alpha is None else (own * (alpha * ratings), 1 + alpha * ratings)
+        sums += [np.add.reduceat(weighted[row] * own[: row + 1], firsts, axis=1) for row in range(rank)]
+        sums.append(np.add.reduceat(own * targets, firsts, axis=1))
+    return np.concatenate(sums).T
+
+
+def _solve(
+    sums: np.ndarray, objectives: Sequence[Objective], fixed_gram: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    n_ratings, energy, solutions, first = sums[:, 0], sums[:, 1], [], 0
+    ends = np.cumsum([objective.n_sums for objective in objectives])
+    for (rank, reg_param, alpha), own in zip(objectives, np.hsplit(sums[:, 2:], ends)):
+        rows, columns = np.tril_indices(rank)
+        places = np.empty((rank, rank), int)
+        places[rows, columns] = places[columns, rows] = range(len(rows))
+        systems, targets, ridge = own.take(places, axis=1), own[:, -rank:], reg_param * n_ratings[:, None]
+        systems[:, range(rank), range(rank)] += ridge
+        if alpha is not None:
+            systems += fixed_gram[first : first + rank, first : first + rank]
+        solutions.append(np.linalg.solve(systems, targets[:, :, None])[:, :, 0])
+        first += rank
+    # At the optimum x'Ax = x'b - ridge * x'x, which gives the error without a second pass.
+    return np.hstack(solutions), energy - (solutions[-1] * (targets + ridge * solutions[-1])).sum(axis=1)
 
 
-def _solve(gram: pa.Array, moments: pa.Array, ridge: pa.Array) -> pa.Array:
-    targets = to_matrix(moments)
-    rank = targets.shape[1]
-    rows, columns = np.tril_indices(rank)
-    systems = np.empty((len(targets), rank, rank))
-    systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(gram)
-    systems += ridge.to_numpy()[:, None, None] * np.eye(rank)
-    return from_matrix(np.linalg.solve(systems, targets[:, :, None])[:, :, 0])
+def _batch(
+    ids: np.ndarray, n_ratings: np.ndarray, factors: np.ndarray, squared_error: np.ndarray, sums: np.ndarray
+) -> pa.RecordBatch:
+    columns = [ids, n_ratings.astype(np.int64), from_matrix(factors), squared_error, from_matrix(sums)]
+    return pa.record_batch(columns, names=[field.split()[0] for field in _SOLVED.split(", ")])

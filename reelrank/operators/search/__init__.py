@@ -3,6 +3,7 @@
 Spark cuts the problem into blocks of bounded size and shuffles vectors to them. Inside a task,
 numpy scores a block and hands back only the best few targets of each query.
 
-``dense`` serves short vectors such as ALS factors, ``sparse`` long ones such as rating rows,
-``matching`` features of which a few are very common, and ``minhash`` an approximate search.
+``dense`` serves short vectors such as ALS factors, and ``families`` the same when many are equal.
+``sparse`` serves long vectors such as rating rows, and ``matching`` the same when some features are
+very common. ``minhash`` is an approximate search.
 """

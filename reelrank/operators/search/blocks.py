@@ -59,8 +59,15 @@ def barred_cells(block: pa.Table, query_ids: np.ndarray, target_ids: np.ndarray)
     if "query_id" not in block.column_names:
         return np.zeros(0, np.int64)
     bars = block.select(["query_id", "target_id"]).drop_null()
-    rows, columns = _locate(query_ids, bars["query_id"].to_numpy()), _locate(target_ids, bars["target_id"].to_numpy())
-    return np.sort((rows * len(target_ids) + columns)[(rows >= 0) & (columns >= 0)])
+    return cells_at(query_ids, target_ids, bars["query_id"].to_numpy(), bars["target_id"].to_numpy())
+
+
+def cells_at(row_labels: np.ndarray, column_labels: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Where pairs of labels lie in a flattened matrix with sorted labels, ascending. Pairs outside it are left out."""
+    if not (len(row_labels) and len(column_labels)):
+        return np.zeros(0, np.int64)
+    rows, columns = _locate(row_labels, rows), _locate(column_labels, columns)
+    return np.sort((rows * len(column_labels) + columns)[(rows >= 0) & (columns >= 0)])
 
 
 def _locate(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -75,12 +82,6 @@ def cells_from(sorted_cells: np.ndarray, first: int, count: int) -> np.ndarray:
     return sorted_cells[start:stop] - first
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges ``start .. start + length - 1``, one after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(lengths.sum()) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def best_entries(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Of scored cells, the positions of each row's ``k`` best and their ranks. The lower column wins a tie."""
     order = np.lexsort((columns, -np.rint(scores * TIE_SCALE), rows))

@@ -3,12 +3,15 @@
 MLlib's ``recommendForAllUsers`` scores every user against every movie and cannot leave out what a
 user has rated. Here the targets are divided into regions. A query first searches its most promising
 region, which gives it a score to beat, and then only the regions whose upper bound beats that score.
+Inside a task the same is done once more, with the cells of a region, so regions may grow large. The
+result is that of scoring every pair, whatever the sizes.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,64 +24,71 @@ from reelrank.functions.hashing import spread
 from reelrank.functions.scores import TIE_SCALE
 from reelrank.operators.joins import broadcast_if_small, join_lookup
 from reelrank.operators.search import blocks
-from reelrank.operators.search.regions import Boxes, divide_into_regions
+from reelrank.operators.search.regions import Boxes, divide_into_cells, divide_into_regions
 from reelrank.sources.tables import literal_table
 from reelrank.sources.workspace import materialize
 
-REGION_SIZE = 2048
+REGION_SIZE = 16_384
+CELL_SIZE = 1024
 
 # A block pairs at most one shard of a region's targets with one lane of the queries that visit it.
-SHARD_SIZE = 16_384
+SHARD_SIZE = 262_144
 LANE_SIZE = 50_000
 
-# Up to this many dot products are cheaper to compute than to avoid.
+# Up to this many pairs, one region is cheaper than the shuffles that route queries among several.
 DIRECT_PRODUCTS = 2**30
 
 _MIN_PRODUCTS_PER_BLOCK = 2**22
 _SCORES_PER_STEP = 2**18
 
 
+class Admission(NamedTuple):
+    """A target needs a score ``above`` a limit, and ``min_shared`` places at which neither it nor the query is zero."""
+
+    above: float = -math.inf
+    min_shared: int = 0
+
+
 def best_dot_products(
     queries: DataFrame,
     targets: DataFrame,
     k: int,
     barred: DataFrame | None = None,
-    above: float = -math.inf,
-    tolerance: float = 0.0,
+    admission: Admission = Admission(),
     sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``query_id, rank_no, target_id, score`` for each query's ``k`` best targets.
 
     ``queries`` has ``query_id, vector`` and ``targets`` has ``target_id, vector``. Both are read
     more than once, and are counted unless their ``sizes`` are given. The ``query_id, target_id``
-    pairs in ``barred`` and scores not ``above`` the limit are left out. Ties go to the lower id,
-    unless a ``tolerance`` allows skipping targets that would win by no more than that.
+    pairs in ``barred`` and those that fail the ``admission`` are left out. Ties go to the lower id.
     """
     n_queries, n_targets = sizes or (queries.count(), targets.count())
-    queries, targets = blocks.with_long_ids(queries).withColumn("floor", F.lit(above)), blocks.with_long_ids(targets)
+    queries, targets = blocks.with_long_ids(queries), blocks.with_long_ids(targets)
+    queries = queries.withColumn("floor", F.lit(admission.above))
     if barred is None:
         barred = literal_table(queries.sparkSession, [], "query_id bigint, target_id bigint")
     barred = blocks.with_long_ids(barred).dropna()
     if not is_direct(n_queries, n_targets):
-        return _search_regions(queries, targets, barred, n_targets, k, tolerance)
+        return _search_regions(queries, targets, barred, n_targets, k, admission.min_shared)
 
     queries, targets, barred = (rows.withColumn("region", F.lit(0)) for rows in (queries, targets, barred))
-    search = _Search(targets, barred, np.array([n_targets]), k)
+    search = _Search(targets, barred, np.array([n_targets]), k, admission.min_shared)
     found = search.visit(search.to_every_shard(queries), np.array([n_queries]))
     return found if n_targets <= SHARD_SIZE else blocks.keep_best(found, k)
 
 
 def is_direct(n_queries: int, n_targets: int) -> bool:
-    """Whether a search is so small that scoring everything beats building an index."""
+    """Whether a search is so small that all targets can be one region."""
     return n_queries * n_targets <= DIRECT_PRODUCTS or n_targets <= REGION_SIZE
 
 
 def _search_regions(
-    queries: DataFrame, targets: DataFrame, barred: DataFrame, n_targets: int, k: int, tolerance: float
+    queries: DataFrame, targets: DataFrame, barred: DataFrame, n_targets: int, k: int, min_shared: int
 ) -> DataFrame:
     targets, boxes = divide_into_regions(targets, n_targets, REGION_SIZE)
     barred = join_lookup(barred, broadcast_if_small(targets.select("target_id", "region"), n_targets), "target_id")
-    search = _Search(targets, barred, boxes.sizes, k)
+    search = _Search(targets, barred, boxes.sizes, k, min_shared)
 
     queries = materialize(queries.withColumn("home", _most_promising(boxes)))
     own_shard = spread(_per_region(search.shards), F.lit("first visit"), "query_id")
@@ -87,7 +97,7 @@ def _search_regions(
 
     # A score just below the k-th may still be equal at the precision of comparisons and win the tie.
     reached = queries.join(first.where(F.col("rank_no") == k).select("query_id", "score"), "query_id", "left")
-    reached = reached.withColumn("floor", F.greatest(F.col("score") + tolerance - 2 / TIE_SCALE, "floor"))
+    reached = reached.withColumn("floor", F.greatest(F.col("score") - 2 / TIE_SCALE, "floor"))
     routes = materialize(reached.withColumn("regions", _still_promising(boxes)))
     is_away = F.col("region") != F.col("home")
     away = routes.withColumn("region", F.explode("regions")).where(is_away | (_per_region(search.shards) > 1))
@@ -98,8 +108,9 @@ def _search_regions(
 class _Search:
     """Targets in regions, ready to be visited by queries. Large regions are cut into shards."""
 
-    def __init__(self, targets: DataFrame, barred: DataFrame | None, region_sizes: np.ndarray, k: int):
-        self.targets, self.barred, self.region_sizes, self.k = targets, barred, region_sizes, k
+    def __init__(self, targets: DataFrame, barred: DataFrame, region_sizes: np.ndarray, k: int, min_shared: int):
+        self.targets, self.barred, self.region_sizes = targets, barred, region_sizes
+        self.search_block = lambda block: _search_block(block, k, min_shared)
         self.shards = np.ceil(region_sizes / SHARD_SIZE).clip(min=1).astype(np.int64)
 
     def to_every_shard(self, visits: DataFrame) -> DataFrame:
@@ -124,12 +135,12 @@ class _Search:
 
         targets = in_visited_shards(self.targets).select(every_block, "target_id", "vector")
         rows = visits.select(own_block, "query_id", "vector", "floor").unionByName(targets, allowMissingColumns=True)
-        if self.barred is not None:
-            visit = ["query_id", "region", "shard"]
-            bars = join_lookup(in_visited_shards(self.barred), visits.select(*visit), visit, "left_semi")
-            rows = blocks.with_bars(rows, bars.select(own_block, "query_id", "target_id").distinct())
-        k = self.k
-        return blocks.for_each_block(rows, int(n_blocks.sum()), lambda block: _search_block(block, k), blocks.MATCHES)
+        visit = ["query_id", "region", "shard"]
+        bars = in_visited_shards(self.barred)
+        if len(self.region_sizes) > 1:
+            bars = join_lookup(bars, visits.select(*visit), visit, "left_semi")
+        rows = blocks.with_bars(rows, bars.select(own_block, "query_id", "target_id").distinct())
+        return blocks.for_each_block(rows, int(n_blocks.sum()), self.search_block, blocks.MATCHES)
 
 
 def _per_region(values: np.ndarray) -> Column:
@@ -168,20 +179,43 @@ def _still_promising(boxes: Boxes) -> Column:
     return F.arrow_udf(choose, "array<int>")("vector", "floor")
 
 
-def _search_block(block: pa.Table, k: int) -> pa.Table:
+def _search_block(block: pa.Table, k: int, min_shared: int) -> pa.Table:
+    """Search each query's most promising cell, and then the cells that can still beat its k-th best score."""
     queries = block.filter(pc.is_null(block["target_id"])).sort_by("query_id")
     targets = block.filter(pc.is_null(block["query_id"])).sort_by("target_id")
     if not (queries.num_rows and targets.num_rows):
         return blocks.combine([], blocks.MATCHES)
     query_ids, query_vectors = queries["query_id"].to_numpy(), to_matrix(queries["vector"])
     target_ids, target_vectors = targets["target_id"].to_numpy(), to_matrix(targets["vector"])
-    barred = blocks.barred_cells(block, query_ids, target_ids)
-    floors = queries["floor"].to_numpy()
-
-    parts = []
-    for step in _steps(len(query_ids), len(target_ids)):
-        scores = query_vectors[step] @ target_vectors.T
-        scores.ravel()[blocks.cells_from(barred, step.start * len(target_ids), scores.size)] = -np.inf
-        rows, columns, ranks = blocks.best_cells(scores, k, floors[step])
-        parts.append([query_ids[step][rows], ranks, target_ids[columns], scores[rows, columns]])
-    return blocks.combine(parts, blocks.MATCHES)
+    barred_rows, barred_columns = np.divmod(blocks.barred_cells(block, query_ids, target_ids), len(target_ids))
+    floors = queries["floor"].to_numpy().copy()
+
+    cell_of, boxes = divide_into_cells(target_vectors, CELL_SIZE)
+    bounds = np.concatenate([boxes.upper_bounds(query_vectors[step]) for step in _steps(len(floors), len(boxes.sizes))])
+    homes, cell_of_bar, found = bounds.argmax(axis=1), cell_of[barred_columns], []
+
+    def visit(cell: int, rows: np.ndarray) -> None:
+        columns, is_here = np.flatnonzero(cell_of == cell), cell_of_bar == cell
+        barred = blocks.cells_at(rows, columns, barred_rows[is_here], barred_columns[is_here])
+        offered = target_vectors[columns].T.copy()
+        for step in _steps(len(rows), len(columns)):
+            asking = query_vectors[rows[step]]
+            scores = asking @ offered
+            scores.ravel()[blocks.cells_from(barred, step.start * len(columns), scores.size)] = -np.inf
+            if min_shared:
+                scores[(asking != 0).astype(np.float32) @ (offered != 0) < min_shared] = -np.inf
+            row, column, ranks = blocks.best_cells(scores, k, floors[rows[step]])
+            owners, best = rows[step][row], scores[row, column]
+            np.maximum.at(floors, owners[ranks == k], best[ranks == k] - 2 / TIE_SCALE)
+            found.append((owners, columns[column], best))
+
+    for cell in range(len(boxes.sizes)):
+        visit(cell, np.flatnonzero(homes == cell))
+    for cell in np.argsort(-bounds.mean(axis=0)):
+        visit(cell, np.flatnonzero((homes != cell) & (bounds[:, cell] > floors)))
+
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    close = np.flatnonzero(scores >= floors[rows])
+    kept, ranks = blocks.best_entries(rows[close], columns[close], scores[close], k)
+    best = close[kept]
+    return blocks.combine([[query_ids[rows[best]], ranks, target_ids[columns[best]], scores[best]]], blocks.MATCHES)

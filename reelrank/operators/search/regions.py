@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import from_matrix, to_matrix
 from reelrank.sources.workspace import materialize
 
-# These two bound what is collected: a sample to draw the regions from, and one box per region.
+# These two bound what is collected: a sample to draw the regions from, and one box per region. More vectors
+# make larger regions, which tasks divide further into cells.
 MAX_DEPTH = 12
 _SAMPLE_PER_REGION = 32
 
@@ -58,18 +59,15 @@ def divide_into_regions(vectors: DataFrame, n_vectors: int, region_size: int) ->
     sample = to_matrix(shuffled.limit(_SAMPLE_PER_REGION << depth).toArrow()["vector"])
     prints, first, counts = np.unique(_fingerprints(sample), return_index=True, return_counts=True)
     copied, sample = prints[counts >= _SAMPLE_PER_REGION // 4], sample[first]
-    centred = sample - sample.mean(axis=0)
-    axes = np.linalg.eigh(centred.T @ centred)[1]
+    axes = _principal_axes(sample)
     depth = min(depth, max(1, math.ceil(math.log2(len(sample) / counts.sum() * n_vectors / region_size))))
     split_on, split_at = _grow_tree(_coordinates(sample, axes), depth)
 
     def place(column: pa.Array) -> pa.Array:
         matrix = to_matrix(column)
         points, own_prints = _coordinates(matrix, axes), _fingerprints(matrix)
-        nodes = np.ones(len(points), np.int64)
-        for _ in range(depth):
-            nodes = 2 * nodes + (points[np.arange(len(points)), split_on[nodes]] > split_at[nodes])
-        regions = np.where(np.isin(own_prints, copied), copied.searchsorted(own_prints), len(copied) + nodes - 2**depth)
+        leaves = len(copied) + _descend(points, split_on, split_at)
+        regions = np.where(np.isin(own_prints, copied), copied.searchsorted(own_prints), leaves)
         return pa.StructArray.from_arrays([pa.array(regions, pa.int32()), from_matrix(points)], ["region", "point"])
 
     placement = F.arrow_udf(place, "region int, point array<double>")("vector")
@@ -77,6 +75,31 @@ def divide_into_regions(vectors: DataFrame, n_vectors: int, region_size: int) ->
     return placed.drop("point"), _measure(placed, axes, len(copied) + 2**depth)
 
 
+def divide_into_cells(vectors: np.ndarray, cell_size: int) -> tuple[np.ndarray, Boxes]:
+    """``divide_into_regions`` for the vectors in one task: the cell of each, and the cells' boxes."""
+    axes = _principal_axes(vectors)
+    points = _coordinates(vectors, axes)
+    depth = max(0, math.ceil(math.log2(len(vectors) / cell_size)))
+    cells = np.unique(_descend(points, *_grow_tree(points, depth)), return_inverse=True)[1]
+    sizes = np.bincount(cells)
+    in_order, firsts = points[np.argsort(cells)], np.cumsum(sizes) - sizes
+    low, high = np.minimum.reduceat(in_order, firsts), np.maximum.reduceat(in_order, firsts)
+    return cells, Boxes(axes, sizes, low[:, :-1], high[:, :-1], high[:, -1])
+
+
+def _principal_axes(vectors: np.ndarray) -> np.ndarray:
+    centred = vectors - vectors.mean(axis=0)
+    return np.linalg.eigh(centred.T @ centred)[1]
+
+
+def _descend(points: np.ndarray, split_on: np.ndarray, split_at: np.ndarray) -> np.ndarray:
+    """The leaf of ``_grow_tree`` that each point falls into, from 0."""
+    nodes = np.ones(len(points), np.int64)
+    for _ in range(len(split_on).bit_length() - 1):
+        nodes = 2 * nodes + (points[np.arange(len(points)), split_on[nodes]] > split_at[nodes])
+    return nodes - len(split_on)
+
+
 def _fingerprints(vectors: np.ndarray) -> np.ndarray:
     """A number that copies share. Other vectors that happen to share it only widen a box."""
     return vectors.view(np.uint64) @ np.cumprod(np.full(vectors.shape[1], 1_000_003, np.uint64))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.ratings import PAIR
 from reelrank.operators.behaviour import interactions, next_movies, watched_movies
-from reelrank.operators.factorization import AlsConfig, fit_als
+from reelrank.operators.factorization import AlsConfig
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ratings import pair_means
 from reelrank.operators.recommend import top_movies
@@ -26,7 +26,7 @@ def implicit_top_n(spark: SparkSession, data_dir: str, n: int = 10, work_dir: st
     """Recommend unplayed movies from a saved factorisation of play counts."""
     counts = interactions(read_table(spark, data_dir, "watch_events"))
     counts = materialize(counts.selectExpr(*PAIR, "CAST(n_plays AS DOUBLE) AS rating"))
-    model = registry_in(spark, work_dir).get_or_fit("plays", lambda: fit_als(counts, AlsConfig(implicit_alpha=1.0)))
+    model = registry_in(spark, work_dir).fitted("plays", counts, AlsConfig(implicit_alpha=1.0))
     return top_movies(model, counts, n)
 
 

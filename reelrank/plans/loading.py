@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import PAIR
 from reelrank.operators import audit, lookups
 from reelrank.operators.checks import row_counts
+from reelrank.operators.merging import catalogue_changes
 from reelrank.plans.inputs import Expectations, load_inputs
 from reelrank.session import side_by_side
-from reelrank.sources import csv_files, files
+from reelrank.sources import csv_files
 from reelrank.sources.line_archive import archived_movies, restore_files
-from reelrank.sources.tables import SCHEMAS, read_table, read_tables, write_once
+from reelrank.sources.tables import SCHEMAS, read_table, read_tables
 from reelrank.sources.workspace import materialize, new_folder
+from reelrank.stores.deliveries import pending_for
 from reelrank.stores.merged import CurrentRatings, StoredCatalogue
+from reelrank.stores.versioned import VersionedTable
 
 KNOWN_TITLE = "Zelvorath Rising (2018)"
 KNOWN_RATING = (11, 1, 4.5)
@@ -25,17 +28,18 @@ COMPLETE_EXPORT = Expectations(
 )
 
 
-def restored(spark: SparkSession, data_dir: str, archive: str, work_dir: str | None = None) -> str:
-    """The folder with the CSV files of a line archive, which are restored unless ``work_dir`` has them."""
-    path = f"{work_dir}/{archive}" if work_dir else new_folder(spark, archive)
-    return files.once(spark, path, lambda folder: restore_files(read_table(spark, data_dir, archive), folder))
+def restored(lines: DataFrame) -> str:
+    """A new folder in the workspace with the CSV files of a line archive."""
+    folder = new_folder(lines.sparkSession, "delivered")
+    restore_files(lines, folder)
+    return folder
 
 
 def load_and_check(
     spark: SparkSession, data_dir: str, expect: Expectations = COMPLETE_EXPORT, stop_on_failure: bool = False
 ) -> DataFrame:
     """Load the delivered rating and catalogue files and report on row preservation, sizes and known rows."""
-    paths = side_by_side(spark, lambda archive: restored(spark, data_dir, archive), ["rating_lines", "movie_lines"])
+    paths = side_by_side(spark, restored, read_tables(spark, data_dir, "rating_lines", "movie_lines"))
     inputs = load_inputs(spark, *paths, expect, stop_on_failure)
     inputs.release()
     return inputs.checks
@@ -43,44 +47,52 @@ def load_and_check(
 
 def read_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered rating files into typed rows, with null for whatever does not parse."""
-    return csv_files.read_ratings(spark, restored(spark, data_dir, "rating_lines"))
+    return csv_files.read_ratings(spark, restored(read_table(spark, data_dir, "rating_lines")))
 
 
 def read_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered catalogue files into ids and titles, keeping every title exactly as written."""
-    return csv_files.read_movies(spark, restored(spark, data_dir, "movie_lines"))
+    return csv_files.read_movies(spark, restored(read_table(spark, data_dir, "movie_lines")))
 
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write valid rating lines as a typed table, set the others aside with a reason, and return those."""
     work_dir = work_dir or new_folder(spark, "validation")
-    judged = materialize(audit.judge_rating_lines(read_table(spark, data_dir, "rating_lines")))
-    write_once(audit.accepted_rows(judged), f"{work_dir}/accepted")
-    return write_once(audit.rejected_lines(judged), f"{work_dir}/quarantine")
+    place = "file_name string, line_no bigint"
+    accepted = VersionedTable(spark, f"{work_dir}/accepted", f"{place}, {SCHEMAS['ratings']}", ["file_name"])
+    rejected = VersionedTable(spark, f"{work_dir}/quarantine", f"{place}, reason string, line_text string", ["file_name"])
+    for version, lines in pending_for(rejected, read_table(spark, data_dir, "rating_lines")):
+        judged = materialize(audit.judge_rating_lines(lines))
+        accepted.upsert(audit.accepted_rows(judged), version)
+        rejected.upsert(audit.rejected_lines(judged), version)
+    return rejected.written().drop("version")
 
 
 def merged_ratings(spark: SparkSession, data_dir: str, path: str) -> CurrentRatings:
-    """The stored current ratings, with the history as version 0 and the deliveries as version 1."""
+    """The stored current ratings. The history is version 0, and every run that finds new files adds a version."""
     current = CurrentRatings(spark, path)
     current.merge(read_table(spark, data_dir, "ratings"), version=0)
-    current.merge(csv_files.read_ratings(spark, restored(spark, data_dir, "rating_lines"), keep_time=True), version=1)
+    for version, lines in pending_for(current, read_table(spark, data_dir, "rating_lines")):
+        current.merge(csv_files.read_ratings(spark, restored(lines), keep_time=True), version)
     return current
 
 
 def merge_rating_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the delivered files into the current ratings and tell inserted, updated and unchanged pairs apart."""
+    """Upsert new files into the current ratings, and tell pairs that were inserted or updated since the history."""
     current = merged_ratings(spark, data_dir, f"{work_dir or new_folder(spark, 'merge')}/current_ratings")
-    outcome = F.when(F.col("version") == 0, "unchanged").when(F.isnull("replaced_rating"), "inserted")
+    outcome = F.when(F.col("version") == 0, "unchanged").when(F.col("first_version") > 0, "inserted")
     return current.read().select(*PAIR, "rating", "rated_at", outcome.otherwise("updated").alias("outcome"))
 
 
 def merge_catalogue_export(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the catalogue export into the stored catalogue and report what happened to each movie."""
+    """Upsert new export files into the stored catalogue, and report how each movie differs from its first state."""
     catalogue = StoredCatalogue(spark, f"{work_dir or new_folder(spark, 'merge')}/catalogue")
     catalogue.start_from(read_table(spark, data_dir, "movies"))
-    merged = catalogue.merge(archived_movies(read_table(spark, data_dir, "movie_lines")), version=1)
-    outcome = F.when(F.col("version") == merged, F.col("outcome")).otherwise("kept")
-    return catalogue.read().select("movie_id", "title", "genres", outcome.alias("outcome"))
+    for version, lines in pending_for(catalogue, read_table(spark, data_dir, "movie_lines")):
+        catalogue.merge(archived_movies(lines), version)
+    compared = catalogue_changes(catalogue.read(as_of=0), catalogue.read())
+    outcome = F.when(F.col("version") == 0, "kept").otherwise(F.col("outcome"))
+    return compared.select("movie_id", "title", "genres", outcome.alias("outcome"))
 
 
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

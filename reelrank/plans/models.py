@@ -14,7 +14,7 @@ from reelrank.functions.times import instant
 from reelrank.operators import evaluation, selection
 from reelrank.operators.baselines import fit_biases
 from reelrank.operators.convergence import trace_als
-from reelrank.operators.factorization import FactorModel, fit_als, fold_in_users
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, fold_in
 from reelrank.operators.indexing import index_ids
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ratings import global_mean, pair_means
@@ -24,9 +24,9 @@ from reelrank.operators.splitting import Splits, split_by_recency, stored_splits
 from reelrank.plans.splitting import rating_splits
 from reelrank.session import side_by_side
 from reelrank.sources.line_archive import archived_ratings
-from reelrank.sources.tables import literal_table, read_table
-from reelrank.sources.workspace import materialize, materialize_named, new_folder
-from reelrank.stores.registry import ModelRegistry
+from reelrank.sources.tables import literal_table, read_table, read_tables
+from reelrank.sources.workspace import materialize_named, new_folder, store_partitioned
+from reelrank.stores.registry import ModelRegistry, load_model, version_name
 
 LAST_TRAINING = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -36,9 +36,14 @@ def registry_in(spark: SparkSession, work_dir: str | None) -> ModelRegistry:
     return ModelRegistry(spark, f"{work_dir}/models" if work_dir else new_folder(spark, "models"))
 
 
-def history_model(spark: SparkSession, data_dir: str, work_dir: str | None) -> FactorModel:
-    """The saved model of the whole rating history. Jobs that share a work folder fit it only once."""
-    return registry_in(spark, work_dir).get_or_fit("history", lambda: fit_als(read_table(spark, data_dir, "ratings")))
+def serving_model(spark: SparkSession, data_dir: str, work_dir: str | None, model_path: str | None = None) -> FactorModel:
+    """The model or registry at ``model_path``, or else the saved model of the whole rating history.
+
+    Jobs that share a work folder fit the latter only once, and again when the ratings have changed.
+    """
+    if model_path:
+        return load_model(spark, model_path)
+    return registry_in(spark, work_dir).fitted("history", read_table(spark, data_dir, "ratings"))
 
 
 def indexed_rating_matrix(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -48,9 +53,13 @@ def indexed_rating_matrix(spark: SparkSession, data_dir: str, index_dir: str | N
     return index.encode(pair_means(ratings)).select(*PAIR, "user_index", "movie_index", "n_ratings", "rating")
 
 
-def als_fit_factors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Factorise the whole rating matrix, save the model and return its vectors."""
-    return history_model(spark, data_dir, work_dir).vectors
+def als_fit_factors(spark: SparkSession, data_dir: str, work_dir: str | None = None, **settings: object) -> DataFrame:
+    """Factorise the whole rating matrix, save the model and return its vectors.
+
+    ``settings`` are those of ``AlsConfig``.
+    """
+    ratings = read_table(spark, data_dir, "ratings")
+    return registry_in(spark, work_dir).fitted("history", ratings, AlsConfig(**settings)).vectors
 
 
 def train_select_evaluate(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
@@ -105,7 +114,8 @@ def als_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_latest_holdout_error(spark: SparkSession, data_dir: str, ranks: Sequence[int] = RANKS) -> DataFrame:
     """Choose and test a model on each user's most recent movies, which is closer to use than a random hold-out."""
-    splits = Splits.of(materialize(split_by_recency(read_table(spark, data_dir, "ratings")).drop("rated_at")))
+    labelled = split_by_recency(read_table(spark, data_dir, "ratings")).drop("rated_at")
+    splits = Splits.of(store_partitioned(labelled, "split"))
     return selection.train_and_evaluate(splits, ranks).report()
 
 
@@ -131,16 +141,19 @@ def als_retrain_and_promote(
 ) -> DataFrame:
     """Fit a candidate that includes the newer ratings, and put it live only if it beats the serving model.
 
-    Both are judged on all validation rows, with their training mean where they cannot score, so a
-    model gains nothing by knowing fewer users.
+    The serving model is the work folder's live one. If there is none yet, it is fitted to the ratings before
+    ``last_training``. Both are judged on all validation rows, with their training mean where they cannot
+    score, so a model gains nothing by knowing fewer users.
     """
     splits = stored_splits(read_table(spark, data_dir, "ratings"))
     registry = registry_in(spark, work_dir)
     training = {"serving": splits.train.where(F.col("rated_at") < instant(last_training)), "candidate": splits.train}
 
-    def validate(version: str) -> dict[str, object]:
-        model = registry.get_or_fit(version, lambda: fit_als(training[version]))
-        if version == "serving" and registry.live_version() is None:
+    def validate(role: str) -> dict[str, object]:
+        live = registry.live_version() if role == "serving" else None
+        version = live or version_name(role, training[role], AlsConfig())
+        model = registry.get_or_fit(version, lambda: fit_als(training[role]))
+        if role == "serving":
             registry.promote(version)
         mean = F.lit(model.mean_rating).cast("double")
         errors = model.predict(splits.validation).agg(
@@ -148,12 +161,13 @@ def als_retrain_and_promote(
             root_mean_squared_error(F.coalesce("prediction", mean)).alias("rmse"),
             root_mean_squared_error(mean).alias("baseline_rmse"),
         )
-        return {"model": version, "n_fitted": model.n_ratings, **errors.first().asDict()}
+        return {"model": role, "version": version, "n_fitted": model.n_ratings, **errors.first().asDict()}
 
     serving, candidate = side_by_side(spark, validate, training)
-    if None not in (serving["rmse"], candidate["rmse"]) and candidate["rmse"] < serving["rmse"]:
-        registry.promote("candidate")
-    rows = [{**row, "is_live": row["model"] == registry.live_version()} for row in (serving, candidate)]
+    is_contest = serving["version"] != candidate["version"] and None not in (serving["rmse"], candidate["rmse"])
+    winner = candidate if is_contest and candidate["rmse"] < serving["rmse"] else serving
+    registry.promote(winner["version"])
+    rows = [{**row, "is_live": row is winner} for row in (serving, candidate)]
     schema = "model string, n_fitted bigint, n_scored bigint, rmse double, baseline_rmse double, is_live boolean"
     return literal_table(spark, rows, schema)
 
@@ -163,18 +177,18 @@ def als_fold_in_new_users(spark: SparkSession, data_dir: str, work_dir: str | No
 
     Returns the new users' vectors and the movie vectors that they were solved against.
     """
-    work_dir = work_dir or new_folder(spark, "fold_in")
-    model = history_model(spark, data_dir, work_dir)
-    delivered = archived_ratings(read_table(spark, data_dir, "rating_lines"))
-    extended = registry_in(spark, work_dir).get_or_fit("with_new_users", lambda: fold_in_users(model, delivered))
+    ratings, lines = read_tables(spark, data_dir, "ratings", "rating_lines")
+    registry, base = registry_in(spark, work_dir), version_name("history", ratings, AlsConfig())
+    model, delivered = registry.get_or_fit(base, lambda: fit_als(ratings)), archived_ratings(lines)
+    extended = registry.get_or_fit(version_name("with_new_users", delivered, base), lambda: fold_in(model, delivered))
     return extended.vectors.join(model.vectors.where(F.col("side") == "user"), ["side", "id"], "left_anti")
 
 
-def als_score_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def als_score_requests(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Answer a batch of requests from the model as it was saved, and say why a request gets no score."""
-    work_dir = work_dir or new_folder(spark, "scoring")
-    history_model(spark, data_dir, work_dir)
-    model = registry_in(spark, work_dir).find("history")
+    model = serving_model(spark, data_dir, work_dir, model_path)
     scored = model.predict(read_table(spark, data_dir, "score_requests").select("request_id", *PAIR))
     status = F.when(~has_both_ids(), "incomplete").when(F.col("status") == "both_new", "new_user")
     return scored.withColumn("status", status.otherwise(F.col("status")))

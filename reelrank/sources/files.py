@@ -42,6 +42,17 @@ def once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
     return folder
 
 
+def publish_folder(spark: SparkSession, path: str, drafts: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new folder below ``drafts``, which then appears at ``path`` whole or not at all."""
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    draft = f"{drafts}/{uuid.uuid4().hex}"
+    write(draft)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(_locate(spark, draft)[1], target)):
+        raise OSError(f"Could not publish {path}")
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, target = _locate(spark, path)

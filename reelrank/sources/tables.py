@@ -8,8 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources import files
-
 _LINES = "file_name string, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -47,9 +45,3 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None) ->
     """Write a table to a new Parquet folder and return it as read from there."""
     table.write.parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
-
-
-def write_once(table: DataFrame, path: str) -> DataFrame:
-    """Like ``write_table``, but a rerun reads what an earlier run finished and ignores what it left unfinished."""
-    spark = table.sparkSession
-    return spark.read.schema(table.schema).parquet(files.once(spark, path, table.write.parquet))

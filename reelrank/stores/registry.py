@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.operators.factorization import FactorModel
+from reelrank.functions.ratings import PAIR
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als
+from reelrank.operators.ratings import usable_ratings
 from reelrank.sources import files
 
 
+def version_name(label: str, ratings: DataFrame, *settings: object) -> str:
+    """``<label>-<digest>``, which changes with the usable ratings and the settings but not with the rows' order."""
+    row_hash = F.xxhash64(*PAIR, "rating").cast("decimal(20, 0)")
+    content = usable_ratings(ratings).agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{label}-{hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:16]}"
+
+
+def load_model(spark: SparkSession, path: str) -> FactorModel:
+    """The model that was saved at ``path``, or the live one if ``path`` is a registry."""
+    return ModelRegistry(spark, path).live_model() or FactorModel.load(spark, path)
+
+
 class ModelRegistry:
     """A folder of saved models. Promotion is one small file, so a stop leaves the earlier version live."""
 
@@ -25,8 +41,25 @@ class ModelRegistry:
         return FactorModel.load(self.spark, records[0].removesuffix("/model.json")) if records else None
 
     def get_or_fit(self, version: str, fit: Callable[[], FactorModel]) -> FactorModel:
-        """The saved version, or else the result of ``fit``, saved under that name."""
-        return self.find(version) or fit().save(f"{self._folder(version)}/{uuid.uuid4().hex[:8]}")
+        """The saved version, as loaded from storage. If there is none, the result of ``fit`` is saved first."""
+        if model := self.find(version):
+            return model
+        fit().save(f"{self._folder(version)}/{uuid.uuid4().hex[:8]}")
+        return self.find(version)
+
+    def fitted(self, label: str, ratings: DataFrame, config: AlsConfig = AlsConfig()) -> FactorModel:
+        """The model of exactly these ratings and settings, which is fitted only if it is not saved yet."""
+        return self.get_or_fit(version_name(label, ratings, config), lambda: fit_als(ratings, config))
+
+    def versions(self, label: str = "") -> list[str]:
+        """The names of the saved models that begin with ``label``."""
+        records = files.find(self.spark, f"{self.path}/versions", "*/*/model.json")
+        return sorted({name for record in records if (name := record.split("/")[-3]).startswith(label)})
+
+    def live_model(self) -> FactorModel | None:
+        """The model that was promoted last."""
+        version = self.live_version()
+        return self.find(version) if version else None
 
     def live_version(self) -> str | None:
         """The name of the version that was promoted last."""

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelrank.functions.times import micros, micros_between
+from reelrank.functions.times import micros, micros_between, utc_date
 from reelrank.operators.behaviour import SITTING_GAP, sittings, timed_plays
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import top_per_group
+from reelrank.sources.tables import SCHEMAS
 from reelrank.sources.workspace import materialize
 from reelrank.stores.versioned import VersionedTable
-from reelrank.streaming.appending import AppendedTable
 from reelrank.streaming.feeds import for_each_batch
 
 STALE_AFTER = timedelta(hours=24)
@@ -24,21 +24,25 @@ def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def _is_stale(stale_after: timedelta) -> Column:
-    return micros_between("watched_at", "received_at") > micros(stale_after)
-
-
-def stale_plays(events: DataFrame, path: str, stale_after: timedelta = STALE_AFTER) -> AppendedTable:
-    """The events that reached the service too long after the play to count as a trend, as they came."""
-    return AppendedTable(events.where(F.isnotnull("movie_id") & _is_stale(stale_after)), path)
+def _week(time: str) -> Column:
+    return F.floor(F.unix_date(utc_date(time)) / 7)
 
 
 class TrendingPlays(VersionedTable):
-    """The most played movies of every sliding window."""
+    """The most played movies of every sliding window, and in ``stale`` the plays that came too late to count.
+
+    The plays seen and the counts are tables with a folder per week, not streaming state. A batch reads only
+    the weeks that it touches, so its cost does not grow with time, and no watermark ever drops a play.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "window_start timestamp, rank_no int, movie_id bigint, n_plays bigint"
         super().__init__(spark, path, schema, ["window_start"])
+        events, counts = SCHEMAS["watch_events"], "window_start timestamp, movie_id bigint, n_plays bigint"
+        self.stale = VersionedTable(spark, f"{path}/stale", events, ["event_id"])
+        self._seen = VersionedTable(spark, f"{path}/seen", events, ["event_id"], bucket=_week("watched_at"))
+        cell = ["window_start", "movie_id"]
+        self._counts = VersionedTable(spark, f"{path}/counts", counts, cell, bucket=_week("window_start"))
 
     def follow(
         self,
@@ -47,28 +51,33 @@ class TrendingPlays(VersionedTable):
         length: timedelta = timedelta(hours=24),
         slide: timedelta = timedelta(hours=6),
         stale_after: timedelta = STALE_AFTER,
-        forget_after: timedelta | None = None,
     ) -> DataStreamWriter:
-        """Drop repeats and count per window in Spark's state store, then re-rank the windows that changed.
+        """Store each batch's new plays, add them to their windows' counts, and re-rank those windows.
 
-        Counts only grow, so a window's new list is made of its old one and the counts that changed.
-        By default the state is kept for good, so that a play counts whichever batch brings it. If the
-        source guarantees delivery within some time, pass that as ``forget_after`` to bound the state.
+        Counts only grow, so a window's new list is made of its old one and the counts that changed. Every
+        table takes the batch's number as its version, so a batch that is repeated after a stop counts once.
         """
-        plays = events.where(F.isnotnull("movie_id") & ~_is_stale(stale_after))
-        if forget_after is not None:
-            plays = plays.withWatermark("watched_at", _interval(forget_after))
+        is_stale = micros_between("watched_at", "received_at") > micros(stale_after)
         window = F.window("watched_at", _interval(length), _interval(slide))
-        counts = plays.dropDuplicates(["event_id", "watched_at"]).groupBy(window, "movie_id").count()
+        cell = self._counts.keys
+
+        def rerank(batch: DataFrame, batch_id: int) -> None:
+            plays = materialize(batch.dropna(subset=["movie_id", "watched_at"]).dropDuplicates(["event_id"]))
+            unseen = plays.join(self._seen.read(touched_by=plays), "event_id", "left_anti")
+            fresh = self._seen.changes(self._seen.upsert(unseen, batch_id))
+            self.stale.upsert(fresh.where(is_stale), batch_id)
+
+            added = fresh.where(~is_stale).groupBy(window, "movie_id").count()
+            added = materialize(added.selectExpr("window.start AS window_start", "movie_id", "count"))
+            totals = added.join(self._counts.read(touched_by=added), cell, "left")
+            totals = totals.select(*cell, (F.col("count") + F.zeroifnull("n_plays")).alias("n_plays"))
+            changed = self._counts.changes(self._counts.upsert(totals, batch_id)).drop("version")
 
-        def rerank(changed: DataFrame, batch_id: int) -> None:
-            changed = materialize(changed.selectExpr("window.start AS window_start", "movie_id", "count AS n_plays"))
             listed = self.read().join(changed.select("window_start").distinct(), "window_start", "left_semi")
-            merged = listed.select(*changed.columns).union(changed).groupBy("window_start", "movie_id")
-            merged = merged.agg(F.max("n_plays").alias("n_plays"))
+            merged = listed.select(changed.columns).union(changed).groupBy(cell).agg(F.max("n_plays").alias("n_plays"))
             self.upsert(top_per_group(merged, self.keys, [F.desc("n_plays"), "movie_id"], k), batch_id)
 
-        return for_each_batch(counts, self.path, rerank)
+        return for_each_batch(events, self.path, rerank)
 
 
 class Sittings(VersionedTable):

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from reelrank.operators.factorization import FactorModel
+from reelrank.plans.models import registry_in
 from reelrank.plans.shared_sql import SPLITS
 from tests.compare import sql_frame
 
@@ -37,6 +39,12 @@ def model_vectors(vectors: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return vectors_by_id(table[table.side == "user"]), vectors_by_id(table[table.side == "movie"])
 
 
+def saved_model(spark, work_dir: str, label: str) -> FactorModel:
+    """The only model with this label in a work folder."""
+    registry = registry_in(spark, work_dir)
+    return registry.find(*registry.versions(label))
+
+
 def predictions(users: pd.DataFrame, movies: pd.DataFrame, pairs: pd.DataFrame) -> np.ndarray:
     """Dot products for the pairs, NaN where an id has no vector."""
     return (users.reindex(pairs.user_id).to_numpy() * movies.reindex(pairs.movie_id).to_numpy()).sum(axis=1)

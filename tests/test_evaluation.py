@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from reelrank.operators import baselines, evaluation, splitting
-from reelrank.operators.blending import blend
+from reelrank.operators.blending import Signal, blend
 from reelrank.plans.splitting import bias_baseline_rounds, random_split, rating_splits
 from reelrank.sources.tables import read_table
 from tests.brute_force import labelled_ratings, local, rms
@@ -42,8 +42,8 @@ def test_the_error_over_no_rows_is_null(predictions):
 
 
 def test_mean_baseline_uses_the_training_mean_only(predictions):
-    train, test = predictions.where("rating > 3"), predictions.where("rating < 3")
-    assert rows_of(baselines.mean_baseline(train, test)) == [(pytest.approx(rms([2.5, 3.5])), 2)]
+    report = baselines.mean_baseline_per_split(predictions.withColumn("split", F.expr("IF(rating > 3, 'train', 'test')")))
+    assert rows_of(report)[0] == ("test", 2, 4.5, pytest.approx(rms([2.5, 3.5])))
 
 
 def test_stored_offsets_give_the_last_reported_error(spark, small_dir, tmp_path):
@@ -69,15 +69,17 @@ def test_list_metrics(spark):
     ]
 
 
-def test_a_movie_on_two_lists_overtakes_the_leader_of_one(spark):
-    lists = {
-        "a": spark.createDataFrame([(1, 1, 10, 4.9), (1, 2, 11, 4.8)], LISTS),
-        "b": spark.createDataFrame([(1, 1, 11, 0.7), (2, 1, 12, 0.6)], LISTS),
-    }
-    assert rows_of(blend(lists, {"a": 3.0, "b": 2.0}, damping=1.0)) == [
-        (1, 1, 11, 2.0, 4.8, 0.7),
-        (1, 2, 10, 1.5, 4.9, None),
-        (2, 1, 12, 1.0, None, 0.6),
+def test_a_movie_that_is_second_for_every_signal_wins_the_blend(spark):
+    def signal(scores: dict[int, float]) -> Signal:
+        rows = [(movie, 0, score) for movie, score in scores.items()]
+        return Signal(spark.createDataFrame([(1, 0, 1.0)]), spark.createDataFrame(rows), signed=[0])
+
+    signals = {"a": signal({10: 5.0, 11: 4.0, 12: -9.0}), "b": signal({11: 4.0, 12: 5.0})}
+    seen, movies = spark.createDataFrame([], "user_id long, movie_id long"), spark.range(10, 13).toDF("movie_id")
+    assert rows_of(blend(signals, {"a": 1.0, "b": 0.5}, seen, movies)) == [
+        (1, 1, 11, 6.0, 4.0, 4.0),
+        (1, 2, 10, 5.0, 5.0, 0.0),
+        (1, 3, 12, -6.5, -9.0, 5.0),
     ]
 
 

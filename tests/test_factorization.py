@@ -8,9 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelrank.operators import convergence, factorization
-from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, user_vectors_for
-from reelrank.operators.indexing import index_ids
+from reelrank.operators import convergence, least_squares
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, fit_each, vectors_for
 from reelrank.operators.neighbours import similar_movies, similar_users
 from reelrank.operators.recommend import top_movies
 from reelrank.operators.selection import Trial, evaluate, select_best
@@ -31,37 +30,39 @@ def model(splits):
 
 
 @pytest.mark.parametrize("implicit_alpha", [None, 2.0])
-def test_aggregated_half_step_reproduces_mllibs_last_one(splits, implicit_alpha):
+def test_salted_half_step_reproduces_mllibs_last_one(splits, implicit_alpha):
     train = splits.train.where("rating > 0").dropDuplicates(["user_id", "movie_id"]).checkpoint()
     fitted = fit_als(train, AlsConfig(rank=3, max_iter=2, implicit_alpha=implicit_alpha, solver="mllib"))
-    solved = vectors_by_id(local(user_vectors_for(fitted, train)), "user_id")
+    solved = vectors_by_id(local(vectors_for(fitted, train)), "user_id")
     pd.testing.assert_frame_equal(solved, model_vectors(fitted.vectors)[0], atol=1e-4)
 
 
-def test_a_hot_id_switches_to_the_aggregate_solver_which_is_as_good(splits, model, monkeypatch):
-    index = index_ids(splits.train)
-    assert factorization.choose_solver(model.config, index) == "mllib"
-    assert factorization.choose_solver(model.config, replace(index, n_users=2**31)) == "aggregate"
-    monkeypatch.setattr(factorization, "MLLIB_MAX_GROUP", index.largest_group - 1)
-    monkeypatch.delattr(factorization, "ALS")
-    errors = [evaluate(fitted, splits.test).errors for fitted in (model, fit_als(splits.train, model.config))]
-    assert errors[1]["n_scored"] == errors[0]["n_scored"]
-    assert errors[1]["rmse"] < 1.05 * errors[0]["rmse"]
+def test_the_salted_solver_is_as_good_as_mllib(splits, model):
+    rival = fit_als(splits.train, replace(model.config, solver="mllib", n_blocks=2))
+    ours, theirs = (evaluate(fitted, splits.test).errors for fitted in (model, rival))
+    assert ours["n_scored"] == theirs["n_scored"] and ours["rmse"] < 1.05 * theirs["rmse"]
 
 
-@pytest.mark.parametrize("implicit_alpha", [None, 1.0])
-def test_salting_and_shuffling_do_not_change_the_aggregate_solvers_result(splits, monkeypatch, implicit_alpha):
-    config = AlsConfig(rank=2, max_iter=1, solver="aggregate", implicit_alpha=implicit_alpha)
-    plain = fit_als(splits.train, config)
-    monkeypatch.setattr(factorization, "RATINGS_PER_PART", 20)
+def test_size_limits_and_shared_passes_do_not_change_the_vectors(splits, monkeypatch):
+    configs = [AlsConfig(rank=2, max_iter=2), AlsConfig(rank=3, max_iter=2, seed=7, implicit_alpha=1.0)]
+    alone = [fit_als(splits.train, config) for config in configs]
+    monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 20)
     monkeypatch.setattr("reelrank.operators.joins.BROADCAST_BYTES", 0)
-    assert_same_rows(fit_als(splits.train, config).vectors, plain.vectors)
+    for plain, cramped in zip(alone, fit_each(splits.train.repartition(5), configs)):
+        assert_same_rows(cramped.vectors, plain.vectors)
+
+
+def test_identical_rows_of_a_hot_pair_are_divided_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 100)
+    ratings = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS user_id", "7 AS movie_id", "4D AS rating")
+    parts = least_squares.lay_out(ratings, "user_id").rows.groupBy("id", "salt").count()
+    assert local(parts)["count"].max() < 150
 
 
 def test_the_fit_does_not_depend_on_partitioning(splits, model):
     again = fit_als(splits.train.repartition(7), model.config)
     for ours, theirs in zip(model_vectors(again.vectors), model_vectors(model.vectors)):
-        pd.testing.assert_frame_equal(ours, theirs, atol=1e-4)
+        pd.testing.assert_frame_equal(ours, theirs, atol=1e-9)
 
 
 def test_32_bit_ids_work_from_the_fit_to_the_lists(spark):

@@ -64,7 +64,7 @@ def test_results_stay_exact_when_everything_counts_as_large(spark, awkward_dir,
         tiles: {"TILE_BYTES": 16 * 200, "MAX_SHARDS": 2},
         sparse: {"CROWDED": 2},
         matching: {"MAX_COMMON": 5, "COMMON_ABOVE": 25},
-        dense: {"DIRECT_PRODUCTS": 0, "REGION_SIZE": 8},
+        dense: {"DIRECT_PRODUCTS": 0, "REGION_SIZE": 8, "CELL_SIZE": 4},
     }
     for module, values in limits.items():
         for name, value in values.items():

@@ -12,8 +12,9 @@ from reelrank.plans import full_run, models, streams
 from reelrank.plans.popularity_sql import MOST_RATED_MOVIES
 from reelrank.plans.shared_sql import DELIVERED_RATINGS, SPLITS, USABLE
 from reelrank.plans.splitting_sql import BIAS_BASELINE_ROUNDS, MEAN_BASELINE_RMSE
+from reelrank.sources.tables import read_table
 from tests import brute_force
-from tests.brute_force import labelled_ratings, local, model_vectors, predictions, rms
+from tests.brute_force import labelled_ratings, local, model_vectors, predictions, rms, saved_model
 from tests.compare import assert_matches_sql, sql_frame
 
 
@@ -160,25 +161,38 @@ def test_candidate_goes_live_only_if_it_validates_better(spark, sample_dir, tmp_
     registry = models.registry_in(spark, str(tmp_path))
     trains = {"serving": sets["train"][sets["train"].rated_at < models.LAST_TRAINING], "candidate": sets["train"]}
     for name, train in trains.items():
-        predicted = predictions(*model_vectors(registry.find(name).vectors), sets["validation"])
+        predicted = predictions(*model_vectors(saved_model(spark, str(tmp_path), name).vectors), sets["validation"])
         error = rms(np.nan_to_num(predicted, nan=train.rating.mean()) - sets["validation"].rating)
         assert (report.n_fitted[name], report.n_scored[name]) == (len(train), np.isfinite(predicted).sum())
         assert report.rmse[name] == pytest.approx(error) and error < 0.95 * report.baseline_rmse[name]
-    assert report.index[report.is_live].tolist() == [report.rmse.idxmin()] == [registry.live_version()]
+    assert report.index[report.is_live].tolist() == [report.rmse.idxmin()] == [registry.live_version().split("-")[0]]
+
+
+def test_each_retraining_challenges_the_live_model(spark, small_dir, tmp_path):
+    ratings, work_dir = read_table(spark, small_dir, "ratings"), f"{tmp_path}/work"
+    ratings.where("rated_at < '2024-04-01'").write.parquet(f"{tmp_path}/spring/ratings.parquet")
+    first, second, repeated = (
+        local(models.als_retrain_and_promote(spark, data_dir, work_dir)).set_index("model")
+        for data_dir in (f"{tmp_path}/spring", small_dir, small_dir)
+    )
+    assert second.n_fitted["serving"] == first.n_fitted[first.is_live].item() < second.n_fitted["candidate"]
+    assert second.is_live["candidate"] and repeated.is_live["serving"]
+    assert repeated.n_fitted.tolist() == [second.n_fitted["candidate"]] * 2
+    assert len(models.registry_in(spark, work_dir).versions()) == 3
 
 
 def test_failed_retraining_leaves_the_serving_model_live(spark, small_dir, tmp_path, monkeypatch):
     save = models.ModelRegistry.get_or_fit
 
     def fail_on_candidate(registry, version, fit):
-        if version == "candidate":
+        if version.startswith("candidate"):
             raise InterruptedError
         return save(registry, version, fit)
 
     monkeypatch.setattr(models.ModelRegistry, "get_or_fit", fail_on_candidate)
     with pytest.raises(InterruptedError):
         models.als_retrain_and_promote(spark, small_dir, str(tmp_path))
-    assert models.registry_in(spark, str(tmp_path)).live_version() == "serving"
+    assert models.registry_in(spark, str(tmp_path)).live_version().startswith("serving")
 
 
 def test_new_users_are_solved_against_unchanged_movies(spark, on_rated_data, work_dirs):
@@ -193,7 +207,7 @@ def test_new_users_are_solved_against_unchanged_movies(spark, on_rated_data, wor
             delivered[~delivered.user_id.isin(old_users.index)], movies, "user_id", "movie_id"
         )
         pd.testing.assert_frame_equal(users, expected, atol=1e-9)
-        saved, _ = model_vectors(models.registry_in(spark, work_dirs[data_dir]).find("with_new_users").vectors)
+        saved, _ = model_vectors(saved_model(spark, work_dirs[data_dir], "with_new_users").vectors)
         assert saved.equals(pd.concat([old_users, users]).sort_index())
 
     on_rated_data(check)
@@ -239,7 +253,7 @@ def test_monitor_sums_the_frozen_models_errors_by_month(spark, on_all_data, samp
 
     def check(data_dir):
         months = streams.stream_model_error_monitor(spark, data_dir, work_dirs[data_dir]).toArrow()
-        vectors = models.registry_in(spark, work_dirs[data_dir]).find("frozen").vectors.toArrow()
+        vectors = saved_model(spark, work_dirs[data_dir], "frozen").vectors.toArrow()
         assert_matches_sql(months, data_dir, sql, vectors=vectors)
         if data_dir == sample_dir:
             months = months.to_pandas()

@@ -15,12 +15,14 @@ from tests.brute_force import (
     labelled_ratings,
     local,
     model_vectors,
+    predictions,
     rms,
+    saved_model,
     score_matrix,
     user_cosines,
     vectors_by_id,
 )
-from tests.compare import assert_matches_sql, sql_frame
+from tests.compare import assert_matches_sql, assert_same_rows, sql_frame
 
 CATALOGUED = "SELECT movie_id FROM movies WHERE movie_id IS NOT NULL"
 WATCHED = "SELECT DISTINCT user_id, movie_id FROM watch_events WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
@@ -54,6 +56,34 @@ def test_every_user_gets_their_best_unseen_catalogued_movies(spark, on_rated_dat
     on_rated_data(check)
 
 
+def test_titled_lists_come_from_the_model_that_validated_best(spark, on_rated_data, sample_dir, work_dirs):
+    def check(data_dir):
+        result = recommendations.recommend_from_chosen_model(spark, data_dir, work_dir=work_dirs[data_dir])
+        model, ratings, lists = saved_model(spark, work_dirs[data_dir], "chosen"), labelled_ratings(data_dir), local(result)
+        (users, movies), sets = model_vectors(model.vectors), dict(list(ratings.groupby("split")))
+        errors = local(spark.read.parquet(f"{work_dirs[data_dir]}/validation_errors/*")).set_index("model_rank").rmse
+        assert sorted(errors.index) == [4, 8, 12] and set(lists.model_rank) == {errors.idxmin()} == {users.shape[1]}
+        misses = predictions(users, movies, sets["validation"]) - sets["validation"].rating
+        assert errors.min() == pytest.approx(rms(misses.dropna()))
+
+        titles = sql_frame(data_dir, "SELECT movie_id, min(title) AS title FROM movies WHERE movie_id NOTNULL GROUP BY 1")
+        assert len(lists.merge(titles)) == len(lists)
+        movies, rated = movies[movies.index.isin(titles.movie_id)], (ratings.user_id, ratings.movie_id)
+        personal, popular = lists[lists.source == "model"], lists[lists.source == "popular"]
+        assert_best_lists(personal, score_matrix(users, movies, *rated), "user_id", "movie_id", 10)
+        everyone = column_set(data_dir, "SELECT user_id FROM user_accounts") | set(ratings.user_id)
+        per_movie, strangers = sets["train"].groupby("movie_id").rating, sorted(everyone - set(sets["train"].user_id))
+        counts = score_matrix(pd.DataFrame(1.0, strangers, [0]), per_movie.count()[movies.index].to_frame(), *rated)
+        assert_best_lists(popular, counts, "user_id", "movie_id", 10)
+        if data_dir == sample_dir:
+            assert per_movie.mean()[personal.movie_id].mean() > sets["train"].rating.mean() + 0.25
+        else:
+            named = recommendations.recommend_from_chosen_model(spark, data_dir, model_path=f"{work_dirs[data_dir]}/models")
+            assert_same_rows(named, result)
+
+    on_rated_data(check)
+
+
 def test_every_movie_gets_its_best_audience(spark, on_rated_data, sample_dir, work_dirs):
     def check(data_dir):
         lists = local(recommendations.als_audience_per_movie(spark, data_dir, work_dir=work_dirs[data_dir]))
@@ -100,7 +130,7 @@ def test_ranking_quality_counts_hits_among_unseen_movies(spark, sample_dir):
 def test_play_counts_give_personal_lists_of_unplayed_movies(spark, on_rated_data, sample_dir, work_dirs):
     def check(data_dir):
         lists = local(behaviour.implicit_top_n(spark, data_dir, work_dir=work_dirs[data_dir]))
-        users, movies = model_vectors(models.registry_in(spark, work_dirs[data_dir]).find("plays").vectors)
+        users, movies = model_vectors(saved_model(spark, work_dirs[data_dir], "plays").vectors)
         played = sql_frame(data_dir, WATCHED)
         assert (set(users.index), set(movies.index)) == (set(played.user_id), set(played.movie_id))
         assert_best_lists(
@@ -156,13 +186,13 @@ def test_cluster_lists_follow_from_the_assignment(spark, on_all_data, sample_dir
     on_all_data(check)
 
 
-@pytest.mark.parametrize("min_quality", [0.0, 0.9999, 1.0], ids=["approximate", "failed audit", "exact"])
-def test_neighbours_are_true_and_lists_are_full(spark, on_rated_data, monkeypatch, min_quality):
+@pytest.mark.parametrize("exact", [False, True])
+def test_neighbours_are_true_and_few_of_the_best_are_missed(spark, on_rated_data, monkeypatch, exact):
     monkeypatch.setattr("reelrank.operators.search.minhash.BLOCK_SIZE", 128)
 
     def check(data_dir):
         cosines, common = user_cosines(labelled_ratings(data_dir))
-        found = local(neighbours.similar_users(spark, data_dir, min_quality=min_quality))
+        found = local(neighbours.similar_users(spark, data_dir, exact=exact))
         cells = cosines.index.get_indexer(found.user_id), cosines.index.get_indexer(found.neighbour_id)
         np.testing.assert_allclose(found.similarity, cosines.to_numpy()[cells], rtol=1e-9)
         np.testing.assert_array_equal(found.n_common, common.to_numpy()[cells])
@@ -170,8 +200,9 @@ def test_neighbours_are_true_and_lists_are_full(spark, on_rated_data, monkeypatc
         ordered = found.assign(distance=-found.similarity.round(9)).sort_values(["user_id", "distance", "neighbour_id"])
         assert ordered.rank_no.tolist() == (ordered.groupby("user_id").cumcount() + 1).tolist()
         best = np.sort(cosines.to_numpy(), axis=1)[:, -20:]
-        assert len(found) == (best > 0).sum()
-        assert found.similarity.sum() >= (1 - 1e-9 if min_quality else 0.8) * best.sum()
+        assert len(found) == (best > 0).sum() or not exact
+        assert found.user_id.nunique() >= 0.9 * (best > 0).any(axis=1).sum()
+        assert found.similarity.sum() >= (1 - 1e-9 if exact else 0.8) * best.sum()
 
     on_rated_data(check)
 
@@ -214,17 +245,45 @@ def test_neighbour_lists_follow_from_the_neighbours(spark, on_all_data, monkeypa
     on_all_data(check)
 
 
-def test_hybrid_lists_cover_new_users_and_new_movies(spark, on_rated_data):
+def content_cosines(chosen: pd.DataFrame, features: pd.DataFrame, like: pd.DataFrame) -> pd.DataFrame:
+    """Cosines between users' feature counts and movies' features, for the rows and columns of ``like``."""
+    traits = pd.crosstab(features.movie_id, features.feature)
+    profiles = chosen.merge(features).groupby(["user_id", "feature"]).size().unstack(fill_value=0)
+    profiles, traits = (table.div(np.linalg.norm(table, axis=1), axis=0) for table in (profiles, traits))
+    return score_matrix(profiles, traits[profiles.columns]).reindex_like(like).fillna(0)
+
+
+def test_hybrid_lists_equal_a_blend_of_all_scores(spark, on_rated_data, sample_dir, work_dirs):
     def check(data_dir):
-        lists, ratings = local(recommendations.hybrid_top_n(spark, data_dir)), labelled_ratings(data_dir)
-        seen = pd.concat([ratings[["user_id", "movie_id"]], sql_frame(data_dir, WATCHED)])
-        everyone = column_set(data_dir, "SELECT user_id FROM user_accounts") | set(seen.user_id)
-        assert lists.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(everyone, 10)
-        assert lists.merge(seen).empty
-        assert set(lists.movie_id) <= column_set(data_dir, CATALOGUED)
-        assert set(lists.movie_id) - set(ratings.movie_id)
-        assert lists.filter(like="_score").notna().any().all()
-        assert lists[~lists.user_id.isin(seen.user_id)].popularity_score.notna().all()
+        result = recommendations.hybrid_top_n(spark, data_dir, work_dir=work_dirs[data_dir]).toArrow()
+        lists, ratings, watched = result.to_pandas(), labelled_ratings(data_dir), sql_frame(data_dir, WATCHED)
+        seen = pd.concat([ratings[watched.columns], watched])
+        everyone = sorted(column_set(data_dir, "SELECT user_id FROM user_accounts") | set(seen.user_id))
+        zero, mean = pd.DataFrame(0.0, everyone, sorted(column_set(data_dir, CATALOGUED))), ratings.rating.mean()
+
+        users, movies = model_vectors(models.als_fit_factors(spark, data_dir, work_dirs[data_dir]))
+        chosen = pd.concat([ratings[ratings.rating >= 4][watched.columns], watched]).drop_duplicates()
+        genres = sql_frame(data_dir, f"WITH {MOVIE_GENRES} SELECT movie_id, genre AS feature FROM movie_genres")
+        people = sql_frame(data_dir, "SELECT DISTINCT movie_id, person_id AS feature FROM movie_credits WHERE feature NOTNULL")
+        per_movie = ratings.groupby("movie_id").rating
+        signals = {
+            "model": (score_matrix(users, movies) - mean).reindex_like(zero).fillna(0),
+            "genre": content_cosines(chosen, genres, zero),
+            "people": content_cosines(watched, people, zero),
+            "popularity": zero + ((per_movie.sum() + 500 * mean) / (per_movie.count() + 500)).reindex(zero.columns).fillna(mean),
+        }
+        blended = sum(weight * signals[name] for name, weight in recommendations.HYBRID_WEIGHTS.items())
+        unseen = score_matrix(zero.iloc[:, :1], zero.T.iloc[:, :1], seen.user_id, seen.movie_id)
+        assert_best_lists(lists.assign(score=lists.score.round(9)), blended + unseen, "user_id", "movie_id", 10)
+        cells = zero.index.get_indexer(lists.user_id), zero.columns.get_indexer(lists.movie_id)
+        for name, scores in signals.items():
+            np.testing.assert_allclose(lists[f"{name}_score"], scores.to_numpy()[cells], atol=1e-9)
+        assert set(lists.user_id) == set(everyone) > set(seen.user_id)
+        if data_dir == sample_dir:
+            assert set(lists.movie_id) - set(ratings.movie_id)
+        else:
+            longer = recommendations.hybrid_top_n(spark, data_dir, 60, work_dir=work_dirs[data_dir])
+            assert_same_rows(longer.where("rank_no <= 10"), result)
 
     on_rated_data(check)
 
@@ -271,6 +330,7 @@ def test_estimates_beat_the_mean_on_held_out_movies(spark, on_all_data, sample_d
     "job",
     [
         recommendations.als_top_n_all_users,
+        recommendations.recommend_from_chosen_model,
         recommendations.als_audience_per_movie,
         recommendations.als_similar_movies,
         recommendations.als_ranking_quality,

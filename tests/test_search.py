@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelrank.operators import recommend
+from reelrank.operators.factorization import AlsConfig, FactorModel
 from reelrank.operators.search import blocks, dense, matching, minhash, regions, sparse, tiles
 from tests.compare import assert_same_rows
 
@@ -67,7 +69,8 @@ def products(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.n
 
 @pytest.fixture
 def small_regions(monkeypatch):
-    for name, value in {"DIRECT_PRODUCTS": 0, "REGION_SIZE": 16, "SHARD_SIZE": 24, "LANE_SIZE": 40}.items():
+    limits = {"DIRECT_PRODUCTS": 0, "REGION_SIZE": 16, "SHARD_SIZE": 24, "LANE_SIZE": 40, "CELL_SIZE": 6}
+    for name, value in limits.items():
         monkeypatch.setattr(dense, name, value)
 
 
@@ -81,10 +84,12 @@ def dense_case() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return queries, targets, barred
 
 
-@pytest.mark.parametrize("limits", ["direct", "sharded", "regions"])
+@pytest.mark.parametrize("limits", ["direct", "cells", "sharded", "regions"])
 def test_dense_search_is_exact(spark, request, monkeypatch, limits):
     if limits == "regions":
         request.getfixturevalue("small_regions")
+    if limits == "cells":
+        monkeypatch.setattr(dense, "CELL_SIZE", 8)
     if limits == "sharded":
         monkeypatch.setattr(dense, "SHARD_SIZE", 64)
     queries, targets, barred = dense_case()
@@ -98,7 +103,24 @@ def test_dense_search_between_unit_vectors_respects_a_limit(spark, small_regions
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     tables = vector_table(spark, "query_id", vectors), vector_table(spark, "target_id", vectors)
     scores = vectors @ vectors.T
-    assert_same_rows(dense.best_dot_products(*tables, 30, above=0.7), brute_force(scores, scores > 0.7, 30))
+    found = dense.best_dot_products(*tables, 30, admission=dense.Admission(above=0.7))
+    assert_same_rows(found, brute_force(scores, scores > 0.7, 30))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_audiences_with_repeated_vectors_are_the_same_at_every_size(spark, request, large):
+    if large:
+        request.getfixturevalue("small_regions")
+    movies, users, seen = dense_case()
+    users[1::6], seen[4, :200] = [2.0, 2.0, 2.0 + 2e-8], True
+    sides = [
+        vector_table(spark, "id", matrix).selectExpr(f"'{side}' AS side", "id", "1L AS n_ratings", "vector AS factors")
+        for side, matrix in (("user", users), ("movie", movies))
+    ]
+    model = FactorModel(sides[0].union(sides[1]), AlsConfig(rank=3), 3.0, len(users), len(movies), 1)
+    found = recommend.top_users(model, pair_table(spark, seen).toDF("movie_id", "user_id"), 5).drop("score")
+    expected = brute_force(movies @ users.T, ~seen, 5).drop_columns("score")
+    assert_same_rows(found.toDF(*expected.column_names), expected)
 
 
 def test_region_bounds_hold_and_rule_most_regions_out(spark):
@@ -148,9 +170,8 @@ def test_sparse_search_by_weighted_mean(spark, monkeypatch, limits, set_aside):
     queries, targets = np.abs(sparse_matrix(5, 40, 120, 0.02)) + 0.5, sparse_matrix(6, 100, 120, 0.08)
     sums, shared = products(queries, targets)
     means = sums / np.maximum(products(queries, targets * 0 + 1)[0], 1e-9)
-    found = sparse.best_partners(
-        entry_table(spark, queries), entry_table(spark, targets), 95, sparse.Scoring(average=True), set_aside=set_aside
-    )
+    sides = entry_table(spark, queries), entry_table(spark, targets)
+    found = sparse.best_partners(*sides, 95, sparse.Scoring(average=True, any_sign=True), set_aside=set_aside)
     meets = products(np.delete(queries, set_aside, 1), np.delete(targets, set_aside, 1))[1] > 0
     assert_same_rows(found, brute_force(means, meets, 95, n_shared=shared))
 
@@ -169,6 +190,25 @@ def test_only_a_dominant_feature_is_crowded(spark):
     assert sparse.crowded_features(entry_table(spark, sparse_matrix(8, 300, 200, 0.01)), 3) == [0]
 
 
+@pytest.mark.parametrize(("min_shared", "by_family"), [(2, False), (3, True)])
+def test_many_features_that_nearly_all_vectors_have_stay_out_of_the_tiles(spark, request, monkeypatch, min_shared, by_family):
+    if by_family:
+        request.getfixturevalue("small_regions")
+    matrix = np.hstack([sparse_matrix(11, 300, 4, 0.8), sparse_matrix(12, 300, 400, 0.005)])
+    longest_lists = []
+
+    def watched(queries, targets, *arguments, **options):
+        longest_lists.append(max(size for _, size in targets.groupBy("feature").count().collect()))
+        return tiles.cut_into_tiles(queries, targets, *arguments, **options)
+
+    monkeypatch.setattr(sparse, "cut_into_tiles", watched)
+    scores, shared = products(matrix, matrix)
+    allowed = (shared >= min_shared) & (scores > 0) & ~np.eye(300, dtype=bool)
+    found = matching.nearest_vectors(entry_table(spark, matrix), 6, min_shared)
+    assert_same_rows(found, brute_force(scores, allowed, 6, n_shared=shared))
+    assert max(longest_lists) < 15
+
+
 @pytest.mark.parametrize(("max_common", "by_family"), [(64, False), (64, True), (4, False), (4, True)])
 def test_matching_is_exact(spark, request, monkeypatch, max_common, by_family):
     if by_family:
@@ -194,3 +234,10 @@ def test_minhash_search_with_one_block_is_exact_also_for_long_vectors(spark, mon
     allowed = (shared >= 2) & (scores > 0) & ~np.eye(150, dtype=bool)
     found = minhash.likely_partners(entry_table(spark, matrix), 4, 2)
     assert_same_rows(found, brute_force(scores, allowed, 4, n_shared=shared))
+
+
+def test_minhash_comparisons_grow_in_proportion_to_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SIZE", 16)
+    for n_vectors in (100, 1000):
+        every_comparison = minhash.likely_partners(entry_table(spark, np.ones((n_vectors, 2))), 1000, n_orders=2)
+        assert 12 * n_vectors < every_comparison.count() < 2 * 16 * n_vectors
