@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import sketches
-from reelrank.sources.tables import read_table, read_tables, write_once
+from reelrank.sources.tables import read_table, read_tables
 from reelrank.sources.workspace import new_folder
+from reelrank.stores.versioned import publish
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch of the raters per genre and year, and estimate yearly and overall reach from the sketches."""
     yearly = sketches.yearly_rater_sketches(*read_tables(spark, data_dir, "ratings", "movies"))
-    return sketches.distinct_raters(write_once(yearly, f"{work_dir or new_folder(spark, 'reach')}/rater_sketches"))
+    return sketches.distinct_raters(publish(yearly, f"{work_dir or new_folder(spark, 'reach')}/rater_sketches"))
 
 
 def approx_support_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
