@@ -159,9 +159,8 @@ def fold_in(model: FactorModel, ratings: DataFrame, side: str = "user") -> Facto
 
 def _fit_salted(ratings: DataFrame, shape: MatrixShape, configs: Sequence[AlsConfig]) -> list[DataFrame]:
     """Alternate between movies and users, from user vectors that are a hash of the seed and the id."""
-    by_user, by_movie = side_by_side(
-        ratings.sparkSession, lambda side: lay_out(ratings, *side), zip(PAIR, (shape.most_per_user, shape.most_per_movie))
-    )
+    sides = ("user_id", shape.most_per_user), ("movie_id", shape.most_per_movie)
+    by_user, by_movie = side_by_side(ratings.sparkSession, lambda side: lay_out(ratings, *side), sides)
     draws = (f"xxhash64({config.seed}, bigint(user_id), {place})" for config in configs for place in range(config.rank))
     users = F.expr(f"array({', '.join(f'{draw} / pow(2, 64) + 0.5' for draw in draws)})")
     for _ in range(configs[0].max_iter):

@@ -58,9 +58,10 @@ def read_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rating_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write valid rating lines as a typed table, set the others aside with a reason, and return those."""
     work_dir = work_dir or new_folder(spark, "validation")
-    place = "file_name string, line_no bigint"
-    accepted = VersionedTable(spark, f"{work_dir}/accepted", f"{place}, {SCHEMAS['ratings']}", ["file_name"])
-    rejected = VersionedTable(spark, f"{work_dir}/quarantine", f"{place}, reason string, line_text string", ["file_name"])
+    accepted, rejected = (
+        VersionedTable(spark, f"{work_dir}/{name}", f"file_name string, line_no bigint, {columns}", ["file_name"])
+        for name, columns in (("accepted", SCHEMAS["ratings"]), ("quarantine", "reason string, line_text string"))
+    )
     for version, lines in pending_for(rejected, read_table(spark, data_dir, "rating_lines")):
         judged = materialize(audit.judge_rating_lines(lines))
         accepted.upsert(audit.accepted_rows(judged), version)

@@ -36,7 +36,9 @@ def registry_in(spark: SparkSession, work_dir: str | None) -> ModelRegistry:
     return ModelRegistry(spark, f"{work_dir}/models" if work_dir else new_folder(spark, "models"))
 
 
-def serving_model(spark: SparkSession, data_dir: str, work_dir: str | None, model_path: str | None = None) -> FactorModel:
+def serving_model(
+    spark: SparkSession, data_dir: str, work_dir: str | None, model_path: str | None = None
+) -> FactorModel:
     """The model or registry at ``model_path``, or else the saved model of the whole rating history.
 
     Jobs that share a work folder fit the latter only once, and again when the ratings have changed.

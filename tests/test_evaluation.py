@@ -42,7 +42,8 @@ def test_the_error_over_no_rows_is_null(predictions):
 
 
 def test_mean_baseline_uses_the_training_mean_only(predictions):
-    report = baselines.mean_baseline_per_split(predictions.withColumn("split", F.expr("IF(rating > 3, 'train', 'test')")))
+    labelled = predictions.withColumn("split", F.expr("IF(rating > 3, 'train', 'test')"))
+    report = baselines.mean_baseline_per_split(labelled)
     assert rows_of(report)[0] == ("test", 2, 4.5, pytest.approx(rms([2.5, 3.5])))
 
 

@@ -25,6 +25,8 @@ from tests.brute_force import (
 from tests.compare import assert_matches_sql, assert_same_rows, sql_frame
 
 CATALOGUED = "SELECT movie_id FROM movies WHERE movie_id IS NOT NULL"
+TITLES = "SELECT movie_id, min(title) AS title FROM movies WHERE movie_id IS NOT NULL GROUP BY movie_id"
+PEOPLE = "SELECT DISTINCT movie_id, person_id AS feature FROM movie_credits WHERE person_id IS NOT NULL"
 WATCHED = "SELECT DISTINCT user_id, movie_id FROM watch_events WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
 
 FOLDED_LISTS = """
@@ -59,14 +61,15 @@ def test_every_user_gets_their_best_unseen_catalogued_movies(spark, on_rated_dat
 def test_titled_lists_come_from_the_model_that_validated_best(spark, on_rated_data, sample_dir, work_dirs):
     def check(data_dir):
         result = recommendations.recommend_from_chosen_model(spark, data_dir, work_dir=work_dirs[data_dir])
-        model, ratings, lists = saved_model(spark, work_dirs[data_dir], "chosen"), labelled_ratings(data_dir), local(result)
+        model = saved_model(spark, work_dirs[data_dir], "chosen")
+        lists, ratings = local(result), labelled_ratings(data_dir)
         (users, movies), sets = model_vectors(model.vectors), dict(list(ratings.groupby("split")))
         errors = local(spark.read.parquet(f"{work_dirs[data_dir]}/validation_errors/*")).set_index("model_rank").rmse
         assert sorted(errors.index) == [4, 8, 12] and set(lists.model_rank) == {errors.idxmin()} == {users.shape[1]}
         misses = predictions(users, movies, sets["validation"]) - sets["validation"].rating
         assert errors.min() == pytest.approx(rms(misses.dropna()))
 
-        titles = sql_frame(data_dir, "SELECT movie_id, min(title) AS title FROM movies WHERE movie_id NOTNULL GROUP BY 1")
+        titles = sql_frame(data_dir, TITLES)
         assert len(lists.merge(titles)) == len(lists)
         movies, rated = movies[movies.index.isin(titles.movie_id)], (ratings.user_id, ratings.movie_id)
         personal, popular = lists[lists.source == "model"], lists[lists.source == "popular"]
@@ -78,8 +81,8 @@ def test_titled_lists_come_from_the_model_that_validated_best(spark, on_rated_da
         if data_dir == sample_dir:
             assert per_movie.mean()[personal.movie_id].mean() > sets["train"].rating.mean() + 0.25
         else:
-            named = recommendations.recommend_from_chosen_model(spark, data_dir, model_path=f"{work_dirs[data_dir]}/models")
-            assert_same_rows(named, result)
+            saved = f"{work_dirs[data_dir]}/models"
+            assert_same_rows(recommendations.recommend_from_chosen_model(spark, data_dir, model_path=saved), result)
 
     on_rated_data(check)
 
@@ -264,13 +267,14 @@ def test_hybrid_lists_equal_a_blend_of_all_scores(spark, on_rated_data, sample_d
         users, movies = model_vectors(models.als_fit_factors(spark, data_dir, work_dirs[data_dir]))
         chosen = pd.concat([ratings[ratings.rating >= 4][watched.columns], watched]).drop_duplicates()
         genres = sql_frame(data_dir, f"WITH {MOVIE_GENRES} SELECT movie_id, genre AS feature FROM movie_genres")
-        people = sql_frame(data_dir, "SELECT DISTINCT movie_id, person_id AS feature FROM movie_credits WHERE feature NOTNULL")
+        people = sql_frame(data_dir, PEOPLE)
         per_movie = ratings.groupby("movie_id").rating
+        weighted = (per_movie.sum() + 500 * mean) / (per_movie.count() + 500)
         signals = {
             "model": (score_matrix(users, movies) - mean).reindex_like(zero).fillna(0),
             "genre": content_cosines(chosen, genres, zero),
             "people": content_cosines(watched, people, zero),
-            "popularity": zero + ((per_movie.sum() + 500 * mean) / (per_movie.count() + 500)).reindex(zero.columns).fillna(mean),
+            "popularity": zero + weighted.reindex(zero.columns).fillna(mean),
         }
         blended = sum(weight * signals[name] for name, weight in recommendations.HYBRID_WEIGHTS.items())
         unseen = score_matrix(zero.iloc[:, :1], zero.T.iloc[:, :1], seen.user_id, seen.movie_id)

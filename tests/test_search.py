@@ -191,7 +191,7 @@ def test_only_a_dominant_feature_is_crowded(spark):
 
 
 @pytest.mark.parametrize(("min_shared", "by_family"), [(2, False), (3, True)])
-def test_many_features_that_nearly_all_vectors_have_stay_out_of_the_tiles(spark, request, monkeypatch, min_shared, by_family):
+def test_several_crowded_features_stay_out_of_the_tiles(spark, request, monkeypatch, min_shared, by_family):
     if by_family:
         request.getfixturevalue("small_regions")
     matrix = np.hstack([sparse_matrix(11, 300, 4, 0.8), sparse_matrix(12, 300, 400, 0.005)])
