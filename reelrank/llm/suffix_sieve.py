@@ -47,7 +47,7 @@ def _bucketed_entries(batch: pa.RecordBatch, min_words: int, n_buckets: int) ->
     Only one of a slice's equal fingerprints goes to their bucket. The others are known to repeat and
     pass through a bucket chosen by their document, so a passage in every document crowds none.
     """
-    fingerprints, owners, starts = _window_fingerprints(utf8_bytes(batch["text"]), min_words)
+    fingerprints, owners, starts = window_fingerprints(utf8_bytes(batch["text"]), min_words)
     doc_ids = batch["doc_id"].to_numpy()[owners]
     order = np.argsort(fingerprints)
     is_twin = np.diff(fingerprints[order]) == 0
@@ -68,7 +68,7 @@ def _bucketed_entries(batch: pa.RecordBatch, min_words: int, n_buckets: int) ->
     return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "entries": pa.array(packed, pa.binary())})
 
 
-def _window_fingerprints(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_fingerprints(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fingerprint, the text and the start of every run of ``min_words`` words."""
     hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
     n_words = np.array([len(words) for words in hashed])

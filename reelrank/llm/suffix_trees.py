@@ -10,7 +10,7 @@ occurrences. The tree is cut at a fixed depth, and longer repeats are joined up
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.hashing import spread
 from reelrank.llm.batches import ranges, run_starts, text_slices, utf8_bytes, whole_groups
 from reelrank.llm.scratch import attach, fits_broadcast, store
-from reelrank.llm.suffix_sieve import possibly_repeated
+from reelrank.llm.suffix_sieve import possibly_repeated, window_fingerprints
 from reelrank.operators.joins import join_lookup
 
 # A task builds subtrees with about this many leaves at once.
@@ -47,6 +47,9 @@ def maximal_repeats(texts: DataFrame, min_words: int, group_leaves: int = GROUP_
     starts = store(possibly_repeated(texts, min_words), "suffix-starts")
     marked = attach(texts, starts, "doc_id", small=fits_broadcast(starts, 64 + 8 * F.size("starts")))
 
+    def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stretches(batch, min_words) for batch in text_slices(batches))
+
     def cut_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_leaves(batch, min_words) for batch in text_slices(batches, 2**20))
 
@@ -54,9 +57,11 @@ def maximal_repeats(texts: DataFrame, min_words: int, group_leaves: int = GROUP_
         return _deepest_earlier_nodes(group, min_words)
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_joined_up, whole_groups(batches, "doc_id"))
+        return (_joined_up(matches.columns) for matches in whole_groups(batches, "doc_id"))
 
-    leaves = store(marked.mapInArrow(cut_leaves, f"{REPEATS}, suffix string"), "leaves")
+    stretches = marked.mapInArrow(cut_stretches, "doc_id bigint, start int, text string, likeness bigint")
+    stretches = stretches.hint("rebalance", "likeness").sortWithinPartitions("likeness")
+    leaves = store(stretches.mapInArrow(cut_leaves, f"{REPEATS}, suffix string"), "leaves")
     unsettled = leaves.where(F.isnull("source_id")).select("doc_id", "start", "suffix")
     n_groups = max(math.ceil(unsettled.count() / group_leaves), 1)
     divided, at_crowded_nodes = _divide_by_prefix(unsettled, min_words, group_leaves)
@@ -68,32 +73,51 @@ def maximal_repeats(texts: DataFrame, min_words: int, group_leaves: int = GROUP_
     return matches.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(join_up, REPEATS)
 
 
-def _leaves(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The suffixes at ``starts``, cut at the tree's depth or where the sieve has shown that no repeat goes on.
+def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """The words under each run of consecutive ``starts``, joined by spaces. No repeat reaches beyond its stretch.
 
-    Equal suffixes of a slice are one leaf. Only its earliest document takes it to the tree; the others
-    already have their source, and leave their words behind.
+    ``likeness`` is a stretch's smallest fingerprint, which copies share and overlapping stretches often do.
     """
-    batch = batch.sort_by("doc_id")
-    suffixes, lengths = [], []
-    for text, listed in zip(utf8_bytes(batch["text"]), batch["starts"]):
+    doc_ids, firsts, texts = [], [], []
+    for doc_id, text, listed in zip(batch["doc_id"].to_pylist(), utf8_bytes(batch["text"]), batch["starts"]):
         words, starts = text.split(), listed.values.to_numpy()
-        spaced, offsets = b" ".join(words), np.cumsum([0, *map(len, words)]) + np.arange(len(words) + 1)
-        run_ends = np.append(run_starts(starts - np.arange(len(starts))), len(starts))
-        last_in_run = np.repeat(starts[run_ends[1:] - 1], np.diff(run_ends))
-        lengths.append(min_words + np.minimum(last_in_run - starts, EXTRA_DEPTH))
-        ends = offsets[starts + lengths[-1]] - 1
-        suffixes += [spaced[begin:end] for begin, end in zip(offsets[starts].tolist(), ends.tolist())]
-
-    doc_ids = np.repeat(batch["doc_id"].to_numpy(), pc.list_value_length(batch["starts"]).to_numpy())
-    starts = batch["starts"].flatten().to_numpy()
-    suffixes = pa.array(suffixes, pa.binary()).view(pa.string())
+        for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+            doc_ids.append(doc_id)
+            firsts.append(run[0])
+            texts.append(b" ".join(words[run[0] : run[-1] + min_words]))
+    fingerprints, owners, _ = window_fingerprints(texts, min_words)
+    likeness = np.minimum.reduceat(fingerprints, run_starts(owners)).view(np.int64)
+    texts = pa.array(texts, pa.binary()).view(pa.string())
+    return pa.record_batch({"doc_id": doc_ids, "start": np.array(firsts), "text": texts, "likeness": likeness})
+
+
+def _leaves(stretches: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """The suffixes of some stretches, cut at the tree's depth.
+
+    Equal suffixes of a slice are one leaf, which only its earliest document takes to the tree. The others
+    already have their source and leave their words behind. That is why alike stretches are sliced together.
+    """
+    stretches = stretches.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    spaced = b" " + b" ".join(utf8_bytes(stretches["text"])) + b" "
+    spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
+    n_words = pc.count_substring(stretches["text"], " ").to_numpy() + 1
+    n_suffixes = n_words - min_words + 1
+    owners, within = np.repeat(np.arange(len(stretches)), n_suffixes), ranges(0, n_suffixes).astype(np.int32)
+    doc_ids, starts = stretches["doc_id"].to_numpy()[owners], stretches["start"].to_numpy()[owners] + within
+    lengths = np.minimum(n_words[owners] - within, min_words + EXTRA_DEPTH)
+    first_words = (np.cumsum(n_words) - n_words)[owners] + within
+    bounds = map(slice, (spaces[first_words] + 1).tolist(), spaces[first_words + lengths].tolist())
+    suffixes = pa.array([spaced[bound] for bound in bounds], pa.binary()).view(pa.string())
+
     codes = suffixes.dictionary_encode().indices.to_numpy()
     earliest = np.unique(codes, return_index=True)[1][codes]
     is_open = doc_ids[earliest] == doc_ids
-    sources = [pa.array(values[earliest], mask=is_open) for values in (doc_ids, starts)]
-    columns = [doc_ids, starts, np.concatenate(lengths), *sources, pc.if_else(is_open, suffixes, None)]
-    return pa.record_batch(columns, names=[*_COLUMNS, "suffix"])
+    columns = [doc_ids, starts, lengths, doc_ids[earliest], starts[earliest]]
+    settled = _joined_up([values[~is_open] for values in columns])
+    settled = settled.append_column("suffix", pa.nulls(len(settled), pa.string()))
+    no_source = [pa.nulls(is_open.sum(), kind) for kind in (pa.int64(), pa.int32())]
+    unsettled = [doc_ids[is_open], starts[is_open], lengths[is_open], *no_source, suffixes.filter(is_open)]
+    return pa.concat_batches([settled, pa.record_batch(unsettled, schema=settled.schema)])
 
 
 def _divide_by_prefix(leaves: DataFrame, min_words: int, group_leaves: int) -> tuple[DataFrame, DataFrame | None]:
@@ -152,17 +176,17 @@ def _sorted_leaves(suffixes: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarr
     return order, np.append(0, ((labels[1:] != labels[:-1]) | (labels[1:] < 0)).argmax(axis=1))
 
 
-def _joined_up(matches: pa.Table) -> pa.RecordBatch:
-    """Join matches that go on word by word in both documents, and drop repeats that lie inside another."""
-    order = np.lexsort([matches[name].to_numpy() for name in ("start", "doc_id")])
-    doc_ids, starts, lengths, source_ids, source_starts = (matches[name].to_numpy()[order] for name in _COLUMNS)
+def _joined_up(matches: Sequence[np.ndarray | pa.ChunkedArray]) -> pa.RecordBatch:
+    """Join matches that go on from each other in both documents, and drop repeats that lie inside another."""
+    order = np.lexsort([matches[1], matches[0]])
+    doc_ids, starts, lengths, source_ids, source_starts = (np.asarray(column)[order] for column in matches)
     same_documents = (doc_ids[1:] == doc_ids[:-1]) & (source_ids[1:] == source_ids[:-1])
-    goes_on = same_documents & (np.diff(starts) == 1) & (np.diff(source_starts) == 1)
-    heads = np.flatnonzero(np.append(True, ~goes_on))
+    goes_on = same_documents & (np.diff(starts) == np.diff(source_starts)) & (np.diff(starts) <= lengths[:-1])
+    heads = np.flatnonzero(np.append(True, ~goes_on)[: len(order)])
     ends = np.maximum.reduceat(starts + lengths, heads)
 
     reach = (np.unique(doc_ids[heads], return_inverse=True)[1] << 32) + ends
-    is_maximal = np.append(True, reach[1:] > np.maximum.accumulate(reach)[:-1])
-    heads, ends = heads[is_maximal], ends[is_maximal]
+    maximal = run_starts(np.maximum.accumulate(reach))
+    heads, ends = heads[maximal], ends[maximal]
     columns = [doc_ids[heads], starts[heads], ends - starts[heads], source_ids[heads], source_starts[heads]]
     return pa.record_batch(columns, names=_COLUMNS)
