@@ -8,24 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from reelrank.llm.batches import cuts_by_weight, split_words, text_slices
+from reelrank.llm.batches import text_slices
 from reelrank.llm.corpus import documents
+from reelrank.llm.word_memo import WordMemo
 
 # Ids travel between operators as little-endian unsigned 32-bit integers in one binary value.
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker stops remembering new words once they and their ids take this much memory.
-MEMO_BYTES = 96 * 2**20
-
 _SLICE_BYTES = 8 * 2**20
-_BYTES_PER_CALL = 2**17
-
-_SPACING_PROBE = " It's  one\ttext,\r\nin 2 lines\x0b\u0301and\x0cΟΔΟΣ more . "
 
 
 @dataclass(frozen=True)
@@ -47,7 +41,7 @@ class Encoder:
         """For slices of ``doc_id, text``: their ids, all their tokens, and the offsets that divide those."""
         state = self.shared.value
         if "memo" not in state:
-            state["memo"] = _WordMemo(state["definition"])
+            state["memo"] = WordMemo(state["definition"])
         for batch in text_slices(batches, _SLICE_BYTES):
             tokens, offsets = state["memo"].encode(batch["text"])
             yield batch["doc_id"], np.insert(tokens, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
@@ -69,46 +63,3 @@ def tokenize(
             yield pa.record_batch({"doc_id": doc_ids, "ids": pa.array(packed, pa.binary())})
 
     return documents(docs, id_col, text_col).mapInArrow(encode, "doc_id bigint, ids binary")
-
-
-class _WordMemo:
-    """Encodes each distinct word once, if the tokenizer drops white space; otherwise encodes whole texts."""
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        probe = pa.array([_SPACING_PROBE])
-        self.by_word = self._ids(probe).flatten() == self._ids(split_words(probe)[0]).flatten()
-        self.words = pa.array([], pa.string())
-        self.ids = self._ids(self.words)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, and the offsets at which each text begins and the last one ends."""
-        if not self.by_word:
-            ids = self._ids(texts)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words, counts = split_words(texts)
-        coded = words.dictionary_encode()
-        ids = self._remembered(coded.dictionary.cast(pa.string())).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
-
-    def _remembered(self, distinct: pa.Array) -> pa.ListArray:
-        # Looking the memo up in the slice, not the reverse, builds the hash table on the smaller side.
-        in_slice = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[in_slice[in_slice >= 0]] = np.flatnonzero(in_slice >= 0)
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new_words))
-
-        ids = pa.concat_arrays([self.ids, self._ids(new_words)])
-        if self.words.nbytes + new_words.nbytes + ids.nbytes <= MEMO_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
-        return ids.take(places)
-
-    def _ids(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for cut in cuts_by_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(texts[cut].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)

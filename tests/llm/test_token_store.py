@@ -3,7 +3,9 @@
 import io
 import itertools
 import os
+import random
 import struct
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 import xxhash
 import zstandard
 
-from reelrank.llm import tokenization
+from reelrank.llm import tokenization, word_memo
 from reelrank.llm.queries import default_tokenizer
 from reelrank.llm.seekable import SeekableFile, write_frames
 from reelrank.llm.token_store import TokenStore
@@ -62,10 +64,18 @@ def test_a_damaged_frame_fails_alone():
             SeekableFile(pa.BufferReader(cut_short))
 
 
-@pytest.mark.parametrize("memo_bytes", [0, 3000, tokenization.MEMO_BYTES])
+@pytest.mark.parametrize("memo_bytes", [0, 3000, word_memo.MEMO_BYTES])
 def test_remembered_words_encode_like_whole_texts(spark, monkeypatch, memo_bytes):
-    monkeypatch.setattr(tokenization, "MEMO_BYTES", memo_bytes)
+    monkeypatch.setattr(word_memo, "MEMO_BYTES", memo_bytes)
     batches = [pa.record_batch({"doc_id": [doc_id], "text": [text or ""]}) for doc_id, text in ROWS * 2]
     encoded = tokenization.Encoder.from_file(spark, default_tokenizer(), 1).encode(batches)
     expected = list(plain.token_ids(dict(ROWS), default_tokenizer(), 1).values())
     assert [tokens.tolist() for _, tokens, _ in encoded] == expected * 2
+
+
+def test_shortcuts_change_no_id_of_random_text():
+    draw, characters = random.Random(1), [*map(chr, range(400)), *"  \n''.,!?ssttaeEÉ" * 25, "ẞ", "\u0301", "</w>"]
+    texts = {number: "".join(draw.choices(characters, k=200)) for number in range(500)}
+    tokens, offsets = word_memo.WordMemo(Path(default_tokenizer()).read_text()).encode(pa.array(texts.values()))
+    expected = plain.token_ids(texts, default_tokenizer(), 1)
+    assert [[*ids.tolist(), 1] for ids in np.split(tokens, offsets[1:-1])] == list(expected.values())
