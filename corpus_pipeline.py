@@ -9,7 +9,6 @@ rows that share an id are one document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import read_corpus
 from reelrank.llm.decontamination import drop_contaminated
@@ -33,8 +32,8 @@ def remove_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The first document with a template keeps it. All lines of a much copied text recur, and one of its
     copies must reach the next stage whole.
     """
-    cleaned = drop_template_lines(docs, settings=TemplateSettings(keep_first=True))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    length_col = "n_chars" if "n_chars" in docs.columns else None
+    return drop_template_lines(docs, settings=TemplateSettings(keep_first=True), length_col=length_col)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Small helpers for the Arrow batches that tasks work on."""
+"""Helpers for the Arrow batches of texts that tasks work on."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.functions.arrays import run_starts
+
 SLICE_BYTES = 4 * 2**20
 
 
@@ -24,19 +26,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch[cut]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by ``key``, so that no key is divided between two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        last_start = run_starts(batch[key].to_numpy())[-1]
-        if last_start:
-            yield pa.Table.from_batches([*held, batch[:last_start]])
-            held = []
-        held.append(batch[last_start:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, in order, and how many each text has."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -51,13 +40,6 @@ def utf8_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The places where a run of equal values begins."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(begins)
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``arange(start, start + length)`` for every pair, joined end to end."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+def as_strings(texts: Sequence[bytes]) -> pa.StringArray:
+    """The reverse of ``utf8_bytes``."""
+    return pa.array(texts, pa.binary()).view(pa.string())

@@ -11,7 +11,7 @@ _MAX_STEPS = 20
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item, from 0. Longest first, each goes to the fullest bin that has room; ties keep their order."""
+    """The bin of each item, from 0. Longest first, and ties in their order, each goes to the fullest with room."""
     bins, n_bins = np.empty(len(lengths), np.int64), 0
     rooms: list[int] = []
     bins_with_room: defaultdict[int, list[int]] = defaultdict(list)

@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.scratch import attach, fits_broadcast, store
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the columns that it has; ``SCHEMAS`` lists the usual ones."""
+    """Read ``<data_dir>/<name>.parquet`` with whatever columns it has, so that extra ones pass through."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -30,8 +23,8 @@ def ascii_lower(text: Column | str) -> Column:
 def documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, text`` with one row per id and no nulls.
 
-    A row without an id is left out, and a null text is empty. Of rows that share an id, the one with
-    the greatest text in byte order stands for all.
+    Ids are whole numbers. A row without one is left out, and a null text is empty. Of rows that share
+    an id, the one with the greatest text in byte order stands for all.
     """
     return whole_rows(docs.select(id_col, text_col), id_col, text_col).select("doc_id", "text")
 

@@ -48,7 +48,8 @@ def logits_with_gradient(
     def backward(d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
         d_verdicts = attention * d_logits
         d_relevance = d_verdicts * (verdicts - result)
-        d_states = weights["output"][:, None] * d_verdicts[:, None] + weights["attention"][:, None] * d_relevance[:, None]
+        d_states = weights["output"][:, None] * d_verdicts[:, None]
+        d_states += weights["attention"][:, None] * d_relevance[:, None]
         forwards, backwards = np.split(d_states, 2, axis=1)
         d_driven, d_echoed = _through_time(weights, steps, np.stack([forwards, backwards[::-1]], axis=1))
         d_inputs = weights["input"].mT @ d_driven

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import ranges, whole_groups
 from reelrank.functions.hashing import spread
-from reelrank.llm.batches import cuts_by_weight, ranges, whole_groups
+from reelrank.llm.batches import cuts_by_weight
 from reelrank.llm.scratch import attach, store
 
 BITS = 64

@@ -58,11 +58,13 @@ def drop_template_lines(
     text_col: str = "text",
     settings: TemplateSettings = TemplateSettings(),
     dropped_col: str | None = None,
+    length_col: str | None = None,
 ) -> DataFrame:
     """Every document with all of its columns, and with the ``template_lines`` taken out of its text.
 
     The other lines stay byte for byte, blank ones too. A null text stays null, and a text that loses every
-    line is empty. ``dropped_col`` names a column, new or replaced, for the numbers of the dropped lines.
+    line is empty. ``dropped_col`` names a column, new or replaced, for the numbers of the dropped lines,
+    and ``length_col`` one with the text's length in characters, to bring up to date where lines were dropped.
     Rows without an id are left out, and rows that share an id are one document.
     """
     rows = whole_rows(docs, id_col, text_col)
@@ -75,6 +77,9 @@ def drop_template_lines(
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.array_join(F.transform(kept_numbers, lambda line_no: F.get("lines", line_no)), "\n")
     row = F.col("row").withField(f"`{text_col}`", F.when(F.isnull("dropped"), original).otherwise(kept))
+    if length_col:
+        length = F.when(F.isnull("dropped"), F.col("row").getField(length_col)).otherwise(F.length(kept))
+        row = row.withField(f"`{length_col}`", length)
     if dropped_col:
         row = row.withField(f"`{dropped_col}`", F.coalesce("dropped", F.array()))
     return marked.select(row.alias("row")).select("row.*")
@@ -82,7 +87,8 @@ def drop_template_lines(
 
 def _template_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", F.inline(F.array(F.struct(_masked_tokens(F.col("line")).alias("tokens")))))
+    # As the output of a generator, the tokens are computed once, not again in every filter that uses them.
+    lines = lines.select("doc_id", "line_no", F.explode(F.array(_masked_tokens(F.col("line")))).alias("tokens"))
     lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, settings.leading_tokens)))
 
     # No template of a leaf can be in more documents than the leaf has lines, which rules most prose out.

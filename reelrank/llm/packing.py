@@ -60,7 +60,8 @@ def cut_into_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` from ``doc_id, ids``. All but a document's last piece are full."""
     width = ID_TYPE.itemsize
     starts = F.sequence(F.lit(0), F.expr(f"octet_length(ids) DIV {width}") - 1, F.lit(capacity))
-    pieces = tokens.where(F.octet_length("ids") > 0).select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
+    pieces = tokens.where(F.octet_length("ids") > 0)
+    pieces = pieces.select("doc_id", "ids", F.posexplode(starts).alias("piece", "start"))
     pieces = pieces.withColumn("ids", F.substring("ids", (F.col("start") * width + 1).cast("int"), capacity * width))
     return pieces.select(*_PIECE, "start", F.expr(f"octet_length(ids) DIV {width}").alias("length"), "ids")
 

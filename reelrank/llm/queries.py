@@ -89,8 +89,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 
 def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text without its boilerplate lines, with the number of lines that it lost."""
-    cleaned = drop_template_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), dropped_col="gone")
-    return cleaned.select("doc_id", "text", F.size("gone").cast("long").alias("n_dropped_lines"))
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = drop_template_lines(docs, dropped_col="dropped")
+    return cleaned.select("doc_id", "text", F.size("dropped").cast("long").alias("n_dropped_lines"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

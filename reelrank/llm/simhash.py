@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits."""
+"""Group near duplicates by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import text_slices, utf8_bytes
+from reelrank.llm.batches import as_strings, text_slices, utf8_bytes
 from reelrank.llm.corpus import documents
 from reelrank.llm.scratch import attach, fits_broadcast, store
 from reelrank.llm.suffix_trees import GROUP_LEAVES, maximal_repeats
@@ -42,7 +42,7 @@ def remove_repeats(
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts, n_words, n_removed = zip(*map(_cut, utf8_bytes(batch["text"]), batch["spans"].to_pylist()))
-        texts = pa.array(texts, pa.binary()).view(pa.string())
+        texts = as_strings(texts)
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts, "n_words": n_words, "n_removed": n_removed})
 
 

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import ranges, run_starts, text_slices, utf8_bytes
+from reelrank.functions.arrays import ranges, run_starts
+from reelrank.llm.batches import text_slices, utf8_bytes
 
 # The fingerprints of about this many bytes of text meet in one bucket.
 BUCKET_BYTES = 6 * 2**20
@@ -64,8 +65,8 @@ def _bucketed_entries(batch: pa.RecordBatch, min_words: int, n_buckets: int) ->
     # Stored byte plane by byte plane, ids and positions compress to a fraction of their size.
     compressor = zstandard.ZstdCompressor(level=1)
     rows = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).take(order, axis=0)
-    packed = [compressor.compress(part.T.tobytes()) for part in np.split(rows, firsts)[1:]]
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "entries": pa.array(packed, pa.binary())})
+    packed = pa.array([compressor.compress(part.T.tobytes()) for part in np.split(rows, firsts)[1:]], pa.binary())
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "entries": packed})
 
 
 def window_fingerprints(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import ranges, run_starts, whole_groups
 from reelrank.functions.hashing import spread
-from reelrank.llm.batches import ranges, run_starts, text_slices, utf8_bytes, whole_groups
+from reelrank.llm.batches import as_strings, text_slices, utf8_bytes
 from reelrank.llm.scratch import attach, fits_broadcast, store
 from reelrank.llm.suffix_sieve import possibly_repeated, window_fingerprints
 from reelrank.operators.joins import join_lookup
@@ -87,7 +88,7 @@ def _stretches(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
             texts.append(b" ".join(words[run[0] : run[-1] + min_words]))
     fingerprints, owners, _ = window_fingerprints(texts, min_words)
     likeness = np.minimum.reduceat(fingerprints, run_starts(owners)).view(np.int64)
-    texts = pa.array(texts, pa.binary()).view(pa.string())
+    texts = as_strings(texts)
     return pa.record_batch({"doc_id": doc_ids, "start": np.array(firsts), "text": texts, "likeness": likeness})
 
 
@@ -107,7 +108,7 @@ def _leaves(stretches: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     lengths = np.minimum(n_words[owners] - within, min_words + EXTRA_DEPTH)
     first_words = (np.cumsum(n_words) - n_words)[owners] + within
     bounds = map(slice, (spaces[first_words] + 1).tolist(), spaces[first_words + lengths].tolist())
-    suffixes = pa.array([spaced[bound] for bound in bounds], pa.binary()).view(pa.string())
+    suffixes = as_strings([spaced[bound] for bound in bounds])
 
     codes = suffixes.dictionary_encode().indices.to_numpy()
     earliest = np.unique(codes, return_index=True)[1][codes]
@@ -157,8 +158,8 @@ def _deepest_earlier_nodes(group: pa.Table, min_words: int) -> pa.Table:
         is_copy = doc_ids[earliest] < doc_ids[order]
         lengths[is_copy], sources[is_copy] = depth, earliest[is_copy]
 
-    copies, sources = order[lengths > 0], sources[lengths > 0]
-    return pa.table([doc_ids[copies], starts[copies], lengths[lengths > 0], doc_ids[sources], starts[sources]], _COLUMNS)
+    copies, sources, lengths = order[lengths > 0], sources[lengths > 0], lengths[lengths > 0]
+    return pa.table([doc_ids[copies], starts[copies], lengths, doc_ids[sources], starts[sources]], _COLUMNS)
 
 
 def _sorted_leaves(suffixes: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:

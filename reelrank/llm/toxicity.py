@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import ranges, run_starts
 from reelrank.llm import gru
-from reelrank.llm.batches import SLICE_BYTES, cuts_by_weight, ranges, run_starts
+from reelrank.llm.batches import SLICE_BYTES, cuts_by_weight
 from reelrank.llm.corpus import documents
 from reelrank.llm.scratch import store
 from reelrank.llm.word_inputs import Inputs, Vocabulary, Words

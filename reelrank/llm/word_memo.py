@@ -88,7 +88,8 @@ class _PlainWords:
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._word_ends = [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self._word_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         self.is_possible = bool(suffix) and not any(re.fullmatch(f"[{_LETTERS}{_MARKS}]+", token) for token in added)
 

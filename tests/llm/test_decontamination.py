@@ -30,7 +30,7 @@ def test_a_stored_index_finds_exact_and_proximity_matches(spark, tmp_path):
     phrases = table(spark, [(7, "A b, rare c d"), (8, None)], "phrase_id bigint, text string")
     assert by_id(index.search(phrases, slack=1).drop("phrase_id")) == {0: (29, 33, 0), 1: (28, 33, 1), 3: (28, 32, 1)}
 
-    report = contamination(index, phrases.withColumnRenamed("phrase_id", "item_id"), slack=2).orderBy("doc_id").collect()
+    report = contamination(index, phrases.toDF("item_id", "text"), slack=2).orderBy("doc_id").collect()
     assert [(row.items, row.near_items) for row in report] == [(["7"], []), *[([], ["7"])] * 3, *[([], [])] * 2]
 
 

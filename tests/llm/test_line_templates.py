@@ -11,10 +11,8 @@ from tests.llm.samples import ODD_TEXTS, by_id, prose, table, untidy
 
 
 def test_variable_fields_are_generalised_and_prose_stays(spark):
-    rows = [
-        (seed, f"Posted by {prose(seed, 1)} on {seed}/3/2024 in {'abc'[seed % 3]}\nPosted by {prose(seed + 99, 5)}\n{seed}")
-        for seed in range(30)
-    ]
+    bylines = [f"Posted by {prose(seed, 1)} on {seed}/3/2024 in {'abc'[seed % 3]}" for seed in range(30)]
+    rows = [(seed, f"{byline}\nPosted by {prose(seed + 99, 5)}\n{seed}") for seed, byline in enumerate(bylines)]
     found = template_lines(table(spark, rows)).select("doc_id", "line_no", "template", "n_documents")
     assert by_id(found) == dict.fromkeys(range(30), (0, "Posted by <*> on <*> in <*>", 30))
 

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
-from reelrank.llm.corpus import SCHEMAS
+from reelrank.llm.__main__ import main
 from reelrank.llm.line_templates import TemplateSettings
 from reelrank.session import side_by_side
 from tests.compare import assert_matches_sql
@@ -18,6 +18,8 @@ from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, untidy
 from tests.llm.test_packing import sequences_of
 
+TABLES = ("documents", "pages", "labels", "benchmark")
+
 
 def read(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
@@ -36,7 +38,7 @@ def crc(ids: list[int]) -> int:
     ["url_verdicts", "benchmark_overlap", "archived_pages", "exact_duplicate_groups", "repeated_passage_removal"],
 )
 def test_job_matches_its_sql(spark, small_dir, name):
-    tables = {table: read(small_dir, table) for table in SCHEMAS}
+    tables = {table: read(small_dir, table) for table in TABLES}
     result = getattr(queries, name)(spark, small_dir).drop("n_near_items")
     assert_matches_sql(result, small_dir, getattr(queries_sql, name.upper()), **tables)
 
@@ -91,14 +93,20 @@ def test_each_stage_of_the_pipeline_decides_on_its_own_input(spark, sample_dir,
 
 def test_every_stage_takes_untidy_rows(spark, small_dir):
     rows = [(number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
-    docs = untidy(spark, rows, SCHEMAS["documents"])
+    docs = untidy(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     results = side_by_side(spark, lambda stage: stage[1](spark, docs, small_dir).toArrow(), corpus_pipeline.STAGES)
     assert all(result.column_names == docs.columns for result in results[:-1])
     assert [len(set(result["doc_id"].to_pylist()) - {None}) for result in results] == [12, 12, 10, 12, 12]
 
 
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
-    for name in SCHEMAS:
+    for name in TABLES:
         pq.write_table(read(small_dir, name)[:0], tmp_path / f"{name}.parquet")
     jobs = [*queries.JOBS, corpus_pipeline.run]
     assert side_by_side(spark, lambda job: job(spark, str(tmp_path)).collect(), jobs) == [[]] * len(jobs)
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["archived_pages", small_dir, "--set", f"output_dir={tmp_path}/archive", "--output", f"{tmp_path}/report"])
+    assert pq.read_table(tmp_path / "report").num_rows == read(small_dir, "pages").num_rows
+    assert list(tmp_path.glob("archive/files/*.warc.zst"))

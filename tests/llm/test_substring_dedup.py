@@ -26,9 +26,10 @@ def test_removal_equals_brute_force(spark):
     found = by_id(remove_repeats(untidy(spark, rows)))
     assert set(found) == set(removed)
     for doc_id, text in rows:
-        kept = [word for place, word in enumerate(plain.words(text)) if place not in removed[doc_id]]
-        assert (plain.words(found[doc_id][0]), *found[doc_id][1:]) == (kept, len(plain.words(text)), len(removed[doc_id]))
-        assert removed[doc_id] or found[doc_id][0] == (text or "")
+        words, (cleaned, *counts) = plain.words(text), found[doc_id]
+        assert plain.words(cleaned) == [word for place, word in enumerate(words) if place not in removed[doc_id]]
+        assert counts == [len(words), len(removed[doc_id])]
+        assert removed[doc_id] or cleaned == (text or "")
 
 
 @pytest.mark.parametrize(("group_leaves", "broadcast_bytes"), [(300, joins.BROADCAST_BYTES), (20, -1)])

@@ -16,7 +16,8 @@ LAYOUT = f"<html><nav>{prose(0, 80)}</nav><p>{{}}</p><footer>{prose(1, 40)}</foo
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
-    payloads = [*ODD_TEXTS, "é" * 50, "a" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n" * 4, prose(3, 300_000)] * 2
+    like_a_record = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n" * 4
+    payloads = [*ODD_TEXTS, "é" * 50, "a" * 99, like_a_record, prose(3, 300_000)] * 2
     urls = [None, "", "http://a.example/é b\r\nWARC-Type: forged", "http://a.example/%20?x=1"]
     written = ["about:blank", "about:blank", "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20forged", urls[3]]
     rows = [(number - 2, urls[number % 4], html) for number, html in enumerate(payloads)]
