@@ -10,6 +10,8 @@ a leaf of any size is never brought into one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,14 +89,16 @@ def drop_template_lines(
 
 def _template_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # As the output of a generator, the tokens are computed once, not again in every filter that uses them.
-    lines = lines.select("doc_id", "line_no", F.explode(F.array(_masked_tokens(F.col("line")))).alias("tokens"))
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, settings.leading_tokens)))
+    # As the output of a generator, the line is tidied once, not again in every filter that uses it.
+    lines = lines.withColumn("line", F.explode(F.array(_single_spaced(F.col("line")))))
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = _masked(F.substring_index("line", " ", settings.leading_tokens))
+    lines = lines.where(F.col("line") != "").withColumn("leaf", F.xxhash64(n_spaces, leading))
 
     # No template of a leaf can be in more documents than the leaf has lines, which rules most prose out.
     busy = lines.groupBy("leaf").count().where(F.col("count") >= settings.min_documents).select("leaf")
-    suspects = attach(lines, store(busy, "busy-leaves"), "leaf", "left_semi").where(F.size("tokens") > 0)
-    suspects = store(suspects.withColumn("shape", F.array_join("tokens", " ")).drop("tokens"), "suspect-lines")
+    suspects = attach(lines, store(busy, "busy-leaves"), "leaf", "left_semi")
+    suspects = store(suspects.withColumn("shape", _masked(F.col("line"))).drop("line"), "suspect-lines")
 
     shapes = suspects.groupBy("leaf", "shape").agg(F.count_distinct("doc_id").alias("weight"))
     shapes = store(shapes.withColumn("shape_id", F.monotonically_increasing_id()), "line-shapes")
@@ -110,10 +114,15 @@ def _template_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
     return recurring.drop("first_id")
 
 
-def _masked_tokens(line: Column) -> Column:
-    """The tokens between ASCII white space, with a wildcard for each that has a digit."""
-    masked = F.regexp_replace(F.regexp_replace(line, r"[\t\x0B-\r]", " "), r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", WILDCARD)
-    return F.array_remove(F.split(F.when(line.rlike(r"[0-9\t-\r]"), masked).otherwise(line), " "), "")
+def _single_spaced(line: Column) -> Column:
+    """The tokens between ASCII white space, joined by one space. Most lines are so already and skip the regex."""
+    is_untidy = reduce(or_, map(line.contains, ("  ", "\t", "\r", "\x0b", "\x0c")))
+    return F.trim(F.when(is_untidy, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _masked(tokens: Column) -> Column:
+    """Single-spaced tokens with a wildcard for each that has a digit."""
+    return F.regexp_replace(tokens, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
 
 
 def _generalised(shapes: DataFrame, similarity: float) -> DataFrame:
