@@ -14,7 +14,7 @@ from reelrank.functions.arrays import run_starts
 SLICE_BYTES = 4 * 2**20
 
 
-def cuts_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
+def cuts_by_weight(weights: np.ndarray | Sequence[int], limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit`` besides their first element."""
     return (slice(*ends) for ends in pairwise([*run_starts(np.cumsum(weights) // limit), len(weights)]))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelrank.llm.batches import SLICE_BYTES
+from reelrank.llm.batches import SLICE_BYTES, cuts_by_weight
 from reelrank.llm.corpus import whole_rows
 from reelrank.llm.scratch import attach, fits_broadcast, store
 from reelrank.llm.warc_records import format_record, parse_record
@@ -126,7 +126,7 @@ class WarcArchive:
         stretches = stretches.agg(F.sort_array(F.collect_list(F.array("offset", "length"))).alias("frames"))
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_read_frames(folder, **stretch) for stretch in _rows(batches))
+            return chain.from_iterable(_read_frames(folder, **stretch) for stretch in _rows(batches))
 
         # A fixed number of tasks, since adaptive execution would judge the work by these small rows.
         dealt = stretches.select("file", "frames").repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
@@ -171,15 +171,17 @@ def _write_file(
     return pa.record_batch(list(zip(*places)), schema=CATALOGUE)
 
 
-def _read_frames(folder: str, file: str, frames: list[list[int]]) -> pa.RecordBatch:
+def _read_frames(folder: str, file: str, frames: list[list[int]]) -> Iterator[pa.RecordBatch]:
     with open_file(folder, file) as source:
         dictionary = zstandard.ZstdCompressionDict(read_skippable_frame(source, DICTIONARY_MAGIC))
-        decompressor = zstandard.ZstdDecompressor(dictionary)
-        try:
-            contents = [decompressor.decompress(source.read_at(length, offset)) for offset, length in frames]
-        except zstandard.ZstdError as error:
-            raise CorruptFileError(f"A record of {file} does not decompress.") from error
-    return pa.RecordBatch.from_pylist(list(map(parse_record, contents)), RECORDS)
+        compressed = [source.read_at(length, offset) for offset, length in frames]
+    decompressor = zstandard.ZstdDecompressor(dictionary)
+    try:
+        for cut in cuts_by_weight([zstandard.frame_content_size(frame) for frame in compressed], SLICE_BYTES):
+            records = [parse_record(decompressor.decompress(frame)) for frame in compressed[cut]]
+            yield pa.RecordBatch.from_pylist(records, RECORDS)
+    except zstandard.ZstdError as error:
+        raise CorruptFileError(f"A record of {file} does not decompress.") from error
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
