@@ -24,6 +24,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for cut in cuts_by_weight(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[cut]
+            _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import ranges, run_starts
 from reelrank.llm import gru
-from reelrank.llm.batches import SLICE_BYTES, cuts_by_weight
+from reelrank.llm.batches import text_slices
 from reelrank.llm.corpus import documents
 from reelrank.llm.scratch import store
 from reelrank.llm.word_inputs import Inputs, Vocabulary, Words
@@ -67,8 +66,8 @@ class ToxicityModel:
         """From 0 to 1: how likely the text is toxic. It depends on the text alone, and null scores as empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            cuts = cuts_by_weight(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-            return pa.array(np.concatenate([np.empty(0), *(self.predict(texts[cut]) for cut in cuts)]))
+            slices = text_slices([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([np.empty(0), *(self.predict(some["text"]) for some in slices)]))
 
         text = F.col(text) if isinstance(text, str) else text
         return F.arrow_udf(scores, "double")(F.coalesce(text.cast("string"), F.lit("")))
