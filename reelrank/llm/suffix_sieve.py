@@ -25,6 +25,7 @@ from reelrank.llm.batches import text_slices, utf8_bytes
 BUCKET_BYTES = 6 * 2**20
 
 _ENTRY = np.dtype([("fingerprint", "<u4"), ("start", "<i4"), ("doc_id", "<i8"), ("is_repeated", "?")])
+_PACKED = "bucket bigint, entries binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,10 +37,9 @@ def possibly_repeated(texts: DataFrame, min_words: int, bucket_bytes: int = BUCK
         return (_bucketed_entries(batch, min_words, n_buckets) for batch in text_slices(batches))
 
     # In a fixed order, a task that is run again cuts the same slices and sends the same entries.
-    entries = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, "bucket bigint, entries binary")
-    passed = entries.groupBy("bucket").applyInArrow(_repeated_entries, "doc_id bigint, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return passed.repartition("doc_id").groupBy("doc_id").agg(starts.alias("starts"))
+    entries = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, _PACKED)
+    passed = entries.groupBy("bucket").applyInArrow(lambda bucket: _repeated_entries(bucket, n_buckets), _PACKED)
+    return passed.groupBy("bucket").applyInArrow(_starts_per_document, "doc_id bigint, starts array<int>")
 
 
 def _bucketed_entries(batch: pa.RecordBatch, min_words: int, n_buckets: int) -> pa.RecordBatch:
@@ -50,23 +50,13 @@ def _bucketed_entries(batch: pa.RecordBatch, min_words: int, n_buckets: int) ->
     """
     fingerprints, owners, starts = window_fingerprints(utf8_bytes(batch["text"]), min_words)
     doc_ids = batch["doc_id"].to_numpy()[owners]
-    order = np.argsort(fingerprints)
-    is_twin = np.diff(fingerprints[order]) == 0
-    earlier, later = order[:-1][is_twin], order[1:][is_twin]
-    fingerprints[later] = doc_ids[later].astype(np.uint64) * _MULTIPLIER
+    earlier, later = _twins(fingerprints)
+    fingerprints[later] = _scrambled(doc_ids[later])
 
     entries = np.zeros(len(starts), _ENTRY)
     entries["fingerprint"], entries["start"], entries["doc_id"] = fingerprints.astype(np.uint32), starts, doc_ids
     entries["is_repeated"][earlier] = entries["is_repeated"][later] = True
-    buckets = ((fingerprints >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = run_starts(buckets[order])
-
-    # Stored byte plane by byte plane, ids and positions compress to a fraction of their size.
-    compressor = zstandard.ZstdCompressor(level=1)
-    rows = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).take(order, axis=0)
-    packed = pa.array([compressor.compress(part.T.tobytes()) for part in np.split(rows, firsts)[1:]], pa.binary())
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "entries": packed})
+    return _packed(entries, fingerprints, n_buckets)
 
 
 def window_fingerprints(texts: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,19 +74,46 @@ def window_fingerprints(texts: list[bytes], min_words: int) -> tuple[np.ndarray,
     return fingerprints[within_texts], np.repeat(np.arange(len(texts)), n_windows), ranges(0, n_windows)
 
 
-def _repeated_entries(bucket: pa.Table) -> pa.Table:
-    decompressor = zstandard.ZstdDecompressor()
-    planes = (np.frombuffer(decompressor.decompress(packed.as_py()), np.uint8) for packed in bucket["entries"])
-    entries = np.frombuffer(b"".join(part.reshape(_ENTRY.itemsize, -1).T.tobytes() for part in planes), _ENTRY)
-
-    fingerprints = entries["fingerprint"].copy()
-    order = np.argsort(fingerprints)
-    is_twin = np.diff(fingerprints[order]) == 0
+def _repeated_entries(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """The entries of a bucket that repeat, packed into buckets of whole documents."""
+    entries = _unpacked(bucket)
     passes = entries["is_repeated"].copy()
-    passes[order[:-1][is_twin]] = passes[order[1:][is_twin]] = True
+    passes[np.concatenate(_twins(entries["fingerprint"].copy()))] = True
+    entries = entries[passes]
+    entries["fingerprint"] = entries["is_repeated"] = 0
+    return pa.table(_packed(entries, _scrambled(entries["doc_id"]), n_buckets))
+
+
+def _starts_per_document(bucket: pa.Table) -> pa.Table:
+    entries = _unpacked(bucket)
+    doc_ids, owners, counts = np.unique(entries["doc_id"], return_inverse=True, return_counts=True)
+    starts = np.sort(owners << 32 | entries["start"]).astype(np.int32)
+    return pa.table({"doc_id": doc_ids, "starts": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), starts)})
+
+
+def _twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of values that repeat: all but the last of each, and all but the first, in some order."""
+    order = np.argsort(values)
+    is_twin = np.diff(values[order]) == 0
+    return order[:-1][is_twin], order[1:][is_twin]
 
-    doc_ids, starts = entries["doc_id"][passes], entries["start"][passes]
-    order = np.argsort(doc_ids)
-    firsts = run_starts(doc_ids[order])
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), starts[order])
-    return pa.table({"doc_id": doc_ids[order[firsts]], "starts": lists})
+
+def _scrambled(doc_ids: np.ndarray) -> np.ndarray:
+    return doc_ids.astype(np.uint64) * _MULTIPLIER
+
+
+def _packed(entries: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row per bucket of the hashes. Stored byte plane by byte plane, ids and positions compress very well."""
+    buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_starts(buckets[order])
+    compressor = zstandard.ZstdCompressor(level=1)
+    rows = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).take(order, axis=0)
+    packed = pa.array([compressor.compress(part.T.tobytes()) for part in np.split(rows, firsts)[1:]], pa.binary())
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "entries": packed})
+
+
+def _unpacked(bucket: pa.Table) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    planes = (np.frombuffer(decompressor.decompress(packed.as_py()), np.uint8) for packed in bucket["entries"])
+    return np.frombuffer(b"".join(part.reshape(_ENTRY.itemsize, -1).T.tobytes() for part in planes), _ENTRY)
