@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import as_strings, text_slices, utf8_bytes
 from reelrank.llm.corpus import documents
-from reelrank.llm.scratch import attach, fits_broadcast, store
+from reelrank.llm.scratch import store
 from reelrank.llm.suffix_trees import GROUP_LEAVES, maximal_repeats
 
 _WORD_AND_SPACING = re.compile(rb"\s*\S+\s*")
@@ -35,7 +35,7 @@ def remove_repeats(
     texts = documents(docs, id_col, text_col)
     repeats = maximal_repeats(texts, min_words, group_leaves)
     spans = store(repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "length")).alias("spans")), "spans")
-    marked = attach(texts, spans, "doc_id", "left", fits_broadcast(spans, 64 + 32 * F.size("spans")))
+    marked = texts.join(spans.hint("merge"), "doc_id", "left")
     return marked.mapInArrow(_cut_batches, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 

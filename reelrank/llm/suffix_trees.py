@@ -45,8 +45,8 @@ def maximal_repeats(texts: DataFrame, min_words: int, group_leaves: int = GROUP_
     """
     if min_words < 1 or group_leaves < 1:
         raise ValueError("min_words and group_leaves must be positive.")
-    starts = store(possibly_repeated(texts, min_words), "suffix-starts")
-    marked = attach(texts, starts, "doc_id", small=fits_broadcast(starts, 64 + 8 * F.size("starts")))
+    # Runs of positions compress so well that Spark would take their table for small enough to broadcast.
+    marked = texts.join(store(possibly_repeated(texts, min_words), "suffix-starts").hint("merge"), "doc_id")
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_stretches(batch, min_words) for batch in text_slices(batches))
