@@ -24,11 +24,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for cut in cuts_by_weight(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[cut]
-            _release_memory()
+            release_memory()
 
 
-def _release_memory() -> None:
-    """Hand freed memory back to the system. Python workers outlive their tasks, and would keep their peak."""
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process outlives its work, and would keep its peak."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import ranges, run_starts
 from reelrank.llm import gru
-from reelrank.llm.batches import text_slices
+from reelrank.llm.batches import release_memory, text_slices
 from reelrank.llm.corpus import documents
 from reelrank.llm.scratch import store
 from reelrank.llm.word_inputs import Inputs, Vocabulary, Words
@@ -123,6 +123,7 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings = Toxici
     words = Words.of(texts)
     vocabulary = Vocabulary.learn(words, labels, settings.vocabulary_size)
     inputs = vocabulary.inputs(words)
+    release_memory()
 
     weights = gru.initial_weights(2 * settings.n_embedding, settings.n_hidden, random)
     weights["output_bias"][:] = np.log((labels.sum() + 0.01) / (len(labels) - labels.sum() + 1))
