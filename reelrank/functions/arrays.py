@@ -8,10 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_PACKED = np.dtype("<f8")
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row each. Null elements become NaN."""
-    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    """A column of equally long lists, or from ``packed_rows``, as a matrix. Null elements become NaN."""
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        joined = pa.concat_arrays(getattr(vectors, "chunks", [vectors]))
+        values = np.frombuffer(joined.buffers()[-1], _PACKED)
+    else:
+        values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
@@ -21,6 +27,13 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def packed_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as a binary column. Spark copies such a value at once, and a list element by element."""
+    octets = pa.py_buffer(matrix.astype(_PACKED, copy=False).tobytes())
+    row_type = pa.binary(matrix.shape[1] * _PACKED.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, octets]).cast(pa.binary())
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import MD5_RANGE, md5_number
 from reelrank.functions.ratings import PAIR
 from reelrank.functions.scores import dot_product
-from reelrank.operators.least_squares import Objective, lay_out, solve_side, with_factors
+from reelrank.operators.least_squares import Objective, cached, lay_out, solve_side, with_factors
 from reelrank.operators.ratings import usable_ratings
 from reelrank.sources import files
 from reelrank.sources.tables import literal_table, write_table
 
+_TRACE = "iteration int, loss double, train_rmse double"
+
 
 def trace_als(ratings: DataFrame, path: str, rank: int = 4, n_iterations: int = 5, reg_param: float = 0.1) -> DataFrame:
     """``iteration, loss, train_rmse`` after each iteration, which refits all movies and then all users.
@@ -37,28 +39,33 @@ def trace_als(ratings: DataFrame, path: str, rank: int = 4, n_iterations: int =
         start = F.array(*(md5_number("user_id", F.lit(component)) / MD5_RANGE for component in range(rank)))
         users = ratings.select("user_id").distinct().withColumn("factors", start)
 
-    layouts = {key: lay_out(ratings, key) for key in PAIR} if len(records) < n_iterations else {}
+    if len(records) >= n_iterations:
+        return literal_table(spark, records[:n_iterations], _TRACE)
+    layouts = {key: lay_out(ratings, key) for key in PAIR}
 
     def refit(key: str, fixed: DataFrame) -> DataFrame:
         return solve_side(layouts[key], with_factors(layouts[key], fixed), [Objective(**settings)])
 
-    for iteration in range(len(records) + 1, n_iterations + 1):
-        folder = f"vectors-{iteration:06d}-{uuid.uuid4().hex[:8]}"
-        movies = write_table(refit("movie_id", users), f"{path}/{folder}/movies")
-        users = write_table(refit("user_id", movies), f"{path}/{folder}/users")
-        is_user = F.isnotnull("user_id")
-        n_ratings, error, size = (
-            users.unionByName(movies, allowMissingColumns=True)
-            .agg(
-                F.sum(F.when(is_user, F.col("n_ratings"))),
-                F.sum(F.when(is_user, F.col("squared_error"))),
-                F.sum(F.col("n_ratings") * dot_product("factors", "factors", rank)),
-            )
-            .first()
-        )
-        if not n_ratings:
-            break
-        figures = {"iteration": iteration, "loss": error + reg_param * size, "train_rmse": math.sqrt(error / n_ratings)}
-        records.append({**figures, "folder": folder, "settings": settings})
-        files.write_record(spark, f"{path}/iteration-{iteration:06d}.json", records[-1])
-    return literal_table(spark, records[:n_iterations], "iteration int, loss double, train_rmse double")
+    with cached(*layouts.values()):
+        for iteration in range(len(records) + 1, n_iterations + 1):
+            folder = f"vectors-{iteration:06d}-{uuid.uuid4().hex[:8]}"
+            movies = write_table(refit("movie_id", users), f"{path}/{folder}/movies")
+            users = write_table(refit("user_id", movies), f"{path}/{folder}/users")
+            n_ratings, error, size = _totals(users, movies, rank)
+            if not n_ratings:
+                break
+            figures = {"loss": error + reg_param * size, "train_rmse": math.sqrt(error / n_ratings)}
+            records.append({"iteration": iteration, **figures, "folder": folder, "settings": settings})
+            files.write_record(spark, f"{path}/iteration-{iteration:06d}.json", records[-1])
+    return literal_table(spark, records, _TRACE)
+
+
+def _totals(users: DataFrame, movies: DataFrame, rank: int) -> Row:
+    """The number of ratings, their squared error, and the squared lengths of the vectors, once per rating."""
+    is_user = F.isnotnull("user_id")
+    totals = users.unionByName(movies, allowMissingColumns=True).agg(
+        F.sum(F.when(is_user, F.col("n_ratings"))),
+        F.sum(F.when(is_user, F.col("squared_error"))),
+        F.sum(F.col("n_ratings") * dot_product("factors", "factors", rank)),
+    )
+    return totals.first()

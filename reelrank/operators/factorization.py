@@ -18,7 +18,7 @@ from reelrank.functions.ratings import PAIR, clip, cold_start_status
 from reelrank.functions.scores import dot_product
 from reelrank.operators.indexing import index_ids
 from reelrank.operators.joins import broadcast_if_small, is_small, join_lookup
-from reelrank.operators.least_squares import Layout, Objective, gram_matrix, lay_out, solve_side, with_factors
+from reelrank.operators.least_squares import Layout, Objective, cached, gram_matrix, lay_out, solve_side, with_factors
 from reelrank.operators.ratings import MatrixShape, matrix_shape, usable_ratings
 from reelrank.session import side_by_side
 from reelrank.sources import files
@@ -159,19 +159,23 @@ def fold_in(model: FactorModel, ratings: DataFrame, side: str = "user") -> Facto
 
 def _fit_salted(ratings: DataFrame, shape: MatrixShape, configs: Sequence[AlsConfig]) -> list[DataFrame]:
     """Alternate between movies and users, from user vectors that are a hash of the seed and the id."""
-    sides = ("user_id", shape.most_per_user), ("movie_id", shape.most_per_movie)
+    sides = ("user_id", (shape.n_ratings, shape.most_per_user)), ("movie_id", (shape.n_ratings, shape.most_per_movie))
     by_user, by_movie = side_by_side(ratings.sparkSession, lambda side: lay_out(ratings, *side), sides)
     draws = (f"xxhash64({config.seed}, bigint(user_id), {place})" for config in configs for place in range(config.rank))
     users = F.expr(f"array({', '.join(f'{draw} / pow(2, 64) + 0.5' for draw in draws)})")
-    for _ in range(configs[0].max_iter):
-        movies = materialize(_refit(by_movie, users, shape.n_users, configs))
-        users = materialize(_refit(by_user, movies, shape.n_movies, configs))
+    with cached(by_user, by_movie):
+        for n_left in reversed(range(configs[0].max_iter)):
+            packed = n_left > 0 and not _needs_gram(configs)
+            movies = materialize(_refit(by_movie, users, shape.n_users, configs, packed))
+            users = materialize(_refit(by_user, movies, shape.n_movies, configs, packed))
     vectors = _as_vectors(users, "user").unionByName(_as_vectors(movies, "movie"))
     firsts = accumulate((config.rank for config in configs), initial=1)
     return [vectors.withColumn("factors", F.slice("factors", at, config.rank)) for at, config in zip(firsts, configs)]
 
 
-def _refit(layout: Layout, fixed: DataFrame | Column, n_fixed: int, configs: Sequence[AlsConfig]) -> DataFrame:
+def _refit(
+    layout: Layout, fixed: DataFrame | Column, n_fixed: int, configs: Sequence[AlsConfig], packed: bool = False
+) -> DataFrame:
     """Half a step. The fixed side is a table of vectors or, at the start, an expression of ``user_id``."""
     width = sum(config.rank for config in configs)
     if isinstance(fixed, Column):
@@ -179,8 +183,12 @@ def _refit(layout: Layout, fixed: DataFrame | Column, n_fixed: int, configs: Seq
         fixed = layout.rows.select("user_id").distinct().withColumn("factors", fixed)
     else:
         rated = with_factors(layout, fixed, broadcast=is_small(n_fixed, _row_bytes(width)))
-    gram = gram_matrix(fixed, width) if any(config.implicit_alpha is not None for config in configs) else None
-    return solve_side(layout, rated, [config.objective for config in configs], gram).drop("squared_error")
+    gram = gram_matrix(fixed, width) if _needs_gram(configs) else None
+    return solve_side(layout, rated, [config.objective for config in configs], gram, packed).drop("squared_error")
+
+
+def _needs_gram(configs: Sequence[AlsConfig]) -> bool:
+    return any(config.implicit_alpha is not None for config in configs)
 
 
 def _fit_with_mllib(ratings: DataFrame, config: AlsConfig) -> DataFrame:

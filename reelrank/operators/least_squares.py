@@ -8,6 +8,7 @@ afterwards, so a movie with a third of all ratings needs no more memory than any
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import from_matrix, run_starts, to_matrix, whole_groups
+from reelrank.functions.arrays import from_matrix, packed_rows, run_starts, to_matrix, whole_groups
 from reelrank.functions.hashing import spread
 from reelrank.operators.joins import join_lookup
+from reelrank.session import side_by_side
 from reelrank.sources.workspace import materialize
 
 OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
@@ -26,7 +28,10 @@ OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
 # One task holds at most about this many ratings of one id.
 RATINGS_PER_PART = 250_000
 
-_SOLVED = "id bigint, n_ratings bigint, factors array<double>, squared_error double, sums array<double>"
+# Fewer ratings are not worth a task of their own.
+_RATINGS_PER_TASK = 50_000
+
+_SOLVED = "id bigint, n_ratings bigint, factors {}, squared_error double, sums array<double>"
 
 
 class Objective(NamedTuple):
@@ -48,19 +53,19 @@ class Objective(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Ratings stored by ``key``, as ``id, salt, rating`` and the other id. Only split ids have a salt above 0."""
+    """Ratings sorted by ``key``, as ``id, salt, rating`` and the other id. Only split ids have a salt above 0."""
 
     rows: DataFrame
     key: str
     has_split_ids: bool
 
 
-def lay_out(ratings: DataFrame, key: str, largest_group: int | None = None) -> Layout:
-    """Arrange usable ratings once for any number of half steps. Pass the most ratings of an id if that is known."""
+def lay_out(ratings: DataFrame, key: str, sizes: tuple[int, int] | None = None) -> Layout:
+    """Arrange usable ratings for half steps. ``sizes``, if known, are their number and the most that one id has."""
     rows = ratings.select(F.col(key).cast("long").alias("id"), OTHER_KEY[key], F.col("rating").cast("double"))
     counts = rows.groupBy("id").count()
-    if largest_group is None:
-        largest_group = counts.agg(F.max("count")).first()[0] or 0
+    n_ratings, largest_group = sizes or counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_tasks = min(n_ratings // _RATINGS_PER_TASK + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     salted = rows.withColumn("salt", F.lit(0))
     if largest_group > RATINGS_PER_PART:
@@ -69,7 +74,22 @@ def lay_out(ratings: DataFrame, key: str, largest_group: int | None = None) -> L
         salt = F.zeroifnull(1 + spread(F.ceil(F.col("count") / RATINGS_PER_PART), "serial"))
         hot = counts.where(F.col("count") > RATINGS_PER_PART)
         salted = join_lookup(numbered, hot, "id", "left").select(*rows.columns, salt.alias("salt"))
-    return Layout(materialize(salted.repartition("id", "salt")), key, largest_group > RATINGS_PER_PART)
+    arranged = salted.repartition(n_tasks, "id", "salt").sortWithinPartitions("id")
+    return Layout(arranged, key, largest_group > RATINGS_PER_PART)
+
+
+@contextmanager
+def cached(*layouts: Layout) -> Iterator[None]:
+    """Keep layouts on the executors, so that the half steps inside the block neither shuffle nor sort them again.
+
+    The lineage stays, and a part that is lost with its executor is rebuilt from the ratings.
+    """
+    try:
+        side_by_side(layouts[0].rows.sparkSession, lambda layout: layout.rows.persist().count(), layouts)
+        yield
+    finally:
+        for layout in layouts:
+            layout.rows.unpersist()
 
 
 def with_factors(layout: Layout, fixed: DataFrame, broadcast: bool = False) -> DataFrame:
@@ -85,18 +105,24 @@ def with_factors(layout: Layout, fixed: DataFrame, broadcast: bool = False) -> D
 
 
 def solve_side(
-    layout: Layout, rated: DataFrame, objectives: Sequence[Objective], fixed_gram: np.ndarray | None = None
+    layout: Layout,
+    rated: DataFrame,
+    objectives: Sequence[Objective],
+    fixed_gram: np.ndarray | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """``<key>, n_ratings, factors, squared_error``: the best vector of each id, from ``with_factors``.
 
     Several objectives share one pass: their vectors lie end to end in ``factors``, on both sides.
     ``squared_error`` is what remains of the last one's errors, if that is explicit. Implicit objectives
-    need the ``gram_matrix`` of all fixed vectors.
+    need the ``gram_matrix`` of all fixed vectors. Vectors that only feed the next half step may be
+    ``packed`` into binary values, which are cheaper to hand to a task once per rating.
     """
+    as_column, schema = packed_rows if packed else from_matrix, _SOLVED.format("binary" if packed else "array<double>")
 
     def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         factors, squared_error = _solve(sums, objectives, fixed_gram)
-        return _batch(ids, sums[:, 0], factors, squared_error, sums[:, :0])
+        return _batch(ids, sums[:, 0], as_column(factors), squared_error, sums[:, :0])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "id"):
@@ -106,18 +132,18 @@ def solve_side(
             yield solved(ids[~is_part], sums[~is_part])
             if is_part.any():
                 parts = sums[is_part]
-                yield _batch(ids[is_part], parts[:, 0], parts[:, :0], parts[:, 1], parts)
+                yield _batch(ids[is_part], parts[:, 0], as_column(parts[:, :0]), parts[:, 1], parts)
 
     def solve_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (solved(batch["id"].to_numpy(), to_matrix(batch["sums"])) for batch in batches)
 
-    result = rated.select("id", "salt", "rating", "factors").sortWithinPartitions("id").mapInArrow(add_up, _SOLVED)
+    result = rated.select("id", "salt", "rating", "factors").sortWithinPartitions("id").mapInArrow(add_up, schema)
     if layout.has_split_ids:
         result, is_part = materialize(result), F.size("sums") > 0
         places = range(2 + sum(objective.n_sums for objective in objectives))
         total = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in places)}) AS sums")
         totals = result.where(is_part).groupBy("id").agg(total)
-        result = result.where(~is_part).union(totals.mapInArrow(solve_totals, _SOLVED))
+        result = result.where(~is_part).union(totals.mapInArrow(solve_totals, schema))
     return result.select(F.col("id").alias(layout.key), "n_ratings", "factors", "squared_error")
 
 
@@ -163,7 +189,7 @@ def _solve(
 
 
 def _batch(
-    ids: np.ndarray, n_ratings: np.ndarray, factors: np.ndarray, squared_error: np.ndarray, sums: np.ndarray
+    ids: np.ndarray, n_ratings: np.ndarray, factors: pa.Array, squared_error: np.ndarray, sums: np.ndarray
 ) -> pa.RecordBatch:
-    columns = [ids, n_ratings.astype(np.int64), from_matrix(factors), squared_error, from_matrix(sums)]
+    columns = [ids, n_ratings.astype(np.int64), factors, squared_error, from_matrix(sums)]
     return pa.record_batch(columns, names=[field.split()[0] for field in _SOLVED.split(", ")])

@@ -6,8 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from reelrank.functions.arrays import packed_rows, to_matrix
 from reelrank.operators import convergence, least_squares
 from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, fit_each, vectors_for
 from reelrank.operators.neighbours import similar_movies, similar_users
@@ -52,6 +54,34 @@ def test_size_limits_and_shared_passes_do_not_change_the_vectors(splits, monkeyp
         assert_same_rows(cramped.vectors, plain.vectors)
 
 
+def test_packed_rows_survive_slicing_and_chunking():
+    matrix = np.random.default_rng(0).normal(size=(9, 3))
+    packed = packed_rows(matrix)
+    np.testing.assert_array_equal(to_matrix(packed[2:5]), matrix[2:5])
+    np.testing.assert_array_equal(to_matrix(pa.chunked_array([packed[1:4], packed[:0], packed[4:]])), matrix[1:])
+    assert packed_rows(matrix[:, :0]).to_pylist() == [b""] * 9 and len(packed_rows(matrix[:0])) == 0
+
+
+def test_packed_vectors_of_split_ids_equal_the_plain_ones(splits, model, monkeypatch):
+    monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 20)
+    layout = least_squares.lay_out(splits.train, "user_id")
+    rated = least_squares.with_factors(layout, model.movies, broadcast=True)
+    solved = least_squares.solve_side(layout, rated, [model.config.objective], packed=True).toArrow().sort_by("user_id")
+    expected = model.users.toArrow().sort_by("user_id")
+    assert layout.has_split_ids
+    np.testing.assert_allclose(to_matrix(solved["factors"]), to_matrix(expected["factors"]), atol=1e-9)
+
+
+def test_a_cached_layout_is_not_sorted_again_and_is_released(splits, model, capsys):
+    layout = least_squares.lay_out(splits.train, "user_id")
+    with least_squares.cached(layout):
+        rated = least_squares.with_factors(layout, model.movies, broadcast=True)
+        least_squares.solve_side(layout, rated, [model.config.objective]).explain()
+    above_the_cache, _ = capsys.readouterr().out.split("InMemoryTableScan")
+    assert "Sort" not in above_the_cache and "Exchange" not in above_the_cache
+    assert not layout.rows.storageLevel.useMemory
+
+
 def test_identical_rows_of_a_hot_pair_are_divided_among_tasks(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 100)
     ratings = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS user_id", "7 AS movie_id", "4D AS rating")
