@@ -20,6 +20,7 @@ from reelrank.llm.tokenization import ID_TYPE, tokenize
 from reelrank.llm.toxicity import ToxicityModel, train_toxicity
 from reelrank.llm.url_filter import UrlRule, judge_urls, rule_table
 from reelrank.llm.warc import WarcArchive
+from reelrank.sources import files
 from reelrank.sources.workspace import new_folder
 
 SEQUENCE_TOKENS = 4096
@@ -59,9 +60,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out of training."""
-    score = corpus_toxicity_model(spark, data_dir).score("text")
+    score = corpus_toxicity_model(spark, data_dir, model_dir).score("text")
     docs = read_corpus(spark, data_dir, "documents")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -81,10 +82,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences, and give each piece's place and the checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences, and give each piece's place and the checksum of its ids.
+
+    With an ``output_dir``, the sequences and their tokens are written there as Parquet.
+    """
     pieces = document_pieces(read_corpus(spark, data_dir, "documents"), tokenizer_path)
-    return pack(pieces.drop("ids"), SEQUENCE_TOKENS).pieces
+    packing = pack(pieces if output_dir else pieces.drop("ids"), SEQUENCE_TOKENS)
+    if output_dir:
+        packing.sequences().write.parquet(output_dir)
+    return packing.pieces.drop("ids")
 
 
 def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +161,17 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier trained on the folder's documents, with the labels that are not held out."""
-    labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
-    return train_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+def corpus_toxicity_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ToxicityModel:
+    """The classifier trained on the folder's documents, with the labels that are not held out.
+
+    The first call with a ``model_dir`` saves it there. Later calls load that model and need no labels.
+    """
+
+    def train() -> ToxicityModel:
+        labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
+        return train_toxicity(read_corpus(spark, data_dir, "documents"), labels)
+
+    if model_dir is None:
+        return train()
+    saved = files.once(spark, model_dir, lambda folder: train().save(spark, f"{folder}/model.json"))
+    return ToxicityModel.load(spark, f"{saved}/model.json")

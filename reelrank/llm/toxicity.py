@@ -8,11 +8,11 @@ worst window gives the document's score. One abusive passage is therefore found
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import ranges, run_starts
@@ -21,6 +21,7 @@ from reelrank.llm.batches import release_memory, text_slices
 from reelrank.llm.corpus import documents
 from reelrank.llm.scratch import store
 from reelrank.llm.word_inputs import Inputs, Vocabulary, Words
+from reelrank.sources import files
 
 _WINDOWS_AT_ONCE = 512
 
@@ -79,6 +80,22 @@ class ToxicityModel:
         logits = _window_logits(self.weights, _embedded(self.weights, inputs), windows)
         return gru.sigmoid(np.maximum.reduceat(logits, firsts).astype(float))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that a corpus without labels can be scored with it."""
+        record = {
+            "settings": asdict(self.settings),
+            "vocabulary": {name: values.tolist() for name, values in vars(self.vocabulary).items()},
+            "weights": {name: [values.shape, values.ravel().tolist()] for name, values in self.weights.items()},
+        }
+        files.write_record(spark, path, record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a saved model, which gives the same scores as before."""
+        record = files.read_record(spark, path)
+        weights = {name: np.float32(values).reshape(shape) for name, (shape, values) in record["weights"].items()}
+        return cls(ToxicitySettings(**record["settings"]), Vocabulary.from_lists(**record["vocabulary"]), weights)
+
 
 def train_toxicity(
     docs: DataFrame,

@@ -92,6 +92,15 @@ class Vocabulary:
         best = np.argsort(-gram_evidence, kind="stable")[:size]
         return cls(sample.distinct.take(words), word_evidence[words], pa.array(grams[best]), gram_evidence[best])
 
+    @classmethod
+    def from_lists(
+        cls, words: list[str], word_evidence: list[float], grams: list[int], gram_evidence: list[float]
+    ) -> Vocabulary:
+        """Restore a vocabulary whose fields were stored as plain lists."""
+        return cls(
+            pa.array(words, pa.string()), np.array(word_evidence), pa.array(grams, pa.uint64()), np.array(gram_evidence)
+        )
+
     def inputs(self, words: Words) -> Inputs:
         """Look up every distinct word and its runs once. Word row 0 is for words outside the vocabulary."""
         word_rows = pc.index_in(words.distinct, value_set=self.words).fill_null(-1).to_numpy() + 1

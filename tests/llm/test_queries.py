@@ -59,6 +59,20 @@ def test_toxicity_is_found_in_held_out_documents(spark, sample_dir):
     assert 2 * found / (2 * found + errors) >= 0.8
 
 
+def test_a_saved_classifier_scores_a_corpus_without_labels(spark, small_dir, tmp_path):
+    pq.write_table(read(small_dir, "documents"), tmp_path / "documents.parquet")
+    scored = by_id(queries.toxicity_scores(spark, small_dir, f"{tmp_path}/model"))
+    assert by_id(queries.toxicity_scores(spark, str(tmp_path), f"{tmp_path}/model")) == scored
+
+
+def test_written_sequences_hold_the_reported_pieces(spark, small_dir, tmp_path):
+    pieces = queries.packed_pieces(spark, small_dir, output_dir=f"{tmp_path}/sequences").collect()
+    written = as_dict(pq.read_table(tmp_path / "sequences"), "ids")
+    assert sum(map(len, written.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        assert zlib.crc32(written[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 def test_token_jobs(spark, small_dir):
     ids = plain.token_ids(dict(sorted(as_dict(read(small_dir, "documents")).items())), queries.default_tokenizer(), 2)
     starts = itertools.accumulate(map(len, ids.values()), initial=0)

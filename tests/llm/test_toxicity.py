@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import gru
-from reelrank.llm.toxicity import ToxicitySettings, drop_toxic, fit, train_toxicity
+from reelrank.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, fit, train_toxicity
 from tests.llm.samples import ODD_TEXTS, prose, table, untidy
 
 LABELS = "doc_id bigint, toxic int"
@@ -54,6 +54,16 @@ def test_every_odd_row_is_scored_by_its_text_alone(spark, model):
     assert [row.text for row in docs.exceptAll(kept).collect()] == [abusive(1)] * 2
 
 
+def test_a_loaded_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = pa.array([text or "" for text in [*ODD_TEXTS, abusive(1)]])
+    untrained = fit(pa.array([], pa.string()), np.zeros(0, int))
+    for name, original in {"trained": model, "untrained": untrained}.items():
+        original.save(spark, f"{tmp_path}/{name}.json")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}.json")
+        assert loaded.settings == original.settings
+        np.testing.assert_array_equal(loaded.predict(texts), original.predict(texts))
+
+
 def test_training_is_bounded_and_ignores_partitioning(spark):
     rows = [(seed, abusive(seed) if seed % 4 == 0 else prose(seed, 30)) for seed in range(80)]
     marks = [(seed, int(seed % 4 == 0)) for seed in range(80)] + [(0, 0), (1, None), (None, 1), (999, 1)]
