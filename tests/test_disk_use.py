@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
-from reelrank.operators import alternation
-from reelrank.operators.factorization import AlsConfig, fit_als
+from reelrank.operators import alternation, joins
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als
+from reelrank.plans import models
 from reelrank.sources.workspace import materialize
 from tests.compare import assert_same_rows
 
@@ -18,6 +21,30 @@ def cluster(spark):
     return session
 
 
+def small_model(spark) -> FactorModel:
+    """Ten users and ten movies with the vector ``(id, 1)``. Movie 3 has most of the ratings."""
+    ids = spark.range(20).selectExpr("IF(id < 10, 'user', 'movie') AS side", "id % 10 AS id")
+    vectors = ids.selectExpr("*", "IF(id = 3, 91L, 1L) AS n_ratings", "array(double(id), 1D) AS factors")
+    return FactorModel(materialize(vectors), AlsConfig(rank=2), 3.0, 10, 10, 100)
+
+
+@pytest.fixture
+def large_fits(spark, monkeypatch):
+    """Makes all ratings count as large, and records when fits start and end."""
+    events, model = [], small_model(spark)
+
+    def fit(_):
+        events.append("start")
+        time.sleep(1)
+        events.append("end")
+        return model
+
+    for name in ("fit_als", "fit_biases"):
+        monkeypatch.setattr(models, name, fit)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    return events
+
+
 def test_a_large_fit_frees_its_messages_after_each_iteration(spark, monkeypatch):
     ratings = spark.range(300).selectExpr("id % 31 AS user_id", "id % 20 AS movie_id", "1D + id % 7 / 2 AS rating")
     config, n_stored = AlsConfig(rank=2, max_iter=3), []
@@ -33,3 +60,8 @@ def test_a_large_fit_frees_its_messages_after_each_iteration(spark, monkeypatch)
     monkeypatch.setattr(alternation, "SHUFFLE_BYTES_PER_PLAN", 1, raising=False)
     assert_same_rows(fit_als(ratings, config).vectors, plain.vectors)
     assert n_stored == [20, 20]
+
+
+def test_large_serving_and_candidate_models_are_fitted_in_turn(spark, awkward_dir, large_fits):
+    assert models.als_retrain_and_promote(spark, awkward_dir).count() == 2
+    assert large_fits == ["start", "end"] * 2
