@@ -65,3 +65,8 @@ def test_a_large_fit_frees_its_messages_after_each_iteration(spark, monkeypatch)
 def test_large_serving_and_candidate_models_are_fitted_in_turn(spark, awkward_dir, large_fits):
     assert models.als_retrain_and_promote(spark, awkward_dir).count() == 2
     assert large_fits == ["start", "end"] * 2
+
+
+def test_large_predictors_are_fitted_in_turn(spark, awkward_dir, large_fits):
+    assert models.compare_predictors(spark, awkward_dir).count() == 4
+    assert large_fits == ["start", "end"] * 2
