@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 import pytest
 
 from reelrank.operators import alternation, joins
 from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als
+from reelrank.operators.search import dense
 from reelrank.plans import models
 from reelrank.sources.workspace import materialize
 from tests.compare import assert_same_rows
+from tests.test_search import brute_force, pair_table, vector_table
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +24,20 @@ def cluster(spark):
     return session
 
 
+def shuffled(spark, work) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``work`` write to shuffle files."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), f"measured-{time.time_ns()}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def small_model(spark) -> FactorModel:
     """Ten users and ten movies with the vector ``(id, 1)``. Movie 3 has most of the ratings."""
     ids = spark.range(20).selectExpr("IF(id < 10, 'user', 'movie') AS side", "id % 10 AS id")
@@ -70,3 +87,22 @@ def test_large_serving_and_candidate_models_are_fitted_in_turn(spark, awkward_di
 def test_large_predictors_are_fitted_in_turn(spark, awkward_dir, large_fits):
     assert models.compare_predictors(spark, awkward_dir).count() == 4
     assert large_fits == ["start", "end"] * 2
+
+
+def rows_shuffled_by_search(spark, monkeypatch, barred: np.ndarray, k: int) -> int:
+    """Check a search by regions in which the first 60 targets are far better than the others."""
+    monkeypatch.setattr(dense, "DIRECT_PRODUCTS", 0)
+    monkeypatch.setattr(dense, "REGION_SIZE", 128)
+    rng = np.random.default_rng(0)
+    queries, targets = (1 + rng.random((size, 3)) for size in barred.shape)
+    targets[:60] *= 10
+    tables = vector_table(spark, "query_id", queries), vector_table(spark, "target_id", targets)
+    bars, expected = pair_table(spark, barred), brute_force(queries @ targets.T, ~barred, k)
+    return shuffled(spark, lambda: assert_same_rows(dense.best_dot_products(*tables, k, bars), expected))[0]
+
+
+def test_bars_in_unvisited_regions_are_not_shuffled(cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500 * 32)
+    barred = np.zeros((50, 1000), bool)
+    barred[:, 30:] = True
+    assert rows_shuffled_by_search(cluster, monkeypatch, barred, 3) < barred.sum() * 0.75
