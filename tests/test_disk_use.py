@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators import alternation, joins
-from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, with_vectors
 from reelrank.operators.search import dense
 from reelrank.plans import models
 from reelrank.sources.workspace import materialize
@@ -106,3 +106,21 @@ def test_bars_in_unvisited_regions_are_not_shuffled(cluster, monkeypatch):
     barred = np.zeros((50, 1000), bool)
     barred[:, 30:] = True
     assert rows_shuffled_by_search(cluster, monkeypatch, barred, 3) < barred.sum() * 0.75
+
+
+@pytest.fixture(scope="module")
+def wide_model(cluster):
+    """5,000 users and 10 movies."""
+    ids = cluster.range(5010).selectExpr("IF(id < 10, 'movie', 'user') AS side", "id")
+    vectors = materialize(ids.selectExpr("*", "1L AS n_ratings", "array(double(id), 1D) AS factors"))
+    return FactorModel(vectors, AlsConfig(rank=2), 3.0, 5000, 10, 5000)
+
+
+def test_replacing_a_few_vectors_moves_no_others(cluster, wide_model):
+    solved = cluster.range(5008, 5012).selectExpr("id AS user_id", "2L AS n_ratings", "array(0D, 0D) AS factors")
+
+    def replace():
+        model = with_vectors(wide_model, "user", solved)
+        assert model.n_users == 5002 and model.users.where("n_ratings = 2").count() == 4
+
+    assert shuffled(cluster, replace)[0] < 100
