@@ -124,3 +124,21 @@ def test_replacing_a_few_vectors_moves_no_others(cluster, wide_model):
         assert model.n_users == 5002 and model.users.where("n_ratings = 2").count() == 4
 
     assert shuffled(cluster, replace)[0] < 100
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 2, 10])
+def test_predictions_do_not_depend_on_how_many_vectors_are_broadcast(cluster, monkeypatch, n_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", n_broadcast * 64)
+    pairs = cluster.range(144).selectExpr("nullif(id DIV 12, 11) AS user_id", "nullif(id % 12, 11) AS movie_id")
+    expected = pairs.selectExpr("*", "IF(user_id < 10 AND movie_id < 10, user_id * movie_id + 1D, NULL) AS prediction")
+    assert_same_rows(small_model(cluster).predict(pairs).drop("status"), expected)
+
+
+def test_the_vector_of_a_popular_movie_is_not_shuffled_with_each_request(cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 300 * 368)
+    ids = cluster.range(800).selectExpr("IF(id < 400, 'user', 'movie') AS side", "id % 400 AS id")
+    factors = "transform(sequence(1, 40), place -> sin(id * 40 + place)) AS factors"
+    vectors = materialize(ids.selectExpr("*", "IF(id < 200, 99L, 1L) AS n_ratings", factors))
+    model = FactorModel(vectors, AlsConfig(rank=40), 3.0, 400, 400, 20_000)
+    pairs = cluster.range(20_000).selectExpr("pmod(xxhash64(id), 400) AS user_id", "id % 201 AS movie_id")
+    assert shuffled(cluster, lambda: model.predict(pairs).toArrow())[1] < 20_000 * 60
