@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators import alternation, joins
-from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, with_vectors
+from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, fold_in, with_vectors
 from reelrank.operators.search import dense
 from reelrank.plans import models
 from reelrank.sources.workspace import materialize
@@ -142,3 +142,13 @@ def test_the_vector_of_a_popular_movie_is_not_shuffled_with_each_request(cluster
     model = FactorModel(vectors, AlsConfig(rank=40), 3.0, 400, 400, 20_000)
     pairs = cluster.range(20_000).selectExpr("pmod(xxhash64(id), 400) AS user_id", "id % 201 AS movie_id")
     assert shuffled(cluster, lambda: model.predict(pairs).toArrow())[1] < 20_000 * 60
+
+
+def test_folding_in_goes_through_the_known_users_once(cluster, wide_model):
+    ratings = cluster.range(5008, 5013).selectExpr("id AS user_id", "3L AS movie_id", "4D AS rating")
+
+    def extend():
+        model = fold_in(wide_model, ratings)
+        assert model.n_users == model.users.count() == 5003
+
+    assert shuffled(cluster, extend)[0] < 1.1 * wide_model.n_users
