@@ -152,3 +152,7 @@ def test_folding_in_goes_through_the_known_users_once(cluster, wide_model):
         assert model.n_users == model.users.count() == 5003
 
     assert shuffled(cluster, extend)[0] < 1.1 * wide_model.n_users
+
+
+def test_lists_that_one_region_settles_are_not_shuffled(cluster, monkeypatch):
+    assert rows_shuffled_by_search(cluster, monkeypatch, np.eye(200, 1000, dtype=bool), 40) < 200 * 40 / 2
