@@ -156,3 +156,22 @@ def test_folding_in_goes_through_the_known_users_once(cluster, wide_model):
 
 def test_lists_that_one_region_settles_are_not_shuffled(cluster, monkeypatch):
     assert rows_shuffled_by_search(cluster, monkeypatch, np.eye(200, 1000, dtype=bool), 40) < 200 * 40 / 2
+
+
+@pytest.mark.parametrize("implicit_alpha", [None, 2.0])
+def test_only_the_side_that_lacks_memory_gets_more_blocks(spark, monkeypatch, implicit_alpha):
+    ratings = spark.range(3000).selectExpr(
+        "id AS user_id", "IF(id < 300, id % 100, -1) AS movie_id", "1D + id % 7 / 2 AS rating"
+    )
+    config = AlsConfig(rank=3, max_iter=1, implicit_alpha=implicit_alpha)
+    plain, n_blocks, lay_out = fit_als(ratings, config), {}, alternation._lay_out
+
+    def watched(ratings, side, *arguments):
+        slices = lay_out(ratings, side, *arguments)
+        n_blocks[side] = slices.rdd.getNumPartitions()
+        return slices
+
+    monkeypatch.setattr(alternation, "_lay_out", watched)
+    monkeypatch.setattr(alternation, "VECTOR_BYTES_PER_BLOCK", 110 * 32)
+    assert_same_rows(fit_als(ratings, config).vectors, plain.vectors)
+    assert n_blocks == {"user": 1, "movie": 3}
