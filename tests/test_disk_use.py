@@ -175,3 +175,12 @@ def test_only_the_side_that_lacks_memory_gets_more_blocks(spark, monkeypatch, im
     monkeypatch.setattr(alternation, "VECTOR_BYTES_PER_BLOCK", 110 * 32)
     assert_same_rows(fit_als(ratings, config).vectors, plain.vectors)
     assert n_blocks == {"user": 1, "movie": 3}
+
+
+def test_a_users_activity_comes_with_the_prediction_at_no_further_shuffle(cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    model, pairs = small_model(cluster), cluster.range(12).selectExpr("id AS user_id", "11 - id AS movie_id")
+    expected = pairs.selectExpr("*", "IF(user_id < 10, IF(user_id = 3, 91L, 1L), NULL) AS user_n_ratings")
+    plain, extended = (model.predict(pairs, with_activity=wanted) for wanted in (False, True))
+    assert shuffled(cluster, extended.toArrow)[0] == shuffled(cluster, plain.toArrow)[0]
+    assert_same_rows(extended.drop("status", "prediction"), expected)
