@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators import alternation, joins
+from reelrank.operators.clustering import recommend_by_cluster
 from reelrank.operators.factorization import AlsConfig, FactorModel, fit_als, fold_in, with_vectors
 from reelrank.operators.search import dense
 from reelrank.plans import models
@@ -184,3 +185,13 @@ def test_a_users_activity_comes_with_the_prediction_at_no_further_shuffle(cluste
     plain, extended = (model.predict(pairs, with_activity=wanted) for wanted in (False, True))
     assert shuffled(cluster, extended.toArrow)[0] == shuffled(cluster, plain.toArrow)[0]
     assert_same_rows(extended.drop("status", "prediction"), expected)
+
+
+def test_ratings_meet_their_users_clusters_once(cluster):
+    ratings = cluster.range(5000).selectExpr("id % 20 AS user_id", "id % 30 AS movie_id", "1D + id % 7 / 2 AS rating")
+    members = cluster.range(20).selectExpr("id AS user_id", "int(id % 2) AS cluster_id")
+
+    def recommend():
+        assert recommend_by_cluster(ratings, members, n=2).toArrow().num_rows == 40
+
+    assert shuffled(cluster, recommend)[0] < 1.8 * 5000
