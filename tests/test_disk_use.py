@@ -195,3 +195,11 @@ def test_ratings_meet_their_users_clusters_once(cluster):
         assert recommend_by_cluster(ratings, members, n=2).toArrow().num_rows == 40
 
     assert shuffled(cluster, recommend)[0] < 1.8 * 5000
+
+
+def test_stored_requests_move_only_the_vectors_that_they_need(cluster, wide_model, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 9 * 64)
+    pairs = cluster.range(48).selectExpr("int(nullif(id DIV 2, 23)) AS user_id", "nullif(id % 12, 11) AS movie_id")
+    scored = wide_model.predict(pairs, is_stored=True)
+    assert shuffled(cluster, scored.toArrow)[0] < wide_model.n_users / 10
+    assert_same_rows(scored, wide_model.predict(pairs))
